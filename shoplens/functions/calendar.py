@@ -71,3 +71,38 @@ def shift_time(t: Column | str, days: int = 0, hours: int = 0) -> Column:
     if hours == 0:
         return F.date_add(t, days)
     return t.cast("timestamp_ntz") + F.make_dt_interval(F.lit(days), F.lit(hours))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_to_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp read as UTC, as a ``TIMESTAMP`` instant.
+
+    Streaming watermarks and event-time windows need an instant; building it
+    from the date and clock fields keeps the result independent of the
+    session time zone.
+    """
+    ts = _col(ts)
+    micros = (
+        F.unix_date(F.to_date(ts)).cast("long") * _MICROS_PER_DAY
+        + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def instant_to_wall_clock(ts: Column | str) -> Column:
+    """Inverse of ``wall_clock_to_instant``: the UTC wall clock of an instant."""
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / _MICROS_PER_DAY).cast("int")
+    rest = micros - days.cast("long") * _MICROS_PER_DAY
+    day = F.date_from_unix_date(days)
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        (rest / 3_600_000_000).cast("int"),
+        ((rest % 3_600_000_000) / 60_000_000).cast("int"),
+        ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )

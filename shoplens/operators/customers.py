@@ -36,3 +36,43 @@ SELECT customer_id, first_order, last_order,
   CASE WHEN first_order >= DATE '2025-12-01' THEN 'new' ELSE 'returning' END AS status
 FROM a WHERE last_order >= DATE '2025-12-01'
 """
+
+
+def customer_profile_merge(customers: DataFrame) -> DataFrame:
+    """One current profile per customer id from re-sent profile rows.
+
+    Text is cleaned the way the profiles are compared: segment trimmed and
+    capitalised (" Gold", "GOLD" -> "Gold"), email lower-cased, name trimmed.
+    Among an id's rows the most complete one wins (most non-null fields), then
+    the latest signup date, then the smallest values, so the choice does not
+    depend on row order.  A missing field of the winner is filled from the
+    other rows.  ``source_rows`` counts the rows merged.
+
+    ``max_by`` is a partial aggregate, so an id sent many times is reduced on
+    the map side before the shuffle.
+    """
+    cleaned = customers.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.trim("customer_name").alias("customer_name"),
+        F.initcap(F.trim("segment")).alias("segment"),
+        F.trim("region").alias("region"),
+        "signup_date",
+        F.lower(F.trim("email")).alias("email"),
+    )
+    fields = ["customer_name", "segment", "region", "signup_date", "email"]
+    filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
+    rank = F.struct(
+        filled.alias("filled"),
+        F.coalesce(F.col("signup_date"), F.lit("0001-01-01").cast("date")).alias("signup"),
+        *[(-F.hash(F.col(c))).alias(f"h_{c}") for c in fields],
+    )
+    best = cleaned.groupBy("customer_id").agg(
+        F.max_by(F.struct(*fields), rank).alias("best"),
+        *[F.max(c).alias(f"any_{c}") for c in fields],
+        F.count(F.lit(1)).alias("source_rows"),
+    )
+    return best.select(
+        "customer_id",
+        *[F.coalesce(F.col(f"best.{c}"), F.col(f"any_{c}")).alias(c) for c in fields],
+        "source_rows",
+    )

@@ -47,38 +47,36 @@ def rank_with_running_total(
     key: str,
     value: str,
     rank_col: str = "rank",
-    running_col: str = "cumulative",
+    running_col: str | None = "cumulative",
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add ``rank`` (1..n by ``value`` descending, smaller ``key`` first on
-    ties; unique and gapless) and the running total of ``value`` in that order.
+    ties; unique and gapless) and, unless ``running_col`` is None, the running
+    total of ``value`` in that order.
 
     ``value`` must not be null.
     """
     bucketed = df.withColumn("_bucket", _bucket_of(df, value, buckets))
     in_bucket = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(key).asc())
-    ranked = bucketed.select(
-        "*",
-        F.row_number().over(in_bucket).alias("_rn"),
-        F.sum(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-    )
+    cols = [F.row_number().over(in_bucket).alias("_rn")]
+    stats = [F.count(F.lit(1)).alias("_n")]
+    if running_col:
+        cols.append(F.sum(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
+        stats.append(F.sum(value).alias("_s"))
+    ranked = bucketed.select("*", *cols)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-        .select(
-            "_bucket",
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
-        )
+    offsets = bucketed.groupBy("_bucket").agg(*stats).select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        *([F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before")] if running_col else []),
     )
-    value_type = df.schema[value].dataType
-    return (
-        ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn(rank_col, (F.col("_n_before") + F.col("_rn")).cast("bigint"))
-        .withColumn(running_col, (F.col("_s_before") + F.col("_run")).cast(value_type))
-        .drop("_bucket", "_rn", "_run", "_n_before", "_s_before")
+    out = ranked.join(F.broadcast(offsets), "_bucket").withColumn(
+        rank_col, (F.col("_n_before") + F.col("_rn")).cast("bigint")
     )
+    if running_col:
+        value_type = df.schema[value].dataType
+        out = out.withColumn(running_col, (F.col("_s_before") + F.col("_run")).cast(value_type))
+    return out.drop("_bucket", "_rn", "_run", "_n_before", "_s_before")
 
 
 def top_fraction(ranked: DataFrame, fraction: float = 0.1, rank_col: str = "rank") -> DataFrame:
