@@ -360,9 +360,11 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _state(spark: SparkSession, source_dir: str, name: str) -> str:
-    from shoplens.session import state_root
+    """Checkpoint folder of a streaming job, keyed by the sink it feeds so a
+    checkpoint is never resumed into a different (empty) sink."""
+    from shoplens.session import checkpoint_root, source_tag
 
-    return f"{state_root(spark, source_dir)}/{name}"
+    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/{source_tag(_out(spark, source_dir, name))}/{name}"
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -23,23 +23,17 @@ DEFAULT_BUCKETS = 64
 def _bucket_of(df: DataFrame, value: str, buckets: int) -> Column:
     """Bucket 0 holds the largest values; ties always share a bucket.
 
-    The bucket is the number of quantile boundaries above the value.  The
-    boundary array is one scalar subquery, evaluated once and reused by every
-    comparison.
+    The bucket is the number of quantile boundaries at or above the value,
+    read as the value's position in the sorted array of boundaries plus the
+    value itself.  The boundary array is one scalar subquery, evaluated once.
     """
     if buckets <= 1:
         return F.lit(0)
     v = F.col(value).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(v, fractions, 10000)).scalar()
-    above = [
-        F.coalesce((F.element_at(bounds, i) > v).cast("int"), F.lit(0))
-        for i in range(1, buckets)
-    ]
-    total = above[0]
-    for term in above[1:]:
-        total = total + term
-    return total
+    below = F.array_position(F.sort_array(F.concat(bounds, F.array(v))), v) - 1
+    return F.coalesce(F.lit(buckets - 1) - below, F.lit(0)).cast("int")
 
 
 def rank_with_running_total(

@@ -42,3 +42,8 @@ def compact(spark: SparkSession, versions_dir: str, snapshot_dir: str) -> DataFr
     """Write the current merged rows as one snapshot and return it."""
     latest_versions(spark, versions_dir, ["order_id"], ORDERS_SCHEMA).write.mode("overwrite").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
+
+
+INCREMENTAL_FACT_SQL = """
+SELECT DISTINCT *, CAST(revenue - discount AS DECIMAL(18,2)) AS net_revenue FROM shop_orders
+"""
