@@ -47,9 +47,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by ``write_csv`` back with its schema."""
     reader = spark.read.schema(schema)
     for key, value in CSV_OPTIONS.items():
-        reader = reader.option(key, value)
+        if key != "emptyValue":
+            reader = reader.option(key, value)
     return reader.csv(path)
 
 
