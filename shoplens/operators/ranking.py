@@ -43,10 +43,12 @@ def rank_with_running_total(
     rank_col: str = "rank",
     running_col: str | None = "cumulative",
     buckets: int = DEFAULT_BUCKETS,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1..n by ``value`` descending, smaller ``key`` first on
-    ties; unique and gapless) and, unless ``running_col`` is None, the running
-    total of ``value`` in that order.
+    ties; unique and gapless), unless ``running_col`` is None the running
+    total of ``value`` in that order, and with ``count_col`` the number n of
+    ranked rows on every row.
 
     ``value`` must not be null.
     """
@@ -59,18 +61,22 @@ def rank_with_running_total(
         stats.append(F.sum(value).alias("_s"))
     ranked = bucketed.select("*", *cols)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = bucketed.groupBy("_bucket").agg(*stats).select(
         "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.sum("_n").over(everything).alias("_n_all"),
         *([F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before")] if running_col else []),
     )
     out = ranked.join(F.broadcast(offsets), "_bucket").withColumn(
         rank_col, (F.col("_n_before") + F.col("_rn")).cast("bigint")
     )
+    if count_col:
+        out = out.withColumn(count_col, F.col("_n_all").cast("bigint"))
     if running_col:
         value_type = df.schema[value].dataType
         out = out.withColumn(running_col, (F.col("_s_before") + F.col("_run")).cast(value_type))
-    return out.drop("_bucket", "_rn", "_run", "_n_before", "_s_before")
+    return out.drop("_bucket", "_rn", "_run", "_n_before", "_s_before", "_n_all")
 
 
 def top_fraction(ranked: DataFrame, fraction: float = 0.1, rank_col: str = "rank") -> DataFrame:

@@ -5,13 +5,14 @@ customer, growth, year-to-date, product, category, segment, operational,
 inventory, returns, marketing, cohort).  Each group is built from a few
 shared *grains* of the order table instead of one scan per measure:
 
-* ``totals``      - one row: rows, revenue, cost, discount, profit, units;
+* ``totals``      - one row: rows, revenue, cost, discount, profit, units and
+                    the peak hour, reduced from a per-hour grain of at most
+                    25 groups (one for a null timestamp);
 * ``by_customer`` - per buyer: rows, first and last order date;
 * ``by_product``  - per product: revenue;
 * ``by_day``      - per order day: revenue and rows (all calendar measures,
                     growth, trailing means, weekend share, pooled months and
                     year-to-date figures come from this calendar-bounded grain);
-* ``by_hour``     - per hour of day: rows.
 
 Every grain is a map-side-combined aggregate, so a hot key is reduced before
 the shuffle.  One-row results are combined with scalar subqueries (each
@@ -25,10 +26,9 @@ divisor is positive; names default to ``Unknown``; seasonality defaults to 1.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import argmax, day_of_week, hour_of_day, money, month_start, pct, safe_ratio, sum0
@@ -39,7 +39,6 @@ from shoplens.operators.aggregates import (
     stock_by_product,
 )
 from shoplens.operators.ranking import rank_with_running_total
-from shoplens.operators.series import number_newest_first
 from shoplens.operators.timepoint import cutoff_date, day_of_year, parse_as_of
 
 MEASURE_GROUPS = {
@@ -83,6 +82,11 @@ MEASURE_GROUPS = {
 TEXT_MEASURES = ("best_category", "largest_cohort")
 
 
+def _packed(part: DataFrame) -> Column:
+    """A one-row frame as a struct-valued scalar subquery."""
+    return part.select(F.struct(*[F.col(c) for c in part.columns])).scalar()
+
+
 def combine(*parts: DataFrame) -> DataFrame:
     """Put the columns of several one-row frames side by side in one row.
 
@@ -93,7 +97,7 @@ def combine(*parts: DataFrame) -> DataFrame:
     packed = []
     names = []
     for i, part in enumerate(parts):
-        packed.append(part.select(F.struct(*[F.col(c) for c in part.columns])).scalar().alias(f"_p{i}"))
+        packed.append(_packed(part).alias(f"_p{i}"))
         names.extend(F.col(f"_p{i}.{c}").alias(c) for c in part.columns)
     return spark.range(1).select(*packed).select(*names)
 
@@ -105,19 +109,41 @@ class OrderGrains:
         self.orders = orders
 
     @cached_property
-    def totals(self) -> DataFrame:
-        return self.orders.agg(
+    def by_hour_all(self) -> DataFrame:
+        """Per hour of day, with one extra group for a null timestamp: rows and
+        the additive sums.  Twenty-five groups at most."""
+        return self.orders.groupBy(hour_of_day("order_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("rows"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("cost").alias("cost"),
+            F.sum("discount").alias("discount"),
+            F.sum("profit").alias("profit"),
+            F.sum("quantity").alias("units"),
+        )
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """One row: rows, revenue, cost, discount, profit, units and the peak hour."""
+        h = self.by_hour_all
+        known = F.col("hour").isNotNull()
+        return h.agg(
+            sum0("rows").cast("bigint").alias("rows"),
             sum0("revenue").alias("revenue"),
             sum0("cost").alias("cost"),
             sum0("discount").alias("discount"),
             sum0("profit").alias("profit"),
-            sum0("quantity").cast("bigint").alias("units"),
+            sum0("units").cast("bigint").alias("units"),
+            F.min_by(F.col("hour"), F.when(known, F.struct(-F.col("rows"), F.col("hour")))).alias("peak_hour"),
+            F.max(F.when(known, F.col("rows"))).alias("peak_volume"),
         )
 
     def total(self, column: str) -> Column:
-        """One figure of ``totals`` as a scalar-subquery column."""
-        return self.totals.select(column).scalar()
+        """One figure of ``totals`` as a scalar-subquery column.
+
+        The subquery is the same packed row that ``combine`` reads, so Spark
+        evaluates it once for both.
+        """
+        return _packed(self.totals).getField(column)
 
     @cached_property
     def by_customer(self) -> DataFrame:
@@ -147,50 +173,33 @@ class OrderGrains:
             .agg(sum0("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
         )
 
-    @cached_property
-    def by_hour(self) -> DataFrame:
-        return (
-            self.orders.where(F.col("order_timestamp").isNotNull())
-            .groupBy(hour_of_day("order_timestamp").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("order_count"))
-        )
 
+# ---------------------------------------------------------------- parts ---
+#
+# A part is a one-row aggregate.  Each measure group names the parts it reads
+# and the expressions it computes from their columns; a group, or all of them
+# together, is one ``combine`` of the needed parts followed by one ``select``.
 
-# --------------------------------------------------------------- groups ---
 
-def _financial(g: OrderGrains) -> DataFrame:
-    r, c, d, p = (F.col(x) for x in ("revenue", "cost", "discount", "profit"))
-    return g.totals.select(
-        money(r).alias("total_revenue"),
-        money(c).alias("total_cost"),
-        money(d).alias("total_discount"),
-        money(r - d).alias("net_revenue"),
-        money(r - c).alias("gross_profit"),
-        pct(r - c, r).alias("gross_margin"),
-        money(p).alias("total_profit"),
-        pct(p, r).alias("profit_margin"),
-    )
+class Inputs:
+    """The sources one measure run reads, with the shared order grains."""
 
+    def __init__(self, orders, customers=None, products=None, marketing=None, stock=None, returns=None, as_of=None):
+        self.g = OrderGrains(orders) if orders is not None else None
+        self.customers, self.products = customers, products
+        self.marketing, self.stock, self.returns = marketing, stock, returns
+        self.as_of = as_of
 
-def _sales(g: OrderGrains) -> DataFrame:
-    buyers = g.by_customer.agg(F.count(F.lit(1)).alias("buyers"))
-    products = g.by_product.agg(F.count(F.lit(1)).alias("products"))
-    return combine(g.totals, buyers, products).select(
-        F.col("rows").alias("total_orders"),
-        F.col("units").alias("total_units_sold"),
-        safe_ratio("revenue", "rows").alias("avg_order_value"),
-        safe_ratio("revenue", "units").alias("avg_unit_price"),
-        safe_ratio("units", "rows").alias("avg_items_per_order"),
-        F.col("buyers").alias("unique_customers"),
-        F.col("products").alias("unique_products_sold"),
-    )
+
+def _part_totals(i: Inputs) -> DataFrame:
+    return i.g.totals
 
 
-def _customer(g: OrderGrains, marketing: DataFrame, as_of) -> DataFrame:
-    c30 = F.lit(cutoff_date(as_of, 30))
-    c90 = F.lit(cutoff_date(as_of, 90))
+def _part_buyers(i: Inputs) -> DataFrame:
+    c30 = F.lit(cutoff_date(i.as_of, 30))
+    c90 = F.lit(cutoff_date(i.as_of, 90))
     first, last = F.col("first_order"), F.col("last_order")
-    stats = g.by_customer.agg(
+    return i.g.by_customer.agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("n") > 1).alias("repeat"),
         F.coalesce(F.avg("n"), F.lit(0.0)).alias("freq"),
@@ -198,287 +207,339 @@ def _customer(g: OrderGrains, marketing: DataFrame, as_of) -> DataFrame:
         F.count_if((last >= c30) & (first < c30)).alias("returning"),
         F.count_if(last < c90).alias("churned"),
     )
-    spend = marketing.agg(sum0("spend").alias("spend"))
-    return combine(g.totals.select("revenue"), stats, spend).select(
-        safe_ratio("revenue", "buyers").alias("customer_lifetime_value"),
-        pct("repeat", "buyers").alias("repeat_purchase_rate"),
-        F.col("freq").alias("avg_purchase_frequency"),
-        safe_ratio("spend", "buyers").alias("customer_acquisition_cost"),
-        F.col("new").alias("new_customers_last_30d"),
-        F.col("returning").alias("returning_customers_last_30d"),
-        pct("churned", "buyers").alias("churn_rate"),
-    )
 
 
-def _growth(g: OrderGrains) -> DataFrame:
-    months = number_newest_first(
-        g.by_day.groupBy(month_start("order_date").alias("period")).agg(F.sum("revenue").alias("revenue"))
-    )
-    k = F.col("k")
-    m = months.agg(
-        F.count(F.lit(1)).alias("months"),
-        sum0(F.when(k <= 12, F.col("revenue"))).alias("a12"),
-        sum0(F.when((k > 12) & (k <= 24), F.col("revenue"))).alias("b12"),
-        sum0(F.when(k == 1, F.col("revenue"))).alias("a1"),
-        sum0(F.when(k == 2, F.col("revenue"))).alias("b1"),
-    )
-    days = number_newest_first(g.by_day.select(F.col("order_date").alias("period"), "revenue"))
-    d = days.agg(
-        F.count(F.lit(1)).alias("days"),
-        *[F.sum(F.when(k <= n, F.col("revenue"))).alias(f"s{n}") for n in (7, 30, 90)],
+def _part_products(i: Inputs) -> DataFrame:
+    ranked = rank_with_running_total(i.g.by_product, "product_id", "revenue", count_col="n")
+    total = i.g.total("revenue")
+    return ranked.agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.max("revenue").alias("top_revenue"),
+        argmax("product_id", "revenue").alias("top_id"),
+        F.count_if(F.col("cumulative") * 10 <= total * 8).alias("pareto_n"),
+        sum0(F.when(F.col("rank") <= F.floor(F.col("n") / 10), F.col("revenue"))).alias("top10"),
     )
 
-    def trailing(n: int) -> Column:
-        return F.when(F.col("days") >= n, F.col(f"s{n}").cast("double") / float(n)).otherwise(F.lit(0.0))
-
-    return combine(m, d).select(
-        F.when(F.col("months") >= 24, pct(F.col("a12") - F.col("b12"), "b12"))
-        .otherwise(F.lit(0.0))
-        .alias("revenue_yoy_growth"),
-        F.when(F.col("months") >= 2, pct(F.col("a1") - F.col("b1"), "b1"))
-        .otherwise(F.lit(0.0))
-        .alias("revenue_mom_growth"),
-        trailing(7).alias("rolling_7d_avg"),
-        trailing(30).alias("rolling_30d_avg"),
-        trailing(90).alias("rolling_90d_avg"),
-    )
 
+def _part_days(i: Inputs) -> DataFrame:
+    """Day-grain figures, month-grain growth and pooled months in one aggregate.
 
-def _ytd(g: OrderGrains, as_of) -> DataFrame:
-    ts = parse_as_of(as_of)
-    year = F.year("order_date")
+    The day series is bounded by the calendar, so the windows that number
+    days and months and total the pooled months run in one partition.
+    """
+    ts = parse_as_of(i.as_of)
+    year, d = F.year("order_date"), F.col("order_date")
     this_year = year == ts.year
-    prior = (year == ts.year - 1) & (F.dayofyear("order_date") <= day_of_year(ts))
-    days = g.by_day.where(
-        F.col("order_date").between(F.lit(dt.date(ts.year - 1, 1, 1)), F.lit(dt.date(ts.year, 12, 31)))
+    prior = (year == ts.year - 1) & (F.dayofyear(d) <= day_of_year(ts))
+    month = month_start(d)
+    newest = Window.orderBy(d.desc())
+    days = i.g.by_day.select(
+        "*",
+        F.row_number().over(newest).alias("k"),
+        F.dense_rank().over(Window.orderBy(month.desc())).alias("mk"),
+        F.month(d).alias("moy"),
+        F.sum("revenue").over(Window.partitionBy(F.month(d))).alias("pooled"),
+        (F.row_number().over(Window.partitionBy(month).orderBy(d)) == 1).alias("month_first"),
     )
+    k, mk, rev = F.col("k"), F.col("mk"), F.col("revenue")
     return days.agg(
-        money(sum0(F.when(this_year, F.col("revenue")))).alias("revenue_ytd"),
-        sum0(F.when(this_year, F.col("rows"))).cast("bigint").alias("orders_ytd"),
-        money(sum0(F.when(prior, F.col("revenue")))).alias("revenue_pytd"),
-    )
-
-
-def _product(g: OrderGrains, products: DataFrame) -> DataFrame:
-    ranked = rank_with_running_total(g.by_product, "product_id", "revenue")
-    total = g.total("revenue")
-    n = g.by_product.agg(F.count(F.lit(1))).scalar()
-    stats = ranked.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("revenue").alias("top_revenue"),
-        argmax("product_id", "revenue").alias("top_id"),
-        F.count_if(F.col("cumulative") * 10 <= total * 8).alias("pareto_n"),
-        sum0(F.when(F.col("rank") <= F.floor(n / 10), F.col("revenue"))).alias("top10"),
-    )
-    catalogue = products.agg(F.count(F.lit(1)).alias("catalogue"))
-    return combine(catalogue, stats, g.totals.select("revenue")).select(
-        F.col("catalogue").alias("total_products_available"),
-        money(F.coalesce("top_revenue", F.lit(0))).alias("top_product_revenue"),
-        F.coalesce("top_id", F.lit(0)).cast("bigint").alias("top_product_id"),
-        pct("pareto_n", "n").alias("pareto_80_20_ratio"),
-        money("top10").alias("top_10_percent_revenue"),
-        pct("top10", "revenue").alias("revenue_concentration"),
+        F.count(F.lit(1)).alias("days"),
+        *[F.sum(F.when(k <= n, rev)).alias(f"s{n}") for n in (7, 30, 90)],
+        sum0(F.when(day_of_week(d) >= 5, rev)).alias("weekend"),
+        sum0(F.when(this_year, rev)).alias("ytd"),
+        sum0(F.when(this_year, F.col("rows"))).alias("ytd_rows"),
+        sum0(F.when(prior, rev)).alias("pytd"),
+        F.count_if(F.col("month_first")).alias("months"),
+        sum0(F.when(mk <= 12, rev)).alias("a12"),
+        sum0(F.when((mk > 12) & (mk <= 24), rev)).alias("b12"),
+        sum0(F.when(mk == 1, rev)).alias("a1"),
+        sum0(F.when(mk == 2, rev)).alias("b1"),
+        argmax("moy", "pooled").alias("best_month"),
+        F.max("pooled").alias("best_month_revenue"),
+        (F.sum(rev).cast("double") / F.count_distinct("moy")).alias("mean_month_revenue"),
     )
 
 
-def _category(g: OrderGrains, products: DataFrame) -> DataFrame:
-    dim = products.select("product_id", "category").where(
+def _part_categories(i: Inputs) -> DataFrame:
+    dim = i.products.select("product_id", "category").where(
         F.col("product_id").isNotNull() & F.col("category").isNotNull()
     )
     per_category = (
-        product_revenue(g.orders).join(dim, "product_id").groupBy("category").agg(sum0("revenue").alias("revenue"))
+        product_revenue(i.g.orders).join(dim, "product_id").groupBy("category").agg(sum0("revenue").alias("revenue"))
     )
-    stats = per_category.agg(
+    return per_category.agg(
         argmax("category", "revenue").alias("best"),
         F.max("revenue").alias("best_revenue"),
         F.count(F.lit(1)).alias("categories"),
     )
-    return combine(stats, g.totals.select("revenue")).select(
-        F.coalesce("best", F.lit("Unknown")).alias("best_category"),
-        pct(F.coalesce("best_revenue", F.lit(0)), "revenue").alias("best_category_revenue_pct"),
-        F.col("categories").alias("category_count"),
-    )
 
 
 SEGMENT_LABELS = ("Premium", "Gold", "Silver", "Bronze")
 
 
-def _segment(g: OrderGrains, customers: DataFrame) -> DataFrame:
-    dim = customers.select("customer_id", "segment").where(
+def _part_segments(i: Inputs) -> DataFrame:
+    dim = i.customers.select("customer_id", "segment").where(
         F.col("customer_id").isNotNull() & F.col("segment").isin(*SEGMENT_LABELS)
     )
-    pairs = customer_revenue(g.orders).join(dim, "customer_id")
     seg = F.col("segment")
-    stats = pairs.agg(
-        *[sum0(F.when(seg == s, F.col("revenue"))).alias(s.lower()) for s in SEGMENT_LABELS],
+    return customer_revenue(i.g.orders).join(dim, "customer_id").agg(
+        *[sum0(F.when(seg == s, F.col("revenue"))).alias(f"seg_{s.lower()}") for s in SEGMENT_LABELS],
         sum0(F.when(seg == "Premium", F.col("revenue_n"))).alias("premium_n"),
     )
-    return combine(stats, g.totals.select(F.col("revenue").alias("total"))).select(
-        *[pct(s.lower(), "total").alias(f"{s.lower()}_segment_revenue_pct") for s in SEGMENT_LABELS],
-        safe_ratio("premium", "premium_n").alias("premium_aov"),
-    )
 
 
-def _operational(g: OrderGrains) -> DataFrame:
-    days = g.by_day.agg(
-        F.count(F.lit(1)).alias("days"),
-        sum0(F.when(day_of_week("order_date") >= 5, F.col("revenue"))).alias("weekend"),
-    )
-    pooled = g.by_day.groupBy(F.month("order_date").alias("month")).agg(F.sum("revenue").alias("revenue"))
-    months = pooled.agg(
-        argmax("month", "revenue").alias("best_month"),
-        F.max("revenue").alias("best_revenue"),
-        (F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("mean_revenue"),
-    )
-    hours = g.by_hour.agg(
-        argmax("hour", "order_count").alias("peak_hour"),
-        F.max("order_count").alias("peak_volume"),
-    )
-    return combine(g.totals.select("revenue"), days, months, hours).select(
-        safe_ratio("revenue", "days").alias("avg_daily_revenue"),
-        F.coalesce("peak_hour", F.lit(0)).cast("bigint").alias("peak_order_hour"),
-        F.coalesce("peak_volume", F.lit(0)).cast("bigint").alias("peak_hour_volume"),
-        pct("weekend", "revenue").alias("weekend_revenue_pct"),
-        F.coalesce("best_month", F.lit(0)).cast("bigint").alias("best_month"),
-        money(F.coalesce("best_revenue", F.lit(0))).alias("best_month_revenue"),
-        F.when(
-            F.col("mean_revenue") > 0, F.col("best_revenue").cast("double") / F.col("mean_revenue")
-        )
-        .otherwise(F.lit(1.0))
-        .alias("seasonality_factor"),
+def _part_stock_value(i: Inputs) -> DataFrame:
+    per_product = stock_by_product(i.stock)
+    cost = i.products.select("product_id", "cost_price").where(F.col("product_id").isNotNull())
+    return per_product.join(cost, "product_id").agg(
+        F.coalesce(F.sum(F.col("avg_stock") * F.col("cost_price").cast("double")), F.lit(0.0)).alias("stock_value")
     )
 
 
-def _inventory(g: OrderGrains, stock: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = stock_by_product(stock)
-    cost = products.select("product_id", "cost_price").where(F.col("product_id").isNotNull())
-    value = (
-        per_product.join(cost, "product_id")
-        .agg(F.coalesce(F.sum(F.col("avg_stock") * F.col("cost_price").cast("double")), F.lit(0.0)).alias("value"))
-    )
-    mean_stock = per_product.agg(F.avg("avg_stock").alias("mean_stock"))
-    outs = stock.agg(
-        F.count_if(F.col("stock_level") == 0).alias("outs"), F.count(F.lit(1)).alias("stock_rows")
-    )
-    return combine(value, mean_stock, outs, g.totals.select("units")).select(
-        F.col("value").alias("avg_inventory_value"),
-        pct("outs", "stock_rows").alias("stockout_rate"),
-        safe_ratio("units", "mean_stock").alias("inventory_turnover"),
-    )
+def _part_stock_mean(i: Inputs) -> DataFrame:
+    return stock_by_product(i.stock).agg(F.avg("avg_stock").alias("mean_stock"))
 
 
-def _returns(g: OrderGrains, returns: DataFrame) -> DataFrame:
-    r = returns.agg(sum0("refund_amount").alias("refunds"), F.count(F.lit(1)).alias("returns"))
-    return combine(r, g.totals.select("rows")).select(
-        money("refunds").alias("total_return_amount"),
-        pct("returns", "rows").alias("return_rate"),
-    )
+def _part_stock_rows(i: Inputs) -> DataFrame:
+    return i.stock.agg(F.count_if(F.col("stock_level") == 0).alias("outs"), F.count(F.lit(1)).alias("stock_rows"))
 
 
-def _marketing(g: OrderGrains, marketing: DataFrame) -> DataFrame:
-    spend = marketing.agg(sum0("spend").alias("spend"))
-    buyers = g.by_customer.agg(F.count(F.lit(1)).alias("buyers"))
-    return combine(spend, buyers, g.totals.select("revenue")).select(
-        money("spend").alias("total_marketing_spend"),
-        pct(F.col("revenue") - F.col("spend"), "spend").alias("marketing_roi"),
-        safe_ratio(safe_ratio("spend", "buyers"), safe_ratio("revenue", "buyers")).alias("cac_ltv_ratio"),
-    )
+def _part_returns(i: Inputs) -> DataFrame:
+    return i.returns.agg(sum0("refund_amount").alias("refunds"), F.count(F.lit(1)).alias("return_rows"))
+
+
+def _part_spend(i: Inputs) -> DataFrame:
+    return i.marketing.agg(sum0("spend").alias("spend"))
 
 
-def _cohort(customers: DataFrame) -> DataFrame:
-    return cohort_sizes(customers).agg(
-        F.count(F.lit(1)).alias("total_cohorts"),
-        F.coalesce(argmax("cohort_month", "cohort_size"), F.lit("Unknown")).alias("largest_cohort"),
-        F.coalesce(F.max("cohort_size"), F.lit(0)).cast("bigint").alias("largest_cohort_size"),
+def _part_catalogue(i: Inputs) -> DataFrame:
+    return i.products.agg(F.count(F.lit(1)).alias("catalogue"))
+
+
+def _part_cohorts(i: Inputs) -> DataFrame:
+    return cohort_sizes(i.customers).agg(
+        F.count(F.lit(1)).alias("n_cohorts"),
+        argmax("cohort_month", "cohort_size").alias("cohort_best"),
+        F.max("cohort_size").alias("cohort_best_size"),
     )
 
 
+PARTS = {
+    "totals": _part_totals,
+    "buyers": _part_buyers,
+    "products": _part_products,
+    "days": _part_days,
+    "categories": _part_categories,
+    "segments": _part_segments,
+    "stock_value": _part_stock_value,
+    "stock_mean": _part_stock_mean,
+    "stock_rows": _part_stock_rows,
+    "returns": _part_returns,
+    "spend": _part_spend,
+    "catalogue": _part_catalogue,
+    "cohorts": _part_cohorts,
+}
+
+GROUP_PARTS = {
+    "financial": ["totals"],
+    "sales": ["totals", "buyers", "products"],
+    "customer": ["totals", "buyers", "spend"],
+    "growth": ["days"],
+    "ytd": ["days"],
+    "product": ["catalogue", "products", "totals"],
+    "category": ["categories", "totals"],
+    "segment": ["segments", "totals"],
+    "operational": ["totals", "days"],
+    "inventory": ["stock_value", "stock_mean", "stock_rows", "totals"],
+    "returns": ["returns", "totals"],
+    "marketing": ["spend", "buyers", "totals"],
+    "cohort": ["cohorts"],
+}
+
+
+def _c(name: str) -> Column:
+    return F.col(name)
+
+
+def _trailing(n: int) -> Column:
+    return F.when(_c("days") >= n, _c(f"s{n}").cast("double") / float(n)).otherwise(F.lit(0.0))
+
+
+def _exprs(group: str) -> list[Column]:
+    r, c, d, p = _c("revenue"), _c("cost"), _c("discount"), _c("profit")
+    if group == "financial":
+        return [
+            money(r).alias("total_revenue"), money(c).alias("total_cost"), money(d).alias("total_discount"),
+            money(r - d).alias("net_revenue"), money(r - c).alias("gross_profit"),
+            pct(r - c, r).alias("gross_margin"), money(p).alias("total_profit"), pct(p, r).alias("profit_margin"),
+        ]
+    if group == "sales":
+        return [
+            _c("rows").alias("total_orders"), _c("units").alias("total_units_sold"),
+            safe_ratio("revenue", "rows").alias("avg_order_value"),
+            safe_ratio("revenue", "units").alias("avg_unit_price"),
+            safe_ratio("units", "rows").alias("avg_items_per_order"),
+            _c("buyers").alias("unique_customers"), _c("n_products").alias("unique_products_sold"),
+        ]
+    if group == "customer":
+        return [
+            safe_ratio("revenue", "buyers").alias("customer_lifetime_value"),
+            pct("repeat", "buyers").alias("repeat_purchase_rate"),
+            _c("freq").alias("avg_purchase_frequency"),
+            safe_ratio("spend", "buyers").alias("customer_acquisition_cost"),
+            _c("new").alias("new_customers_last_30d"),
+            _c("returning").alias("returning_customers_last_30d"),
+            pct("churned", "buyers").alias("churn_rate"),
+        ]
+    if group == "growth":
+        return [
+            F.when(_c("months") >= 24, pct(_c("a12") - _c("b12"), "b12")).otherwise(F.lit(0.0)).alias("revenue_yoy_growth"),
+            F.when(_c("months") >= 2, pct(_c("a1") - _c("b1"), "b1")).otherwise(F.lit(0.0)).alias("revenue_mom_growth"),
+            _trailing(7).alias("rolling_7d_avg"), _trailing(30).alias("rolling_30d_avg"), _trailing(90).alias("rolling_90d_avg"),
+        ]
+    if group == "ytd":
+        return [
+            money("ytd").alias("revenue_ytd"), _c("ytd_rows").cast("bigint").alias("orders_ytd"),
+            money("pytd").alias("revenue_pytd"),
+        ]
+    if group == "product":
+        return [
+            _c("catalogue").alias("total_products_available"),
+            money(F.coalesce("top_revenue", F.lit(0))).alias("top_product_revenue"),
+            F.coalesce("top_id", F.lit(0)).cast("bigint").alias("top_product_id"),
+            pct("pareto_n", "n_products").alias("pareto_80_20_ratio"),
+            money("top10").alias("top_10_percent_revenue"),
+            pct("top10", "revenue").alias("revenue_concentration"),
+        ]
+    if group == "category":
+        return [
+            F.coalesce("best", F.lit("Unknown")).alias("best_category"),
+            pct(F.coalesce("best_revenue", F.lit(0)), "revenue").alias("best_category_revenue_pct"),
+            _c("categories").alias("category_count"),
+        ]
+    if group == "segment":
+        return [pct(f"seg_{s.lower()}", "revenue").alias(f"{s.lower()}_segment_revenue_pct") for s in SEGMENT_LABELS] + [
+            safe_ratio("seg_premium", "premium_n").alias("premium_aov")
+        ]
+    if group == "operational":
+        return [
+            safe_ratio("revenue", "days").alias("avg_daily_revenue"),
+            F.coalesce("peak_hour", F.lit(0)).cast("bigint").alias("peak_order_hour"),
+            F.coalesce("peak_volume", F.lit(0)).cast("bigint").alias("peak_hour_volume"),
+            pct("weekend", "revenue").alias("weekend_revenue_pct"),
+            F.coalesce("best_month", F.lit(0)).cast("bigint").alias("best_month"),
+            money(F.coalesce("best_month_revenue", F.lit(0))).alias("best_month_revenue"),
+            F.when(_c("mean_month_revenue") > 0, _c("best_month_revenue").cast("double") / _c("mean_month_revenue"))
+            .otherwise(F.lit(1.0))
+            .alias("seasonality_factor"),
+        ]
+    if group == "inventory":
+        return [
+            _c("stock_value").alias("avg_inventory_value"),
+            pct("outs", "stock_rows").alias("stockout_rate"),
+            safe_ratio("units", "mean_stock").alias("inventory_turnover"),
+        ]
+    if group == "returns":
+        return [money("refunds").alias("total_return_amount"), pct("return_rows", "rows").alias("return_rate")]
+    if group == "marketing":
+        return [
+            money("spend").alias("total_marketing_spend"),
+            pct(r - _c("spend"), "spend").alias("marketing_roi"),
+            safe_ratio(safe_ratio("spend", "buyers"), safe_ratio("revenue", "buyers")).alias("cac_ltv_ratio"),
+        ]
+    if group == "cohort":
+        return [
+            _c("n_cohorts").alias("total_cohorts"),
+            F.coalesce("cohort_best", F.lit("Unknown")).alias("largest_cohort"),
+            F.coalesce("cohort_best_size", F.lit(0)).cast("bigint").alias("largest_cohort_size"),
+        ]
+    raise ValueError(f"unknown measure group {group}")
+
+
+def measure_groups(inputs: Inputs, groups: list[str]) -> DataFrame:
+    """The measures of ``groups`` in one row, reading each needed part once."""
+    needed = []
+    for group in groups:
+        for part in GROUP_PARTS[group]:
+            if part not in needed:
+                needed.append(part)
+    row = combine(*[PARTS[name](inputs) for name in needed])
+    return row.select(*[e for group in groups for e in _exprs(group)])
+
+
 # ------------------------------------------------------- public entries ---
 
 def financial_measures(orders: DataFrame) -> DataFrame:
     """Revenue, cost, discount, net revenue, gross and stored profit, margins."""
-    return _financial(OrderGrains(orders))
+    return measure_groups(Inputs(orders), ["financial"])
 
 
 def sales_measures(orders: DataFrame) -> DataFrame:
     """Order rows, units, average order value, unit price, items per order, distinct buyers and products."""
-    return _sales(OrderGrains(orders))
+    return measure_groups(Inputs(orders), ["sales"])
 
 
 def customer_measures(orders: DataFrame, marketing: DataFrame, as_of=None) -> DataFrame:
     """Lifetime value, repeat rate, frequency, acquisition cost, new, returning and churned buyers."""
-    return _customer(OrderGrains(orders), marketing, as_of)
+    return measure_groups(Inputs(orders, marketing=marketing, as_of=as_of), ["customer"])
 
 
 def growth_measures(orders: DataFrame) -> DataFrame:
     """Growth and trailing means counted back over observed months and days."""
-    return _growth(OrderGrains(orders))
+    return measure_groups(Inputs(orders), ["growth"])
 
 
 def ytd_measures(orders: DataFrame, as_of=None) -> DataFrame:
     """Revenue and rows in the year of ``as_of`` and prior-year revenue to the same day number."""
-    return _ytd(OrderGrains(orders), as_of)
+    return measure_groups(Inputs(orders, as_of=as_of), ["ytd"])
 
 
 def product_measures(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Catalogue size, top product, Pareto share and top-decile concentration."""
-    return _product(OrderGrains(orders), products)
+    return measure_groups(Inputs(orders, products=products), ["product"])
 
 
 def category_measures(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Best category, its revenue share and the number of categories sold."""
-    return _category(OrderGrains(orders), products)
+    return measure_groups(Inputs(orders, products=products), ["category"])
 
 
 def segment_measures(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue share of the four segments and the mean Premium order revenue."""
-    return _segment(OrderGrains(orders), customers)
+    return measure_groups(Inputs(orders, customers=customers), ["segment"])
 
 
 def operational_measures(orders: DataFrame) -> DataFrame:
     """Revenue per order day, peak hour, weekend share, best pooled month, seasonality."""
-    return _operational(OrderGrains(orders))
+    return measure_groups(Inputs(orders), ["operational"])
 
 
 def inventory_measures(stock: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Value of mean stock at cost, stock-out rate and turnover."""
-    return _inventory(OrderGrains(orders), stock, products)
+    return measure_groups(Inputs(orders, products=products, stock=stock), ["inventory"])
 
 
 def returns_measures(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Total refunds and return rows as a percentage of order rows."""
-    return _returns(OrderGrains(orders), returns)
+    return measure_groups(Inputs(orders, returns=returns), ["returns"])
 
 
 def marketing_measures(marketing: DataFrame, orders: DataFrame) -> DataFrame:
     """Total spend, return on spend, and acquisition cost over lifetime value."""
-    return _marketing(OrderGrains(orders), marketing)
+    return measure_groups(Inputs(orders, marketing=marketing), ["marketing"])
 
 
 def cohort_measures(customers: DataFrame) -> DataFrame:
     """Number of signup months, the largest cohort and its size."""
-    return _cohort(customers)
+    return measure_groups(Inputs(None, customers=customers), ["cohort"])
 
 
 def all_measures(sources, as_of=None) -> DataFrame:
-    """All 62 measures in one row, sharing the order grains across groups."""
-    g = OrderGrains(sources.orders)
-    parts = [
-        _financial(g),
-        _sales(g),
-        _customer(g, sources.marketing, as_of),
-        _growth(g),
-        _ytd(g, as_of),
-        _product(g, sources.products),
-        _category(g, sources.products),
-        _segment(g, sources.customers),
-        _operational(g),
-        _inventory(g, sources.stock, sources.products),
-        _returns(g, sources.returns),
-        _marketing(g, sources.marketing),
-        _cohort(sources.customers),
-    ]
-    return combine(*parts)
+    """All 62 measures in one row: sixteen one-row parts, each read once."""
+    inputs = Inputs(
+        sources.orders, sources.customers, sources.products, sources.marketing, sources.stock, sources.returns, as_of
+    )
+    return measure_groups(inputs, list(MEASURE_GROUPS))
 
 
 def metrics_long(measures: DataFrame) -> DataFrame:
