@@ -12,9 +12,10 @@ from shoplens.functions import money, round_money
 from shoplens.operators.ranking import rank_with_running_total
 from shoplens.operators.timepoint import parse_date
 
-# Sample sizes up to this bound are taken with a bounded top-k; larger ones
-# use the bucketed global rank.
-TOP_K_SAMPLE_LIMIT = 100_000
+# Sample sizes up to this bound are taken with a per-partition top-k whose
+# merge holds at most this many rows per input partition; larger (or
+# uncapped) samples use the bucketed global rank.
+TOP_K_SAMPLE_LIMIT = 10_000
 
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def full_refresh(
     measures = spark.read.parquet(f"{target}/staging/measures")
 
     if not _done(spark, target, "publish", stamp):
-        publish_warehouse(sources, f"{target}/warehouse", as_of, measures=measures)
+        publish_warehouse(sources, f"{target}/warehouse", as_of, measures=measures, star_dir=f"{target}/star")
         _mark(spark, target, "publish", stamp)
 
 

@@ -87,12 +87,26 @@ def export_views_csv(sources, target: str) -> DataFrame:
     return _counts(spark, "view_name", back)
 
 
-def publish_warehouse(sources, target: str, as_of=None, measures: DataFrame | None = None) -> DataFrame:
+def publish_warehouse(
+    sources,
+    target: str,
+    as_of=None,
+    measures: DataFrame | None = None,
+    star_dir: str | None = None,
+) -> DataFrame:
     """Replace the ten warehouse tables under ``target``: the four star
     tables, ``metrics`` (62 name/value rows) and the five views with dates and
-    months stored as text.  Returns (table_name, row_count) read back."""
+    months stored as text.  Returns (table_name, row_count) read back.
+
+    With ``star_dir`` the star tables are copied from an already written star
+    instead of being derived again from the sources.
+    """
     spark = sources.spark
-    write_star(star_schema(sources.orders, sources.customers, sources.products), target)
+    if star_dir is None:
+        star = star_schema(sources.orders, sources.customers, sources.products)
+    else:
+        star = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
+    write_star(star, target)
     if measures is None:
         measures = M.all_measures(sources, as_of)
     M.metrics_long(measures).coalesce(1).write.mode("overwrite").parquet(f"{target}/metrics")
