@@ -516,3 +516,25 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = order_stream(spark, source_path(source_dir, S.ORDERS), max_files_per_trigger=1)
     run_to_completion(start_fact_merge(feed, out, _state(spark, source_dir, "fact_merge")))
     return merged_fact(spark, out)
+
+
+# ------------------------------------------------- channel, stock, returns ---
+
+def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shoplens.operators.marketing import channel_performance as run
+
+    return run(_src(spark, source_dir).marketing)
+
+
+def stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shoplens.operators.inventory import stock_alerts as run
+
+    s = _src(spark, source_dir)
+    return run(s.stock, s.products)
+
+
+def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shoplens.operators.returns import return_rate_by_category as run
+
+    s = _src(spark, source_dir)
+    return run(s.orders, s.returns, s.products)
