@@ -134,3 +134,42 @@ FROM shop_orders o
 WHERE (o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL))
    OR (o.product_id IS NOT NULL AND o.product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))
 """
+
+
+def _quality_sql() -> str:
+    parts = []
+    for name in S.SOURCE_NAMES:
+        for field in S.SCHEMAS[name].fields:
+            parts.append(
+                f"SELECT '{name}' AS table_name, 'null_{field.name}' AS check_name, "
+                f"COUNT(*) FILTER (WHERE {field.name} IS NULL) AS failing_rows FROM {name}"
+            )
+        parts.append(
+            f"SELECT '{name}', 'repeated_rows', (SELECT COUNT(*) FROM {name}) - "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name}))"
+        )
+        key = S.SOURCE_KEYS.get(name)
+        if key:
+            parts.append(
+                f"SELECT '{name}', 'repeated_keys', COUNT(*) FROM {name} WHERE {key} IN "
+                f"(SELECT {key} FROM (SELECT DISTINCT * FROM {name}) GROUP BY {key} HAVING COUNT(*) >= 2)"
+            )
+
+    def orphans(table, key, ref, ref_key):
+        return (
+            f"SELECT COUNT(*) FROM {table} WHERE {key} IS NOT NULL AND {key} NOT IN "
+            f"(SELECT {ref_key} FROM {ref} WHERE {ref_key} IS NOT NULL)"
+        )
+
+    parts += [
+        f"SELECT 'shop_orders', 'orphan_customer', ({orphans('shop_orders', 'customer_id', 'shop_customers', 'customer_id')})",
+        f"SELECT 'shop_orders', 'orphan_product', ({orphans('shop_orders', 'product_id', 'shop_products', 'product_id')})",
+        f"SELECT 'stock_levels', 'orphan_product', ({orphans('stock_levels', 'product_id', 'shop_products', 'product_id')})",
+        f"SELECT 'order_returns', 'orphan_order', ({orphans('order_returns', 'order_id', 'shop_orders', 'order_id')})",
+        "SELECT 'order_returns', 'return_before_order', (SELECT COUNT(*) FROM order_returns r WHERE EXISTS "
+        "(SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id AND r.return_date < o.order_date))",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_QUALITY_REPORT_SQL = _quality_sql()

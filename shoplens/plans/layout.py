@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates as A
 from shoplens.operators.series import rolling_revenue
+from shoplens.plans.views import row_count_sql
 from shoplens.sources.files import fingerprint, is_missing_path, read_parquet_if_exists
 
 
@@ -146,3 +147,19 @@ def read_benchmark(sources, target: str, name: str, input_paths: list[str]) -> D
     return spark.read.parquet(f"{target}/{name}")
 
 
+
+
+PRECOMPUTE_BENCHMARK_AGGREGATES_SQL = row_count_sql(
+    "result_name",
+    {
+        "revenue_by_customer": "SELECT COUNT(DISTINCT customer_id) FROM shop_orders",
+        "revenue_by_month": "SELECT COUNT(DISTINCT date_trunc('month', order_date)) FROM shop_orders",
+        "revenue_by_segment": (
+            "SELECT COUNT(DISTINCT c.segment) FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id"
+        ),
+        "revenue_by_category": (
+            "SELECT COUNT(DISTINCT p.category) FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id"
+        ),
+        "rolling_revenue_30d": "SELECT COUNT(DISTINCT order_date) FROM shop_orders",
+    },
+)

@@ -558,3 +558,176 @@ def metrics_long(measures: DataFrame) -> DataFrame:
             F.struct(F.lit(name).alias("metric_name"), value.alias("metric_value"), text.alias("metric_text"))
         )
     return measures.select(F.explode(F.array(*entries)).alias("m")).select("m.*")
+
+
+# ------------------------------------------------ SQL for the default as_of ---
+# The same measures stated in SQL over the six sources, with as_of at
+# 2025-12-31 00:00:00 (cutoffs 2025-12-01 for 30 days and 2025-10-02 for 90
+# days; day of year 365).
+
+FINANCIAL_MEASURES_SQL = """
+WITH t AS (SELECT COALESCE(SUM(revenue), 0) r, COALESCE(SUM(cost), 0) c, COALESCE(SUM(discount), 0) d,
+                  COALESCE(SUM(profit), 0) p FROM shop_orders)
+SELECT CAST(r AS DECIMAL(18,2)), CAST(c AS DECIMAL(18,2)), CAST(d AS DECIMAL(18,2)), CAST(r - d AS DECIMAL(18,2)),
+  CAST(r - c AS DECIMAL(18,2)),
+  CASE WHEN r > 0 THEN CAST(r - c AS DOUBLE) / CAST(r AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CAST(p AS DECIMAL(18,2)),
+  CASE WHEN r > 0 THEN CAST(p AS DOUBLE) / CAST(r AS DOUBLE) * 100.0 ELSE 0.0 END
+FROM t
+"""
+
+SALES_MEASURES_SQL = """
+WITH t AS (SELECT COUNT(*) n, COALESCE(SUM(quantity), 0) u, COALESCE(SUM(revenue), 0) r,
+                  COUNT(DISTINCT customer_id) b, COUNT(DISTINCT product_id) pr FROM shop_orders)
+SELECT n, CAST(u AS BIGINT),
+  CASE WHEN n > 0 THEN CAST(r AS DOUBLE) / n ELSE 0.0 END,
+  CASE WHEN u > 0 THEN CAST(r AS DOUBLE) / u ELSE 0.0 END,
+  CASE WHEN n > 0 THEN CAST(u AS DOUBLE) / n ELSE 0.0 END, b, pr
+FROM t
+"""
+
+CUSTOMER_MEASURES_SQL = """
+WITH a AS (SELECT customer_id, COUNT(*) n, MIN(order_date) f, MAX(order_date) l
+           FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS (SELECT COUNT(*) b, COUNT(*) FILTER (WHERE n > 1) rep, AVG(n) freq,
+             COUNT(*) FILTER (WHERE f >= DATE '2025-12-01') new,
+             COUNT(*) FILTER (WHERE l >= DATE '2025-12-01' AND f < DATE '2025-12-01') ret,
+             COUNT(*) FILTER (WHERE l < DATE '2025-10-02') ch FROM a),
+t AS (SELECT COALESCE(SUM(revenue), 0) r FROM shop_orders),
+m AS (SELECT COALESCE(SUM(spend), 0) sp FROM marketing_spend)
+SELECT CASE WHEN b > 0 THEN CAST(r AS DOUBLE) / b ELSE 0.0 END,
+  CASE WHEN b > 0 THEN CAST(rep AS DOUBLE) / b * 100.0 ELSE 0.0 END,
+  COALESCE(freq, 0.0),
+  CASE WHEN b > 0 THEN CAST(sp AS DOUBLE) / b ELSE 0.0 END,
+  new, ret,
+  CASE WHEN b > 0 THEN CAST(ch AS DOUBLE) / b * 100.0 ELSE 0.0 END
+FROM s, t, m
+"""
+
+GROWTH_MEASURES_SQL = """
+WITH mo AS (SELECT date_trunc('month', order_date) p, SUM(revenue) r FROM shop_orders
+            WHERE order_date IS NOT NULL GROUP BY 1),
+mk AS (SELECT r, ROW_NUMBER() OVER (ORDER BY p DESC) k FROM mo),
+ms AS (SELECT COUNT(*) n_months, COALESCE(SUM(r) FILTER (WHERE k <= 12), 0) a12,
+              COALESCE(SUM(r) FILTER (WHERE k > 12 AND k <= 24), 0) b12,
+              COALESCE(SUM(r) FILTER (WHERE k = 1), 0) a1, COALESCE(SUM(r) FILTER (WHERE k = 2), 0) b1 FROM mk),
+da AS (SELECT order_date p, COALESCE(SUM(revenue), 0) r FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1),
+dk AS (SELECT r, ROW_NUMBER() OVER (ORDER BY p DESC) k FROM da),
+ds AS (SELECT COUNT(*) n_days, SUM(r) FILTER (WHERE k <= 7) s7, SUM(r) FILTER (WHERE k <= 30) s30,
+              SUM(r) FILTER (WHERE k <= 90) s90 FROM dk)
+SELECT CASE WHEN n_months >= 24 AND b12 > 0 THEN CAST(a12 - b12 AS DOUBLE) / CAST(b12 AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN n_months >= 2 AND b1 > 0 THEN CAST(a1 - b1 AS DOUBLE) / CAST(b1 AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN n_days >= 7 THEN CAST(s7 AS DOUBLE) / 7.0 ELSE 0.0 END,
+  CASE WHEN n_days >= 30 THEN CAST(s30 AS DOUBLE) / 30.0 ELSE 0.0 END,
+  CASE WHEN n_days >= 90 THEN CAST(s90 AS DOUBLE) / 90.0 ELSE 0.0 END
+FROM ms, ds
+"""
+
+YTD_MEASURES_SQL = """
+SELECT CAST(COALESCE(SUM(revenue) FILTER (WHERE year(order_date) = 2025), 0) AS DECIMAL(18,2)),
+  COUNT(*) FILTER (WHERE year(order_date) = 2025),
+  CAST(COALESCE(SUM(revenue) FILTER (WHERE year(order_date) = 2024 AND dayofyear(order_date) <= 365), 0)
+       AS DECIMAL(18,2))
+FROM shop_orders
+"""
+
+PRODUCT_MEASURES_SQL = """
+WITH pr AS (SELECT product_id, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) r FROM shop_orders
+            WHERE product_id IS NOT NULL GROUP BY 1),
+rk AS (SELECT product_id, r, ROW_NUMBER() OVER (ORDER BY r DESC, product_id) k,
+              SUM(r) OVER (ORDER BY r DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) cum FROM pr),
+t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
+n AS (SELECT COUNT(*) n FROM pr),
+s AS (SELECT MAX(r) top_r, MAX(product_id) FILTER (WHERE k = 1) top_id,
+             COUNT(*) FILTER (WHERE cum * 10 <= (SELECT tr FROM t) * 8) pareto,
+             COALESCE(SUM(r) FILTER (WHERE k <= (SELECT n FROM n) // 10), 0) top10 FROM rk)
+SELECT (SELECT COUNT(*) FROM shop_products), CAST(COALESCE(top_r, 0) AS DECIMAL(18,2)), COALESCE(top_id, 0),
+  CASE WHEN n > 0 THEN CAST(pareto AS DOUBLE) / n * 100.0 ELSE 0.0 END,
+  CAST(top10 AS DECIMAL(18,2)),
+  CASE WHEN tr > 0 THEN CAST(top10 AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END
+FROM s, t, n
+"""
+
+CATEGORY_MEASURES_SQL = """
+WITH c AS (SELECT p.category, COALESCE(SUM(o.revenue), 0) r FROM shop_orders o
+           JOIN shop_products p ON o.product_id = p.product_id WHERE p.category IS NOT NULL GROUP BY 1),
+t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
+b AS (SELECT category, r FROM c ORDER BY r DESC, category LIMIT 1)
+SELECT COALESCE((SELECT category FROM b), 'Unknown'),
+  CASE WHEN tr > 0 THEN COALESCE(CAST((SELECT r FROM b) AS DOUBLE), 0.0) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  (SELECT COUNT(*) FROM c)
+FROM t
+"""
+
+SEGMENT_MEASURES_SQL = """
+WITH j AS (SELECT c.segment, o.revenue FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id),
+t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
+s AS (SELECT COALESCE(SUM(revenue) FILTER (WHERE segment = 'Premium'), 0) pr,
+             COALESCE(SUM(revenue) FILTER (WHERE segment = 'Gold'), 0) go,
+             COALESCE(SUM(revenue) FILTER (WHERE segment = 'Silver'), 0) si,
+             COALESCE(SUM(revenue) FILTER (WHERE segment = 'Bronze'), 0) br,
+             COUNT(revenue) FILTER (WHERE segment = 'Premium') pn FROM j)
+SELECT CASE WHEN tr > 0 THEN CAST(pr AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN tr > 0 THEN CAST(go AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN tr > 0 THEN CAST(si AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN tr > 0 THEN CAST(br AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN pn > 0 THEN CAST(pr AS DOUBLE) / pn ELSE 0.0 END
+FROM s, t
+"""
+
+OPERATIONAL_MEASURES_SQL = """
+WITH t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
+d AS (SELECT COUNT(DISTINCT order_date) n_days,
+             COALESCE(SUM(revenue) FILTER (WHERE isodow(order_date) >= 6), 0) wk
+      FROM shop_orders WHERE order_date IS NOT NULL),
+h AS (SELECT hour(order_timestamp) h, COUNT(*) c FROM shop_orders WHERE order_timestamp IS NOT NULL GROUP BY 1),
+hb AS (SELECT h, c FROM h ORDER BY c DESC, h LIMIT 1),
+m AS (SELECT month(order_date) m, COALESCE(SUM(revenue), 0) r FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1),
+mb AS (SELECT m, r FROM m ORDER BY r DESC, m LIMIT 1),
+mm AS (SELECT CAST(SUM(r) AS DOUBLE) / COUNT(*) mean_r FROM m)
+SELECT CASE WHEN n_days > 0 THEN CAST(tr AS DOUBLE) / n_days ELSE 0.0 END,
+  COALESCE((SELECT CAST(h AS BIGINT) FROM hb), 0), COALESCE((SELECT c FROM hb), 0),
+  CASE WHEN tr > 0 THEN CAST(wk AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELSE 0.0 END,
+  COALESCE((SELECT CAST(m AS BIGINT) FROM mb), 0),
+  CAST(COALESCE((SELECT r FROM mb), 0) AS DECIMAL(18,2)),
+  CASE WHEN mean_r > 0 THEN CAST((SELECT r FROM mb) AS DOUBLE) / mean_r ELSE 1.0 END
+FROM t, d, mm
+"""
+
+INVENTORY_MEASURES_SQL = """
+WITH a AS (SELECT product_id, SUM(stock_level)::DOUBLE / NULLIF(COUNT(stock_level), 0) av
+           FROM stock_levels WHERE product_id IS NOT NULL GROUP BY 1),
+v AS (SELECT COALESCE(SUM(a.av * CAST(p.cost_price AS DOUBLE)), 0.0) val
+      FROM a JOIN shop_products p ON a.product_id = p.product_id),
+m AS (SELECT AVG(av) mean_av FROM a),
+s AS (SELECT COUNT(*) FILTER (WHERE stock_level = 0) outs, COUNT(*) n FROM stock_levels),
+u AS (SELECT COALESCE(SUM(quantity), 0) units FROM shop_orders)
+SELECT val, CASE WHEN n > 0 THEN CAST(outs AS DOUBLE) / n * 100.0 ELSE 0.0 END,
+  CASE WHEN mean_av > 0 THEN CAST(units AS DOUBLE) / mean_av ELSE 0.0 END
+FROM v, m, s, u
+"""
+
+RETURNS_MEASURES_SQL = """
+WITH r AS (SELECT COALESCE(SUM(refund_amount), 0) amt, COUNT(*) n FROM order_returns),
+o AS (SELECT COUNT(*) n FROM shop_orders)
+SELECT CAST(r.amt AS DECIMAL(18,2)), CASE WHEN o.n > 0 THEN CAST(r.n AS DOUBLE) / o.n * 100.0 ELSE 0.0 END
+FROM r, o
+"""
+
+MARKETING_MEASURES_SQL = """
+WITH s AS (SELECT COALESCE(SUM(spend), 0) sp FROM marketing_spend),
+t AS (SELECT COALESCE(SUM(revenue), 0) tr, COUNT(DISTINCT customer_id) b FROM shop_orders),
+x AS (SELECT sp, tr, CASE WHEN b > 0 THEN CAST(sp AS DOUBLE) / b ELSE 0.0 END cac,
+             CASE WHEN b > 0 THEN CAST(tr AS DOUBLE) / b ELSE 0.0 END clv FROM s, t)
+SELECT CAST(sp AS DECIMAL(18,2)),
+  CASE WHEN sp > 0 THEN CAST(tr - sp AS DOUBLE) / CAST(sp AS DOUBLE) * 100.0 ELSE 0.0 END,
+  CASE WHEN clv > 0 THEN cac / clv ELSE 0.0 END
+FROM x
+"""
+
+COHORT_MEASURES_SQL = """
+WITH c AS (SELECT strftime(signup_date, '%Y-%m') m, COUNT(*) n FROM shop_customers
+           WHERE signup_date IS NOT NULL GROUP BY 1),
+b AS (SELECT m, n FROM c ORDER BY n DESC, m LIMIT 1)
+SELECT (SELECT COUNT(*) FROM c), COALESCE((SELECT m FROM b), 'Unknown'), COALESCE((SELECT n FROM b), 0)
+"""

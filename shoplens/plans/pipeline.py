@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from shoplens import schemas as S
 from shoplens.operators.timepoint import parse_as_of
 from shoplens.plans import measures as M
-from shoplens.plans.star import STAR_TABLES, star_schema
-from shoplens.plans.views import VIEW_NAMES
+from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema
+from shoplens.plans.views import VIEW_NAMES, row_count_sql
 from shoplens.sources.files import fingerprint, is_missing_path
 from shoplens.sources.ingest import ingest_sources, raw_paths_of
 from shoplens.sources.tables import Sources, typed
-from shoplens.sources.warehouse import build_star_schema, publish_warehouse
+from shoplens.sources.warehouse import PUBLISH_WAREHOUSE_SQL, build_star_schema, publish_warehouse
 
 
 def source_row_counts(sources) -> DataFrame:
@@ -139,3 +139,9 @@ def full_refresh(
 def full_refresh_from_folder(spark: SparkSession, source_dir: str, target: str, as_of=None) -> DataFrame:
     """``full_refresh`` over the six ``<name>.parquet`` sources of a folder."""
     return full_refresh(spark, raw_paths_of(source_dir), target, as_of)
+
+
+SOURCE_ROW_COUNTS_SQL = row_count_sql(
+    "table_name", {**{name: f"SELECT COUNT(*) FROM {name}" for name in S.SOURCE_NAMES}, **STAR_ROW_COUNT_SQL}
+)
+FULL_REFRESH_SQL = PUBLISH_WAREHOUSE_SQL

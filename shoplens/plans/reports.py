@@ -119,3 +119,14 @@ def report_panels(orders: DataFrame, customers: DataFrame, products: DataFrame,
         "revenue_by_day_type": revenue_by_day_type(orders),
         "monthly_summary": monthly_summary(orders),
     }
+
+
+REPORT_MONTHLY_SUMMARY_SQL = """
+WITH m AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, COALESCE(SUM(revenue), 0) AS revenue, COUNT(*) AS orders,
+         COUNT(DISTINCT customer_id) AS unique_customers, COALESCE(SUM(profit), 0) AS profit
+  FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT month, '$' || format('{:,}', CAST(round_even(revenue, 0) AS BIGINT)) AS revenue_text, orders,
+       unique_customers, '$' || format('{:,}', CAST(round_even(profit, 0) AS BIGINT)) AS profit_text
+FROM m
+"""

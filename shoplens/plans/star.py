@@ -137,3 +137,12 @@ SELECT order_id,
   CAST(hour(order_timestamp) AS INTEGER) AS hour
 FROM shop_orders
 """
+
+
+# Rows of each star table, stated in SQL over the sources.
+STAR_ROW_COUNT_SQL = {
+    "fact_orders": "SELECT COUNT(*) FROM shop_orders",
+    "dim_customer": "SELECT COUNT(*) FROM shop_customers",
+    "dim_product": "SELECT COUNT(*) FROM shop_products",
+    "dim_date": "SELECT COUNT(DISTINCT order_date) FROM shop_orders",
+}

@@ -164,3 +164,31 @@ def stringify_dates(view: DataFrame) -> DataFrame:
     return view.select(*cols)
 
 
+
+
+# Rows of each view, stated in SQL over the sources.
+VIEW_ROW_COUNT_SQL = {
+    "daily_kpis": "SELECT COUNT(DISTINCT order_date) FROM shop_orders",
+    "monthly_kpis": "SELECT COUNT(DISTINCT date_trunc('month', order_date)) FROM shop_orders",
+    "segment_performance": (
+        "SELECT COUNT(*) FROM (SELECT DISTINCT c.segment, c.region FROM shop_orders o "
+        "JOIN shop_customers c ON o.customer_id = c.customer_id "
+        "WHERE c.segment IS NOT NULL AND c.region IS NOT NULL)"
+    ),
+    "category_performance": (
+        "SELECT COUNT(*) FROM (SELECT DISTINCT p.category, p.subcategory FROM shop_orders o "
+        "JOIN shop_products p ON o.product_id = p.product_id "
+        "WHERE p.category IS NOT NULL AND p.subcategory IS NOT NULL)"
+    ),
+    "hourly_trends": "SELECT COUNT(DISTINCT hour(order_timestamp)) FROM shop_orders",
+}
+
+
+def row_count_sql(label: str, counts: dict[str, str], extra: str = "") -> str:
+    """``(label, row_count)`` rows from a name -> counting query map."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label},{extra} ({sql}) AS row_count" for name, sql in counts.items()
+    )
+
+
+VIEW_ROW_COUNTS_SQL = row_count_sql("view_name", VIEW_ROW_COUNT_SQL)

@@ -81,3 +81,9 @@ def ingest_sources(
 def raw_paths_of(source_dir: str, ext: str = "parquet") -> dict[str, str]:
     """Paths ``<source_dir>/<name>.<ext>`` of the six sources."""
     return {name: os.path.join(source_dir, f"{name}.{ext}") for name in S.SOURCE_NAMES}
+
+
+# Row counts of already typed sources (nothing fails its cast), stated in SQL.
+INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, 0 AS bad_rows FROM {name}" for name in S.SOURCE_NAMES
+)

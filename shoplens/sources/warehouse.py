@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import measures as M
-from shoplens.plans.star import STAR_TABLES, star_schema, write_star
-from shoplens.plans.views import VIEW_NAMES, stringify_dates, summary_views
+from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema, write_star
+from shoplens.plans.views import (
+    VIEW_NAMES,
+    VIEW_ROW_COUNT_SQL,
+    VIEW_ROW_COUNTS_SQL,
+    row_count_sql,
+    stringify_dates,
+    summary_views,
+)
 from shoplens.sources.files import read_parquet_if_exists
 
 CSV_OPTIONS = {
@@ -157,3 +164,13 @@ def read_saved_views(spark: SparkSession, views_dir: str) -> tuple[dict[str, Dat
     if not found:
         return found, None
     return found, _counts(spark, "view_name", found)
+
+
+# Row-count reports of the writing jobs, stated in SQL over the sources.
+EXPORT_STAR_CSV_SQL = row_count_sql("table_name", STAR_ROW_COUNT_SQL)
+EXPORT_VIEWS_CSV_SQL = VIEW_ROW_COUNTS_SQL
+PUBLISH_WAREHOUSE_SQL = row_count_sql(
+    "table_name", {**STAR_ROW_COUNT_SQL, "metrics": "SELECT 62", **VIEW_ROW_COUNT_SQL}
+)
+READ_STAR_WITH_FALLBACK_SQL = row_count_sql("table_name", STAR_ROW_COUNT_SQL, " 'saved' AS origin,")
+READ_SAVED_VIEWS_SQL = VIEW_ROW_COUNTS_SQL
