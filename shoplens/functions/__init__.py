@@ -15,6 +15,7 @@ from shoplens.functions.calendar import (
 from shoplens.functions.numeric import (
     argmax,
     format_dollars,
+    format_value,
     mean,
     money,
     money_sum,
@@ -30,6 +31,7 @@ __all__ = [
     "day_of_week",
     "day_type",
     "format_dollars",
+    "format_value",
     "hour_of_day",
     "is_weekend",
     "iso_week",

@@ -73,3 +73,24 @@ def format_dollars(c: Column | str) -> Column:
     return F.when(
         c.isNotNull(), F.concat(F.lit("$"), F.format_number(F.bround(c, 0), 0))
     )
+
+
+def format_value(c: Column | str, kind: str) -> Column:
+    """Display text of a figure, rounding halves to even.
+
+    ``dollars``: "$1,234,568" (whole dollars, thousands separators);
+    ``count``: "12,345"; ``price``: "$712.46" (two decimals, no separators);
+    ``percent``: "47.9%" (one decimal).
+    """
+    c = _col(c)
+    if kind == "dollars":
+        text = F.concat(F.lit("$"), F.format_number(F.bround(c, 0), 0))
+    elif kind == "count":
+        text = F.format_number(c, 0)
+    elif kind == "price":
+        text = F.concat(F.lit("$"), F.bround(c.cast("double"), 2).cast("decimal(38,2)").cast("string"))
+    elif kind == "percent":
+        text = F.concat(F.bround(c.cast("double"), 1).cast("decimal(38,1)").cast("string"), F.lit("%"))
+    else:
+        raise ValueError(f"unknown format kind {kind}")
+    return F.when(c.isNotNull(), text)

@@ -252,6 +252,10 @@ def report_kpi_summary(spark: SparkSession, source_dir: str, start_date=None, en
     return R.kpi_summary(_slice(spark, source_dir, start_date, end_date)[1])
 
 
+def report_kpi_cards(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    return R.kpi_cards(_slice(spark, source_dir, start_date, end_date)[1])
+
+
 def report_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.date_bounds(_src(spark, source_dir).orders)
 

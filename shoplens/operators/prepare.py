@@ -54,6 +54,22 @@ FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
 """
 
 
+def date_grid(keys: DataFrame, start, end, step_days: int = 1, date_col: str = "grid_date") -> DataFrame:
+    """Every (date, key row) pair of an inclusive date spine and the rows of
+    ``keys`` (for example distinct channels or product ids).
+
+    Each key row expands its own spine with ``sequence``, so no join is
+    planned; the spine length is bounded by the calendar.
+    """
+    start_d, end_d = parse_date(start), parse_date(end)
+    if step_days < 1:
+        raise ValueError("step_days must be at least 1")
+    if start_d > end_d:
+        return keys.select(F.lit(None).cast("date").alias(date_col), *keys.columns).limit(0)
+    spine = F.sequence(F.lit(start_d), F.lit(end_d), F.make_dt_interval(F.lit(step_days)))
+    return keys.select(F.explode(spine).alias(date_col), *keys.columns)
+
+
 def calendar_grid(
     marketing: DataFrame,
     start="2024-01-01",
@@ -61,17 +77,9 @@ def calendar_grid(
     step_days: int = 1,
 ) -> DataFrame:
     """Every (date, channel) pair of an inclusive date spine and the distinct
-    channel texts of the marketing table.
-
-    Each channel row expands its own spine with ``sequence``, so no join is
-    planned; the spine length is bounded by the calendar.
-    """
-    start_d, end_d = parse_date(start), parse_date(end)
+    channel texts of the marketing table (compared exactly)."""
     channels = marketing.select("channel").where(F.col("channel").isNotNull()).distinct()
-    if start_d > end_d:
-        return channels.select(F.lit(None).cast("date").alias("grid_date"), "channel").limit(0)
-    spine = F.sequence(F.lit(start_d), F.lit(end_d), F.make_dt_interval(F.lit(step_days)))
-    return channels.select(F.explode(spine).alias("grid_date"), "channel")
+    return date_grid(channels, start, end, step_days)
 
 
 def calendar_grid_sql(start: str = "2024-01-01", end: str = "2025-12-31", step_days: int = 1) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import day_type, format_dollars, money_sum, month_start, pct, round_money, safe_ratio, year_month
+from shoplens.functions import day_type, format_dollars, format_value, money_sum, month_start, pct, round_money, safe_ratio, year_month
 from shoplens.operators import aggregates as A
 from shoplens.operators.ranking import top_k
 
@@ -47,6 +47,34 @@ FROM a
 """
 
 
+def kpi_cards(orders: DataFrame) -> DataFrame:
+    """The report header as display text: revenue and profit in whole dollars,
+    orders and buyers with thousands separators, average order value in
+    dollars and cents, and the margin with one decimal and a percent sign."""
+    k = kpi_summary(orders)
+    return k.select(
+        format_value("total_revenue", "dollars").alias("total_revenue"),
+        format_value("total_orders", "count").alias("total_orders"),
+        format_value("avg_order_value", "price").alias("avg_order_value"),
+        format_value("unique_customers", "count").alias("unique_customers"),
+        format_value("total_profit", "dollars").alias("total_profit"),
+        format_value("profit_margin", "percent").alias("profit_margin"),
+    )
+
+
+REPORT_KPI_CARDS_SQL = """
+WITH a AS (
+  SELECT COALESCE(SUM(revenue), 0) AS r, COUNT(*) AS n, COUNT(DISTINCT customer_id) AS b,
+         COALESCE(SUM(profit), 0) AS p FROM shop_orders)
+SELECT '$' || format('{:,}', CAST(round_even(r, 0) AS BIGINT)), format('{:,}', n),
+  '$' || CAST(CAST(round_even(CASE WHEN n > 0 THEN CAST(r AS DOUBLE) / n ELSE 0.0 END, 2) AS DECIMAL(38,2)) AS VARCHAR),
+  format('{:,}', b), '$' || format('{:,}', CAST(round_even(p, 0) AS BIGINT)),
+  CAST(CAST(round_even(CASE WHEN r > 0 THEN CAST(p AS DOUBLE) / CAST(r AS DOUBLE) * 100.0 ELSE 0.0 END, 1)
+       AS DECIMAL(38,1)) AS VARCHAR) || '%'
+FROM a
+"""
+
+
 def date_bounds(orders: DataFrame) -> DataFrame:
     """Earliest and latest order date (both null when there are none)."""
     return orders.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))

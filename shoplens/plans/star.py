@@ -91,8 +91,20 @@ def star_schema(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     }
 
 
-def write_star(star: dict[str, DataFrame], target: str) -> None:
-    """Write each star table as Parquet under ``target/<name>``, replacing earlier copies.
+def write_table(df: DataFrame, target: str, name: str, database: str | None = None) -> None:
+    """Replace table ``name`` stored as Parquet at ``target/<name>``; with
+    ``database`` it is also registered in the session catalog as
+    ``database.name``."""
+    writer = df.write.mode("overwrite")
+    if database:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        writer.format("parquet").option("path", f"{target}/{name}").saveAsTable(f"{database}.{name}")
+    else:
+        writer.parquet(f"{target}/{name}")
+
+
+def write_star(star: dict[str, DataFrame], target: str, database: str | None = None) -> None:
+    """Write each star table under ``target/<name>``, replacing earlier copies.
 
     The fact is range-partitioned and sorted by order date, so date-sliced
     reports skip row groups by their statistics.
@@ -100,7 +112,7 @@ def write_star(star: dict[str, DataFrame], target: str) -> None:
     for name, df in star.items():
         if name == "fact_orders":
             df = df.repartitionByRange("order_date").sortWithinPartitions("order_date")
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        write_table(df, target, name, database)
 
 
 def order_calendar_attributes(orders: DataFrame) -> DataFrame:

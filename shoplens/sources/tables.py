@@ -29,46 +29,59 @@ def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def source_path(source_dir: str, name: str) -> str:
-    """Path of table ``name`` inside a source folder (``<dir>/<name>.parquet``)."""
-    return os.path.join(source_dir, f"{name}.parquet")
+def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` inside a source folder (``<dir>/<name>.<fmt>``)."""
+    return os.path.join(source_dir, f"{name}.{fmt}")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table as Parquet and type it by the declared schema."""
-    return typed(spark.read.parquet(source_path(source_dir, name)), S.SCHEMAS[name])
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one source table and type it by the declared schema.
+
+    Parquet is read as stored; CSV is read with a header as text and every
+    column is cast by name, dates and timestamps parsed from ISO text.
+    """
+    path = source_path(source_dir, name, fmt)
+    if fmt == "csv":
+        raw = (
+            spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+            .option("multiLine", "true").csv(path)
+        )
+    else:
+        raw = spark.read.format(fmt).load(path)
+    return typed(raw, S.SCHEMAS[name])
 
 
 class Sources:
     """The six typed sources of one folder, opened lazily on first use."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt
 
     @cached_property
     def orders(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.ORDERS)
+        return read_source(self.spark, self.source_dir, S.ORDERS, self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.CUSTOMERS)
+        return read_source(self.spark, self.source_dir, S.CUSTOMERS, self.fmt)
 
     @cached_property
     def products(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.PRODUCTS)
+        return read_source(self.spark, self.source_dir, S.PRODUCTS, self.fmt)
 
     @cached_property
     def marketing(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.MARKETING)
+        return read_source(self.spark, self.source_dir, S.MARKETING, self.fmt)
 
     @cached_property
     def stock(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.STOCK)
+        return read_source(self.spark, self.source_dir, S.STOCK, self.fmt)
 
     @cached_property
     def returns(self) -> DataFrame:
-        return read_source(self.spark, self.source_dir, S.RETURNS)
+        return read_source(self.spark, self.source_dir, S.RETURNS, self.fmt)
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -81,6 +94,6 @@ class Sources:
         }[name]()
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Open the six sources of ``source_dir``."""
-    return Sources(spark, source_dir)
+def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sources:
+    """Open the six sources of ``source_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
+    return Sources(spark, source_dir, fmt)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import measures as M
-from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema, write_star
+from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema, write_star, write_table
 from shoplens.plans.views import (
     VIEW_NAMES,
     VIEW_ROW_COUNT_SQL,
@@ -100,25 +100,28 @@ def publish_warehouse(
     as_of=None,
     measures: DataFrame | None = None,
     star_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace the ten warehouse tables under ``target``: the four star
     tables, ``metrics`` (62 name/value rows) and the five views with dates and
     months stored as text.  Returns (table_name, row_count) read back.
 
     With ``star_dir`` the star tables are copied from an already written star
-    instead of being derived again from the sources.
+    instead of being derived again from the sources.  With ``database`` the
+    ten tables are also registered in the session catalog under that
+    database.
     """
     spark = sources.spark
     if star_dir is None:
         star = star_schema(sources.orders, sources.customers, sources.products)
     else:
         star = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
-    write_star(star, target)
+    write_star(star, target, database)
     if measures is None:
         measures = M.all_measures(sources, as_of)
-    M.metrics_long(measures).coalesce(1).write.mode("overwrite").parquet(f"{target}/metrics")
+    write_table(M.metrics_long(measures).coalesce(1), target, "metrics", database)
     for name, df in summary_views(sources.orders, sources.customers, sources.products).items():
-        stringify_dates(df).write.mode("overwrite").parquet(f"{target}/{name}")
+        write_table(stringify_dates(df), target, name, database)
     names = list(STAR_TABLES) + ["metrics"] + list(VIEW_NAMES)
     return _counts(spark, "table_name", {n: spark.read.parquet(f"{target}/{n}") for n in names})
 

@@ -7,7 +7,19 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import argmax, date_key, day_of_week, day_type, format_dollars, is_weekend, iso_week, month_name, round_money, safe_ratio
+from shoplens.functions import (
+    argmax,
+    date_key,
+    day_of_week,
+    day_type,
+    format_dollars,
+    format_value,
+    is_weekend,
+    iso_week,
+    month_name,
+    round_money,
+    safe_ratio,
+)
 from shoplens.operators.ranking import rank_with_running_total, top_fraction
 
 
@@ -66,3 +78,19 @@ def test_top_fraction_rounds_down(spark):
     assert [r.product_id for r in top_fraction(ranked, 0.1).collect()] == [19]
     small = rank_with_running_total(df.limit(9), "product_id", "revenue")
     assert top_fraction(small, 0.1).count() == 0
+
+
+def test_format_value_kinds(spark):
+    # Halves that binary doubles hold exactly, so rounding is decided by the rule alone.
+    df = spark.createDataFrame(
+        [(1234567.5, 712.125, 47.25, 12345), (2.5, 0.375, -1.25, 0), (None, None, None, None)],
+        "a double, b double, c double, n long",
+    )
+    rows = df.select(
+        format_value("a", "dollars"), format_value("b", "price"), format_value("c", "percent"), format_value("n", "count")
+    ).collect()
+    assert [tuple(r) for r in rows] == [
+        ("$1,234,568", "$712.12", "47.2%", "12,345"),
+        ("$2", "$0.38", "-1.2%", "0"),
+        (None, None, None, None),
+    ]

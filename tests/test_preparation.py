@@ -72,3 +72,11 @@ def test_profile_merge_keeps_one_row_per_id(spark):
     assert set(got) == {1, 2, 3}
     assert got[1].segment == "Gold" and got[1].region == "North" and got[1].email == "ann@x.com"
     assert got[1].source_rows == 2 and got[2].segment == "Bronze"
+
+
+def test_date_grid_over_products(spark):
+    from shoplens.operators.prepare import date_grid
+
+    products = spark.createDataFrame([(1,), (2,)], "product_id long")
+    rows = date_grid(products, "2024-01-01", "2024-01-15", 7, "snapshot_date").collect()
+    assert sorted((r.snapshot_date.day, r.product_id) for r in rows) == [(1, 1), (1, 2), (8, 1), (8, 2), (15, 1), (15, 2)]

@@ -114,3 +114,22 @@ def test_full_refresh_restarts_to_the_same_tables(spark, scratch_dir):
         a = spark.read.parquet(f"{scratch_dir}/a/warehouse/{table}").collect()
         b = spark.read.parquet(f"{scratch_dir}/b/warehouse/{table}").collect()
         assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_sources_load_from_csv_by_name(spark, scratch_dir):
+    s = load_sources(spark, data_dir("odd"))
+    for name in ("shop_orders", "shop_customers"):
+        df = s.table(name)
+        write_csv(df.select(*reversed(df.columns)), f"{scratch_dir}/{name}.csv")
+    c = load_sources(spark, scratch_dir, "csv")
+    assert_same_rows(c.orders.collect(), s.orders.collect())
+    assert c.customers.count() == s.customers.count()
+
+
+def test_publish_registers_catalog_tables(spark, scratch_dir):
+    from shoplens.sources.warehouse import publish_warehouse
+
+    s = load_sources(spark, data_dir("sf0.001"))
+    report = {r.table_name: r.row_count for r in publish_warehouse(s, f"{scratch_dir}/wh", database="shop_test").collect()}
+    assert spark.table("shop_test.metrics").count() == 62 == report["metrics"]
+    assert spark.table("shop_test.daily_kpis").count() == report["daily_kpis"]
