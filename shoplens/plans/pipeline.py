@@ -115,7 +115,7 @@ def full_refresh(
         _mark(spark, target, "star", stamp)
 
     if not _done(spark, target, "measures", stamp):
-        M.all_measures(sources, as_of).write.mode("overwrite").parquet(f"{target}/staging/measures")
+        M.all_measures(sources, as_of, shared_scan=True).write.mode("overwrite").parquet(f"{target}/staging/measures")
         _mark(spark, target, "measures", stamp)
     measures = spark.read.parquet(f"{target}/staging/measures")
 

@@ -181,3 +181,10 @@ def test_metrics_table_has_one_row_per_measure(spark):
     text = {r.metric_name: r for r in rows if r.metric_text is not None}
     assert set(text) == {"best_category", "largest_cohort"}
     assert all(r.metric_value is None for r in text.values())
+
+
+def test_shared_scan_gives_the_same_row(spark):
+    s = load_sources(spark, data_dir("odd"))
+    lazy = M.all_measures(s, AS_OF).collect()[0].asDict()
+    shared = M.all_measures(s, AS_OF, shared_scan=True).collect()[0].asDict()
+    assert lazy == shared
