@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import ORDERS_SCHEMA
@@ -41,15 +41,18 @@ def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """For every key, the row of the newest batch that wrote it."""
+    """For every key, the row of the newest batch that wrote it.
+
+    ``max_by`` over the batch id is a hash aggregate with a map-side partial
+    step, so no sort of all versions is needed.
+    """
     versions = read_parquet_if_exists(spark, path)
     if versions is None:
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        versions.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select(*[f.name for f in schema.fields])
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    return newest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{v}").alias(v) for v in values]).select(
+        *[f.name for f in schema.fields]
     )
 
 
