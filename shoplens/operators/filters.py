@@ -51,3 +51,10 @@ def pytd_orders(orders: DataFrame, as_of=None) -> DataFrame:
 def weekend_orders(orders: DataFrame) -> DataFrame:
     """Rows whose ``order_date`` is a Saturday or Sunday."""
     return orders.where(day_of_week("order_date") >= 5)
+
+
+# The filters stated in SQL with as_of at 2025-12-31 00:00:00.
+RECENT_ORDERS_SQL = "SELECT * FROM shop_orders WHERE order_date >= DATE '2025-12-01'"
+YTD_ORDERS_SQL = "SELECT * FROM shop_orders WHERE year(order_date) = 2025"
+PYTD_ORDERS_SQL = "SELECT * FROM shop_orders WHERE year(order_date) = 2024 AND dayofyear(order_date) <= 365"
+WEEKEND_ORDERS_SQL = "SELECT * FROM shop_orders WHERE isodow(order_date) >= 6"

@@ -92,3 +92,20 @@ def top_k(df: DataFrame, k: int, value: str, key: str) -> DataFrame:
     merge of ``k`` rows per partition, never a full sort.
     """
     return df.orderBy(F.col(value).desc(), F.col(key).asc()).limit(k)
+
+
+CUMULATIVE_PRODUCT_REVENUE_SQL = """
+WITH p AS (SELECT product_id, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) AS revenue
+           FROM shop_orders WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, revenue, ROW_NUMBER() OVER w AS rank,
+       CAST(SUM(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS cumulative
+FROM p WINDOW w AS (ORDER BY revenue DESC, product_id)
+"""
+
+TOP_DECILE_PRODUCTS_SQL = """
+WITH p AS (SELECT product_id, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) AS revenue
+           FROM shop_orders WHERE product_id IS NOT NULL GROUP BY product_id),
+r AS (SELECT product_id, revenue, ROW_NUMBER() OVER (ORDER BY revenue DESC, product_id) AS rank,
+             COUNT(*) OVER () AS n FROM p)
+SELECT product_id, revenue, rank FROM r WHERE rank <= n // 10
+"""
