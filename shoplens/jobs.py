@@ -9,14 +9,20 @@ checkpoint folder.  Every job reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens import schemas as S
 from shoplens.operators import aggregates as A
+from shoplens.operators import cohorts, customers, dedupe, inventory, marketing, prepare, quality, ranking, returns, series
 from shoplens.operators import filters as P
-from shoplens.operators import ranking, series
+from shoplens.plans import layout, pipeline, star, views
 from shoplens.plans import measures as M
 from shoplens.plans import reports as R
-from shoplens.plans import star, views
-from shoplens.sources.tables import load_sources
+from shoplens.session import checkpoint_root, output_root, source_tag
+from shoplens.sources import ingest, warehouse
+from shoplens.sources.tables import load_sources, source_path
+from shoplens.streaming import daily_kpis as daily_stream
+from shoplens.streaming import fact_merge, feed, hourly
 
 
 def _src(spark: SparkSession, source_dir: str):
@@ -104,9 +110,7 @@ def weekend_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recent_customer_status(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    from shoplens.operators.customers import recent_customer_status as run
-
-    return run(_src(spark, source_dir).orders, as_of, days)
+    return customers.recent_customer_status(_src(spark, source_dir).orders, as_of, days)
 
 
 # ------------------------------------------------------- series, ranking ---
@@ -303,103 +307,72 @@ def report_orders_by_hour(spark: SparkSession, source_dir: str, start_date=None,
 # ----------------------------------------------------- quality and upkeep ---
 
 def dedupe_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.dedupe import dedupe_orders as run
-
-    return run(_src(spark, source_dir).orders)
+    return dedupe.dedupe_orders(_src(spark, source_dir).orders)
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.quality import source_quality_report as run
-
-    return run(_src(spark, source_dir))
+    return quality.source_quality_report(_src(spark, source_dir))
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.quality import orphan_orders as run
-
     s = _src(spark, source_dir)
-    return run(s.orders, s.customers, s.products)
+    return quality.orphan_orders(s.orders, s.customers, s.products)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.cohorts import cohort_retention as run
-
     s = _src(spark, source_dir)
-    return run(s.customers, s.orders)
+    return cohorts.cohort_retention(s.customers, s.orders)
 
 
 def customer_profile_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.customers import customer_profile_merge as run
-
-    return run(_src(spark, source_dir).customers)
+    return customers.customer_profile_merge(_src(spark, source_dir).customers)
 
 
 # -------------------------------------------------------------- preparing ---
 
 def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.prepare import price_orders as run
-
     s = _src(spark, source_dir)
-    return run(s.orders, s.products)
+    return prepare.price_orders(s.orders, s.products)
 
 
 def calendar_grid(spark: SparkSession, source_dir: str, start="2024-01-01", end="2025-12-31", step_days: int = 1) -> DataFrame:
-    from shoplens.operators.prepare import calendar_grid as run
-
-    return run(_src(spark, source_dir).marketing, start, end, step_days)
+    return prepare.calendar_grid(_src(spark, source_dir).marketing, start, end, step_days)
 
 
 def sample_orders(spark: SparkSession, source_dir: str, fraction: float = 0.05, cap: int | None = 5000, seed: int = 42) -> DataFrame:
-    from shoplens.operators.prepare import sample_orders as run
-
-    return run(_src(spark, source_dir).orders, fraction, cap, seed)
+    return prepare.sample_orders(_src(spark, source_dir).orders, fraction, cap, seed)
 
 
 # ------------------------------------------------------- writes and reads ---
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
-    from shoplens.session import output_root
-
     return f"{output_root(spark, source_dir)}/{name}"
 
 
 def _state(spark: SparkSession, source_dir: str, name: str) -> str:
     """Checkpoint folder of a streaming job, keyed by the sink it feeds so a
     checkpoint is never resumed into a different (empty) sink."""
-    from shoplens.session import checkpoint_root, source_tag
-
     return f"{checkpoint_root(spark).rstrip('/')}/shoplens/{source_tag(_out(spark, source_dir, name))}/{name}"
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.sources.ingest import ingest_sources as run
-    from shoplens.sources.ingest import raw_paths_of
-
-    return run(spark, raw_paths_of(source_dir), target or _out(spark, source_dir, "ingest"))
+    return ingest.ingest_sources(spark, ingest.raw_paths_of(source_dir), target or _out(spark, source_dir, "ingest"))
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.plans.pipeline import source_row_counts as run
-
-    return run(_src(spark, source_dir))
+    return pipeline.source_row_counts(_src(spark, source_dir))
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.sources.warehouse import build_star_schema as run
-
-    return run(_src(spark, source_dir), target or _out(spark, source_dir, "star"))
+    return warehouse.build_star_schema(_src(spark, source_dir), target or _out(spark, source_dir, "star"))
 
 
 def export_star_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.sources.warehouse import export_star_csv as run
-
-    return run(_src(spark, source_dir), target or _out(spark, source_dir, "export/star_csv"))
+    return warehouse.export_star_csv(_src(spark, source_dir), target or _out(spark, source_dir, "export/star_csv"))
 
 
 def export_views_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.sources.warehouse import export_views_csv as run
-
-    return run(_src(spark, source_dir), target or _out(spark, source_dir, "export/views_csv"))
+    return warehouse.export_views_csv(_src(spark, source_dir), target or _out(spark, source_dir, "export/views_csv"))
 
 
 def metrics_table(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
@@ -409,42 +382,31 @@ def metrics_table(spark: SparkSession, source_dir: str, as_of=None, target: str
 
 
 def publish_warehouse(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
-    from shoplens.sources.warehouse import publish_warehouse as run
-
-    return run(_src(spark, source_dir), target or _out(spark, source_dir, "warehouse"), as_of)
+    return warehouse.publish_warehouse(_src(spark, source_dir), target or _out(spark, source_dir, "warehouse"), as_of)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
-    from shoplens.plans.pipeline import full_refresh_from_folder
-
-    return full_refresh_from_folder(spark, source_dir, target or _out(spark, source_dir, "refresh"), as_of)
+    return pipeline.full_refresh_from_folder(spark, source_dir, target or _out(spark, source_dir, "refresh"), as_of)
 
 
 def read_star_with_fallback(spark: SparkSession, source_dir: str, star_dir: str | None = None) -> DataFrame:
     """Opens the star saved by ``build_star_schema`` (written first when no
     folder is given), or the raw sources when no fact table is saved."""
-    from shoplens.sources.warehouse import read_star_with_fallback as run
-
     s = _src(spark, source_dir)
     if star_dir is None:
         star_dir = _out(spark, source_dir, "star")
         build_star_schema(spark, source_dir, star_dir)
-    return run(s, star_dir)[1]
+    return warehouse.read_star_with_fallback(s, star_dir)[1]
 
 
 def read_saved_views(spark: SparkSession, source_dir: str, views_dir: str | None = None) -> DataFrame:
     """Opens the saved views (published first when no folder is given)."""
-    from pyspark.sql import functions as F
-
-    from shoplens.plans.views import summary_views
-    from shoplens.sources.warehouse import read_saved_views as run
-
     if views_dir is None:
         views_dir = _out(spark, source_dir, "views")
         s = _src(spark, source_dir)
-        for name, df in summary_views(s.orders, s.customers, s.products).items():
+        for name, df in views.summary_views(s.orders, s.customers, s.products).items():
             df.write.mode("overwrite").parquet(f"{views_dir}/{name}")
-    report = run(spark, views_dir)[1]
+    report = warehouse.read_saved_views(spark, views_dir)[1]
     if report is None:
         return spark.range(0).select(F.lit("").alias("view_name"), F.lit(0).cast("bigint").alias("row_count"))
     return report
@@ -453,33 +415,22 @@ def read_saved_views(spark: SparkSession, source_dir: str, views_dir: str | None
 # ---------------------------------------------------------------- layouts ---
 
 def cluster_orders_by_date(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.plans.layout import cluster_by_date
-
-    return cluster_by_date(_src(spark, source_dir).orders, target or _out(spark, source_dir, "orders_by_date"))
+    return layout.cluster_by_date(_src(spark, source_dir).orders, target or _out(spark, source_dir, "orders_by_date"))
 
 
 def bucket_orders_by_key(spark: SparkSession, source_dir: str, key: str = "customer_id", buckets: int = 16) -> DataFrame:
-    from shoplens.plans.layout import bucket_by_key
-    from shoplens.session import source_tag
-
     table = f"orders_by_{key}_{source_tag(source_dir)}"
-    return bucket_by_key(_src(spark, source_dir).orders, key, table, _out(spark, source_dir, f"orders_by_{key}"), buckets)
+    return layout.bucket_by_key(_src(spark, source_dir).orders, key, table, _out(spark, source_dir, f"orders_by_{key}"), buckets)
 
 
 def prejoin_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens.plans.layout import prejoin
-
     s = _src(spark, source_dir)
-    return prejoin(s.orders, s.customers, s.products, target or _out(spark, source_dir, "prejoined"))
+    return layout.prejoin(s.orders, s.customers, s.products, target or _out(spark, source_dir, "prejoined"))
 
 
 def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    from shoplens import schemas as S
-    from shoplens.plans.layout import precompute_benchmarks
-    from shoplens.sources.tables import source_path
-
     inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
-    return precompute_benchmarks(_src(spark, source_dir), target or _out(spark, source_dir, "benchmarks"), inputs)
+    return layout.precompute_benchmarks(_src(spark, source_dir), target or _out(spark, source_dir, "benchmarks"), inputs)
 
 
 # -------------------------------------------------------------- streaming ---
@@ -487,58 +438,38 @@ def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target
 def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the daily KPI stream over the order feed until it is caught up,
     then returns the current view.  A rerun resumes from the checkpoint."""
-    from shoplens import schemas as S
-    from shoplens.sources.tables import source_path
-    from shoplens.streaming.daily_kpis import daily_kpis_table, start_daily_kpis
-    from shoplens.streaming.feed import order_stream, run_to_completion
 
     out = _out(spark, source_dir, "stream/daily_kpis")
-    feed = order_stream(spark, source_path(source_dir, S.ORDERS))
-    run_to_completion(start_daily_kpis(feed, out, _state(spark, source_dir, "daily_kpis")))
-    return daily_kpis_table(spark, out)
+    stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
+    feed.run_to_completion(daily_stream.start_daily_kpis(stream, out, _state(spark, source_dir, "daily_kpis")))
+    return daily_stream.daily_kpis_table(spark, out)
 
 
 def streaming_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens import schemas as S
-    from shoplens.sources.tables import source_path
-    from shoplens.streaming.feed import order_stream, run_to_completion
-    from shoplens.streaming.hourly import hourly_orders_table, start_hourly_orders
-
     out = _out(spark, source_dir, "stream/hourly_orders")
-    feed = order_stream(spark, source_path(source_dir, S.ORDERS))
-    run_to_completion(start_hourly_orders(feed, out, _state(spark, source_dir, "hourly_orders")))
-    return hourly_orders_table(spark, out)
+    stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
+    feed.run_to_completion(hourly.start_hourly_orders(stream, out, _state(spark, source_dir, "hourly_orders")))
+    return hourly.hourly_orders_table(spark, out)
 
 
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens import schemas as S
-    from shoplens.sources.tables import source_path
-    from shoplens.streaming.fact_merge import merged_fact, start_fact_merge
-    from shoplens.streaming.feed import order_stream, run_to_completion
-
     out = _out(spark, source_dir, "stream/fact_versions")
-    feed = order_stream(spark, source_path(source_dir, S.ORDERS), max_files_per_trigger=1)
-    run_to_completion(start_fact_merge(feed, out, _state(spark, source_dir, "fact_merge")))
-    return merged_fact(spark, out)
+    stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS), max_files_per_trigger=1)
+    feed.run_to_completion(fact_merge.start_fact_merge(stream, out, _state(spark, source_dir, "fact_merge")))
+    return fact_merge.merged_fact(spark, out)
 
 
 # ------------------------------------------------- channel, stock, returns ---
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.marketing import channel_performance as run
-
-    return run(_src(spark, source_dir).marketing)
+    return marketing.channel_performance(_src(spark, source_dir).marketing)
 
 
 def stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.inventory import stock_alerts as run
-
     s = _src(spark, source_dir)
-    return run(s.stock, s.products)
+    return inventory.stock_alerts(s.stock, s.products)
 
 
 def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shoplens.operators.returns import return_rate_by_category as run
-
     s = _src(spark, source_dir)
-    return run(s.orders, s.returns, s.products)
+    return returns.return_rate_by_category(s.orders, s.returns, s.products)
