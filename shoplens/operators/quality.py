@@ -28,30 +28,32 @@ def _check(table: str, check: str, count_df: DataFrame, column: str = "failing_r
     )
 
 
-def null_checks(table: str, df: DataFrame) -> DataFrame:
-    """``null_<column>`` for every column: rows where it is null."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+def row_checks(table: str, df: DataFrame, key: str | None) -> DataFrame:
+    """``null_<column>`` for every column, ``repeated_rows`` (rows minus
+    distinct rows) and, for keyed sources, ``repeated_keys`` (rows whose key
+    occurs on two or more distinct rows).
+
+    All of them come from one aggregate over whole rows: each distinct row
+    with its number of copies.  Null counts sum the copies of the distinct
+    rows where a column is null, so the source is read and shuffled once.
+    """
+    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies")
+    stats = variants.agg(
+        *[F.sum(F.when(F.col(c).isNull(), copies)).alias(f"null_{c}") for c in df.columns],
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_rows"),
+    )
+    names = [f"null_{c}" for c in df.columns] + ["repeated_rows"]
     entries = [
-        F.struct(F.lit(f"null_{c}").alias("check_name"), F.col(c).cast("bigint").alias("failing_rows"))
-        for c in df.columns
+        F.struct(F.lit(n).alias("check_name"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("failing_rows"))
+        for n in names
     ]
-    return counts.select(F.explode(F.array(*entries)).alias("e")).select(
+    out = stats.select(F.explode(F.array(*entries)).alias("e")).select(
         F.lit(table).alias("table_name"), "e.check_name", "e.failing_rows"
     )
-
-
-def repeat_checks(table: str, df: DataFrame, key: str | None) -> DataFrame:
-    """``repeated_rows`` (rows minus distinct rows) and, for keyed sources,
-    ``repeated_keys`` (rows whose key occurs on two or more distinct rows).
-
-    One aggregate over whole rows feeds both checks.
-    """
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    rows = variants.agg((F.sum("copies") - F.count(F.lit(1))).alias("failing_rows"))
-    out = _check(table, "repeated_rows", rows)
     if key is not None:
         per_key = variants.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.count(F.lit(1)).alias("variants"), F.sum("copies").alias("rows")
+            F.count(F.lit(1)).alias("variants"), F.sum(copies).alias("rows")
         )
         keys = per_key.agg(F.sum(F.when(F.col("variants") >= 2, F.col("rows"))).alias("failing_rows"))
         out = out.unionByName(_check(table, "repeated_keys", keys))
@@ -82,8 +84,7 @@ def source_quality_report(sources) -> DataFrame:
     parts = []
     for name in S.SOURCE_NAMES:
         df = sources.table(name)
-        parts.append(null_checks(name, df))
-        parts.append(repeat_checks(name, df, S.SOURCE_KEYS.get(name)))
+        parts.append(row_checks(name, df, S.SOURCE_KEYS.get(name)))
     parts += [
         _check(S.ORDERS, "orphan_customer", orphan_count(o, "customer_id", c)),
         _check(S.ORDERS, "orphan_product", orphan_count(o, "product_id", p)),

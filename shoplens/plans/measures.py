@@ -100,7 +100,7 @@ def combine(*parts: DataFrame) -> DataFrame:
     for i, part in enumerate(parts):
         packed.append(_packed(part).alias(f"_p{i}"))
         names.extend(F.col(f"_p{i}.{c}").alias(c) for c in part.columns)
-    return spark.range(1).select(*packed).select(*names)
+    return spark.range(0, 1, 1, 1).select(*packed).select(*names)
 
 
 class OrderGrains:

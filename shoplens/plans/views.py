@@ -67,6 +67,20 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1
 """
 
 
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """``monthly_kpis`` from a ``daily_kpis`` table: revenue, rows and profit
+    are additive, so summing the days of a month equals summing its orders."""
+    return (
+        daily.groupBy(month_start("order_date").alias("m"))
+        .agg(
+            money_sum("revenue").alias("revenue"),
+            sum0("order_count").cast("bigint").alias("order_count"),
+            money_sum("profit").alias("profit"),
+        )
+        .select(year_month("m").alias("year_month"), "revenue", "order_count", "profit")
+    )
+
+
 def segment_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per exact (segment, region): revenue, distinct buyers and pairs.
 

@@ -18,6 +18,7 @@ from shoplens.plans.views import (
     VIEW_NAMES,
     VIEW_ROW_COUNT_SQL,
     VIEW_ROW_COUNTS_SQL,
+    monthly_from_daily,
     row_count_sql,
     stringify_dates,
     summary_views,
@@ -120,7 +121,12 @@ def publish_warehouse(
     if measures is None:
         measures = M.all_measures(sources, as_of)
     write_table(M.metrics_long(measures).coalesce(1), target, "metrics", database)
-    for name, df in summary_views(sources.orders, sources.customers, sources.products).items():
+    views = summary_views(sources.orders, sources.customers, sources.products)
+    daily_dir = f"{target}/_staging/daily_kpis"
+    views["daily_kpis"].write.mode("overwrite").parquet(daily_dir)
+    views["daily_kpis"] = spark.read.parquet(daily_dir)
+    views["monthly_kpis"] = monthly_from_daily(views["daily_kpis"])
+    for name, df in views.items():
         write_table(stringify_dates(df), target, name, database)
     names = list(STAR_TABLES) + ["metrics"] + list(VIEW_NAMES)
     return _counts(spark, "table_name", {n: spark.read.parquet(f"{target}/{n}") for n in names})

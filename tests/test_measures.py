@@ -188,3 +188,10 @@ def test_shared_scan_gives_the_same_row(spark):
     lazy = M.all_measures(s, AS_OF).collect()[0].asDict()
     shared = M.all_measures(s, AS_OF, shared_scan=True).collect()[0].asDict()
     assert lazy == shared
+
+
+def test_monthly_view_from_daily_equals_direct(spark):
+    from shoplens.plans.views import daily_kpis, monthly_from_daily, monthly_kpis
+
+    orders = load_sources(spark, data_dir("odd")).orders
+    assert sorted(monthly_from_daily(daily_kpis(orders)).collect()) == sorted(monthly_kpis(orders).collect())
