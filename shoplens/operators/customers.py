@@ -38,11 +38,16 @@ FROM a WHERE last_order >= DATE '2025-12-01'
 """
 
 
+def _strip(c: str):
+    """Text without surrounding white space of any kind (tabs included)."""
+    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+
+
 def customer_profile_merge(customers: DataFrame) -> DataFrame:
     """One current profile per customer id from re-sent profile rows.
 
     Text is cleaned the way the profiles are compared: segment trimmed and
-    capitalised (" Gold", "GOLD" -> "Gold"), email lower-cased, name trimmed.
+    capitalised (" Gold", "GOLD", "Bronze<tab>" -> "Gold", "Bronze"), email lower-cased, name trimmed.
     Among an id's rows the most complete one wins (most non-null fields), then
     the latest signup date, then the smallest values, so the choice does not
     depend on row order.  A missing field of the winner is filled from the
@@ -53,11 +58,11 @@ def customer_profile_merge(customers: DataFrame) -> DataFrame:
     """
     cleaned = customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        F.trim("customer_name").alias("customer_name"),
-        F.initcap(F.trim("segment")).alias("segment"),
-        F.trim("region").alias("region"),
+        _strip("customer_name").alias("customer_name"),
+        F.initcap(_strip("segment")).alias("segment"),
+        _strip("region").alias("region"),
         "signup_date",
-        F.lower(F.trim("email")).alias("email"),
+        F.lower(_strip("email")).alias("email"),
     )
     fields = ["customer_name", "segment", "region", "signup_date", "email"]
     filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
