@@ -1,12 +1,25 @@
-"""Command line: ``python -m shoplens full-refresh SOURCE_DIR TARGET_DIR`` runs the
-whole batch job; ``python -m shoplens show JOB SOURCE_DIR`` prints one query."""
+"""Command line.
+
+``python -m shoplens full-refresh SOURCE_DIR TARGET_DIR [--as-of D] [--format csv]``
+    runs the whole batch job (restartable).
+``python -m shoplens show JOB SOURCE_DIR``
+    prints the result of one query.
+``python -m shoplens stream FEED_DIR OUT_DIR``
+    keeps the daily KPI view, the hourly windows and the merged fact current
+    from a folder where order batches arrive, until stopped; checkpoints go
+    under ``spark.checkpoint.dir``.
+"""
 
 from __future__ import annotations
 
 import argparse
 
 from shoplens import jobs
-from shoplens.session import build_session
+from shoplens.plans.pipeline import full_refresh
+from shoplens.session import build_session, checkpoint_root, source_tag
+from shoplens.sources.ingest import raw_paths_of
+from shoplens.streaming import daily_kpis, fact_merge, hourly
+from shoplens.streaming.feed import order_stream
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -16,17 +29,34 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("source_dir")
     refresh.add_argument("target_dir")
     refresh.add_argument("--as-of", default=None)
+    refresh.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     show = sub.add_parser("show", help="print the result of one query")
     show.add_argument("job")
     show.add_argument("source_dir")
     show.add_argument("--rows", type=int, default=50)
+    stream = sub.add_parser("stream", help="keep the streaming views current")
+    stream.add_argument("feed_dir")
+    stream.add_argument("out_dir")
+    stream.add_argument("--late-after", default=None, help="watermark delay, e.g. '30 days'")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "full-refresh":
-        jobs.full_refresh(spark, args.source_dir, args.as_of, args.target_dir).show(truncate=False)
-    else:
+        paths = raw_paths_of(args.source_dir, "csv" if args.format == "csv" else "parquet")
+        full_refresh(spark, paths, args.target_dir, args.as_of, args.format).show(truncate=False)
+    elif args.command == "show":
         getattr(jobs, args.job)(spark, args.source_dir).show(args.rows, truncate=False)
+    else:
+        state = f"{checkpoint_root(spark).rstrip('/')}/shoplens/{source_tag(args.out_dir)}"
+        feed = order_stream(spark, args.feed_dir)
+        running = (
+            daily_kpis.start_daily_kpis(feed, f"{args.out_dir}/daily_kpis", f"{state}/daily_kpis", False, args.late_after)
+            + hourly.start_hourly_orders(feed, f"{args.out_dir}/hourly_orders", f"{state}/hourly_orders", args.late_after, False)
+            + fact_merge.start_fact_merge(feed, f"{args.out_dir}/fact_versions", f"{state}/fact_merge", False)
+        )
+        spark.streams.awaitAnyTermination()
+        for query in running:
+            query.stop()
 
 
 if __name__ == "__main__":
