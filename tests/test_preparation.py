@@ -80,3 +80,16 @@ def test_date_grid_over_products(spark):
     products = spark.createDataFrame([(1,), (2,)], "product_id long")
     rows = date_grid(products, "2024-01-01", "2024-01-15", 7, "snapshot_date").collect()
     assert sorted((r.snapshot_date.day, r.product_id) for r in rows) == [(1, 1), (1, 2), (8, 1), (8, 2), (15, 1), (15, 2)]
+
+
+def test_both_sample_paths_choose_the_same_orders(spark):
+    orders = load_sources(spark, data_dir("odd")).orders
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        top_k = sorted(r.order_id for r in sample_orders(orders, 0.05, 5000, seed=9).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "600")
+        ranked = sorted(r.order_id for r in sample_orders(orders, 0.05, 5000, seed=9).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert top_k == ranked and len(top_k) > 0
