@@ -12,14 +12,14 @@ shared *grains* of the order table instead of one scan per measure:
 * ``by_product``  - per product: revenue;
 * ``by_day``      - per order day: revenue and rows (all calendar measures,
                     growth, trailing means, weekend share, pooled months and
-                    year-to-date figures come from this calendar-bounded grain);
+                    year-to-date figures come from this calendar-bounded grain).
 
 Every grain is a map-side-combined aggregate, so a hot key is reduced before
-the shuffle.  ``all_measures`` computes the four order grains in one
-``GROUPING SETS`` pass, so the order table is read once.  One-row results are combined with scalar subqueries (each
-group's row packed into a struct), never with joins, so no step pairs rows of
-two large inputs.  Within one query Spark reuses the exchange of a grain that
-several groups read.
+the shuffle.  With ``shared_scan`` the four order grains come from one
+``GROUPING SETS`` pass, so the order table is read once.  Each group reads a
+few one-row *parts* (aggregates over the grains and the other sources); the
+parts are combined with scalar subqueries (each row packed into a struct),
+never with joins, so no step pairs rows of two large inputs.
 
 Conventions: sums skip nulls and are 0 when empty; ratios are 0 unless the
 divisor is positive; names default to ``Unknown``; seasonality defaults to 1.
