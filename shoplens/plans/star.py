@@ -107,11 +107,13 @@ def write_star(star: dict[str, DataFrame], target: str, database: str | None = N
     """Write each star table under ``target/<name>``, replacing earlier copies.
 
     The fact is range-partitioned and sorted by order date, so date-sliced
-    reports skip row groups by their statistics.
+    reports skip files and row groups by their statistics.  The order id is a
+    second range key, so a date holding a large share of all rows is split
+    over several tasks and files instead of one.
     """
     for name, df in star.items():
         if name == "fact_orders":
-            df = df.repartitionByRange("order_date").sortWithinPartitions("order_date")
+            df = df.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date", "order_id")
         write_table(df, target, name, database)
 
 
