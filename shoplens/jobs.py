@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas as S
 from shoplens.operators import aggregates as A
-from shoplens.operators import cohorts, customers, dedupe, inventory, marketing, prepare, quality, ranking, returns, series
+from shoplens.operators import (
+    cohorts,
+    customers,
+    dedupe,
+    inventory,
+    marketing,
+    prepare,
+    quality,
+    ranking,
+    returns,
+    series,
+)
 from shoplens.operators import filters as P
 from shoplens.plans import layout, pipeline, star, views
 from shoplens.plans import measures as M
@@ -335,11 +346,15 @@ def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return prepare.price_orders(s.orders, s.products)
 
 
-def calendar_grid(spark: SparkSession, source_dir: str, start="2024-01-01", end="2025-12-31", step_days: int = 1) -> DataFrame:
+def calendar_grid(
+    spark: SparkSession, source_dir: str, start="2024-01-01", end="2025-12-31", step_days: int = 1
+) -> DataFrame:
     return prepare.calendar_grid(_src(spark, source_dir).marketing, start, end, step_days)
 
 
-def sample_orders(spark: SparkSession, source_dir: str, fraction: float = 0.05, cap: int | None = 5000, seed: int = 42) -> DataFrame:
+def sample_orders(
+    spark: SparkSession, source_dir: str, fraction: float = 0.05, cap: int | None = 5000, seed: int = 42
+) -> DataFrame:
     return prepare.sample_orders(_src(spark, source_dir).orders, fraction, cap, seed)
 
 
@@ -415,12 +430,16 @@ def read_saved_views(spark: SparkSession, source_dir: str, views_dir: str | None
 # ---------------------------------------------------------------- layouts ---
 
 def cluster_orders_by_date(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return layout.cluster_by_date(_src(spark, source_dir).orders, target or _out(spark, source_dir, "orders_by_date"))
+    target = target or _out(spark, source_dir, "orders_by_date")
+    return layout.cluster_by_date(_src(spark, source_dir).orders, target)
 
 
-def bucket_orders_by_key(spark: SparkSession, source_dir: str, key: str = "customer_id", buckets: int = 16) -> DataFrame:
+def bucket_orders_by_key(
+    spark: SparkSession, source_dir: str, key: str = "customer_id", buckets: int = 16
+) -> DataFrame:
     table = f"orders_by_{key}_{source_tag(source_dir)}"
-    return layout.bucket_by_key(_src(spark, source_dir).orders, key, table, _out(spark, source_dir, f"orders_by_{key}"), buckets)
+    path = _out(spark, source_dir, f"orders_by_{key}")
+    return layout.bucket_by_key(_src(spark, source_dir).orders, key, table, path, buckets)
 
 
 def prejoin_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -430,7 +449,8 @@ def prejoin_orders(spark: SparkSession, source_dir: str, target: str | None = No
 
 def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
-    return layout.precompute_benchmarks(_src(spark, source_dir), target or _out(spark, source_dir, "benchmarks"), inputs)
+    target = target or _out(spark, source_dir, "benchmarks")
+    return layout.precompute_benchmarks(_src(spark, source_dir), target, inputs)
 
 
 # -------------------------------------------------------------- streaming ---

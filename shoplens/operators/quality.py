@@ -128,12 +128,16 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 ORPHAN_ORDERS_SQL = """
-SELECT o.order_id, o.customer_id, o.product_id,
-  (o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)) AS missing_customer,
-  (o.product_id IS NOT NULL AND o.product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)) AS missing_product
-FROM shop_orders o
-WHERE (o.customer_id IS NOT NULL AND o.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL))
-   OR (o.product_id IS NOT NULL AND o.product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))
+WITH f AS (
+  SELECT o.order_id, o.customer_id, o.product_id,
+    (o.customer_id IS NOT NULL
+     AND o.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL))
+      AS missing_customer,
+    (o.product_id IS NOT NULL
+     AND o.product_id NOT IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL))
+      AS missing_product
+  FROM shop_orders o)
+SELECT * FROM f WHERE missing_customer OR missing_product
 """
 
 
@@ -162,11 +166,14 @@ def _quality_sql() -> str:
             f"(SELECT {ref_key} FROM {ref} WHERE {ref_key} IS NOT NULL)"
         )
 
+    references = [
+        ("shop_orders", "orphan_customer", "customer_id", "shop_customers"),
+        ("shop_orders", "orphan_product", "product_id", "shop_products"),
+        ("stock_levels", "orphan_product", "product_id", "shop_products"),
+        ("order_returns", "orphan_order", "order_id", "shop_orders"),
+    ]
+    parts += [f"SELECT '{t}', '{check}', ({orphans(t, key, ref, key)})" for t, check, key, ref in references]
     parts += [
-        f"SELECT 'shop_orders', 'orphan_customer', ({orphans('shop_orders', 'customer_id', 'shop_customers', 'customer_id')})",
-        f"SELECT 'shop_orders', 'orphan_product', ({orphans('shop_orders', 'product_id', 'shop_products', 'product_id')})",
-        f"SELECT 'stock_levels', 'orphan_product', ({orphans('stock_levels', 'product_id', 'shop_products', 'product_id')})",
-        f"SELECT 'order_returns', 'orphan_order', ({orphans('order_returns', 'order_id', 'shop_orders', 'order_id')})",
         "SELECT 'order_returns', 'return_before_order', (SELECT COUNT(*) FROM order_returns r WHERE EXISTS "
         "(SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id AND r.return_date < o.order_date))",
     ]

@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import day_type, format_dollars, format_value, money_sum, month_start, pct, round_money, safe_ratio, year_month
+from shoplens.functions import (
+    day_type,
+    format_dollars,
+    format_value,
+    money_sum,
+    month_start,
+    pct,
+    round_money,
+    safe_ratio,
+    year_month,
+)
 from shoplens.operators import aggregates as A
 from shoplens.operators.ranking import top_k
 
