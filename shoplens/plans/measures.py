@@ -805,3 +805,38 @@ WITH c AS (SELECT strftime(signup_date, '%Y-%m') m, COUNT(*) n FROM shop_custome
 b AS (SELECT m, n FROM c ORDER BY n DESC, m LIMIT 1)
 SELECT (SELECT COUNT(*) FROM c), COALESCE((SELECT m FROM b), 'Unknown'), COALESCE((SELECT n FROM b), 0)
 """
+
+GROUP_SQL = {
+    "financial": FINANCIAL_MEASURES_SQL,
+    "sales": SALES_MEASURES_SQL,
+    "customer": CUSTOMER_MEASURES_SQL,
+    "growth": GROWTH_MEASURES_SQL,
+    "ytd": YTD_MEASURES_SQL,
+    "product": PRODUCT_MEASURES_SQL,
+    "category": CATEGORY_MEASURES_SQL,
+    "segment": SEGMENT_MEASURES_SQL,
+    "operational": OPERATIONAL_MEASURES_SQL,
+    "inventory": INVENTORY_MEASURES_SQL,
+    "returns": RETURNS_MEASURES_SQL,
+    "marketing": MARKETING_MEASURES_SQL,
+    "cohort": COHORT_MEASURES_SQL,
+}
+
+ALL_MEASURES_SQL = "SELECT * FROM " + ",\n  ".join(
+    f"({sql}) AS {group}({', '.join(MEASURE_GROUPS[group])})" for group, sql in GROUP_SQL.items()
+)
+
+
+def _metrics_sql() -> str:
+    rows = []
+    for names in MEASURE_GROUPS.values():
+        for name in names:
+            if name in TEXT_MEASURES:
+                value, text = "CAST(NULL AS DOUBLE)", f"CAST({name} AS VARCHAR)"
+            else:
+                value, text = f"CAST({name} AS DOUBLE)", "CAST(NULL AS VARCHAR)"
+            rows.append(f"SELECT '{name}' AS metric_name, {value} AS metric_value, {text} AS metric_text FROM m")
+    return f"WITH m AS ({ALL_MEASURES_SQL})\n" + "\nUNION ALL\n".join(rows)
+
+
+METRICS_TABLE_SQL = _metrics_sql()
