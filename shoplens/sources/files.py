@@ -28,16 +28,24 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Names, sizes and modification times of the files under ``paths``.
+    """A short digest of the names, sizes and modification times of the files
+    under ``paths``.
 
     Listing goes through the ``binaryFile`` source with the content column
-    pruned, so no file is read; the result is as large as the file list.
+    pruned, so no file is read, and the digest is one aggregate row (file
+    count, total bytes, newest time and a sum of per-file hashes), so the
+    driver never holds the listing.
     """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(list(paths))
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .orderBy("path")
+        .select("path", "length", "modificationTime")
     )
-    return json.dumps([list(r) for r in listing.collect()])
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").cast("string").alias("newest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
+    ).collect()[0]
+    return json.dumps([row.files, row.bytes, row.newest, str(row.digest)])
