@@ -34,10 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import argmax, day_of_week, hour_of_day, money, month_start, pct, safe_ratio, sum0
-from shoplens.operators.aggregates import (
-    cohort_sizes,
-    stock_by_product,
-)
+from shoplens.operators.aggregates import cohort_sizes
 from shoplens.operators.ranking import rank_with_running_total
 from shoplens.operators.timepoint import cutoff_date, day_of_year, parse_as_of
 from shoplens.session import checkpoint_root
@@ -357,20 +354,31 @@ def _part_segments(i: Inputs) -> DataFrame:
     )
 
 
-def _part_stock_value(i: Inputs) -> DataFrame:
-    per_product = stock_by_product(i.stock)
-    cost = i.products.select("product_id", "cost_price").where(F.col("product_id").isNotNull())
-    return per_product.join(cost, "product_id").agg(
-        F.coalesce(F.sum(F.col("avg_stock") * F.col("cost_price").cast("double")), F.lit(0.0)).alias("stock_value")
-    )
-
-
-def _part_stock_mean(i: Inputs) -> DataFrame:
-    return stock_by_product(i.stock).agg(F.avg("avg_stock").alias("mean_stock"))
-
+def _part_stock(i: Inputs) -> DataFrame:
+    """Inventory figures from one pass over the stock table.
 
-def _part_stock_rows(i: Inputs) -> DataFrame:
-    return i.stock.agg(F.count_if(F.col("stock_level") == 0).alias("outs"), F.count(F.lit(1)).alias("stock_rows"))
+    The stock grain keeps a group for a null product id so that row counts
+    cover every snapshot row.  Costs are summed per product id before the
+    join: the value over all (product, catalogue row) pairings equals the
+    mean stock times the summed cost, and the join cannot repeat a product.
+    """
+    grain = i.stock.groupBy("product_id").agg(
+        F.try_divide(F.sum("stock_level").cast("double"), F.count("stock_level")).alias("avg_stock"),
+        F.count_if(F.col("stock_level") == 0).alias("outs"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    cost = (
+        i.products.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(F.col("cost_price").cast("double")).alias("cost"))
+    )
+    known = F.col("product_id").isNotNull()
+    return grain.join(cost, "product_id", "left").agg(
+        F.coalesce(F.sum(F.when(known, F.col("avg_stock") * F.col("cost"))), F.lit(0.0)).alias("stock_value"),
+        F.avg(F.when(known, F.col("avg_stock"))).alias("mean_stock"),
+        sum0("outs").alias("outs"),
+        sum0("rows").alias("stock_rows"),
+    )
 
 
 def _part_returns(i: Inputs) -> DataFrame:
@@ -400,9 +408,7 @@ PARTS = {
     "days": _part_days,
     "categories": _part_categories,
     "segments": _part_segments,
-    "stock_value": _part_stock_value,
-    "stock_mean": _part_stock_mean,
-    "stock_rows": _part_stock_rows,
+    "stock": _part_stock,
     "returns": _part_returns,
     "spend": _part_spend,
     "catalogue": _part_catalogue,
@@ -419,7 +425,7 @@ GROUP_PARTS = {
     "category": ["categories", "totals"],
     "segment": ["segments", "totals"],
     "operational": ["totals", "days"],
-    "inventory": ["stock_value", "stock_mean", "stock_rows", "totals"],
+    "inventory": ["stock", "totals"],
     "returns": ["returns", "totals"],
     "marketing": ["spend", "buyers", "totals"],
     "cohort": ["cohorts"],
@@ -604,7 +610,7 @@ def cohort_measures(customers: DataFrame) -> DataFrame:
 
 
 def all_measures(sources, as_of=None, shared_scan: bool = False) -> DataFrame:
-    """All 62 measures in one row from thirteen one-row parts.
+    """All 62 measures in one row from eleven one-row parts.
 
     ``shared_scan`` reads the orders once for all four order grains and
     materializes them (see ``OrderGrains``); use it for large order tables.
