@@ -79,6 +79,9 @@ MEASURE_GROUPS = {
 
 TEXT_MEASURES = ("best_category", "largest_cohort")
 
+# The exact segment labels whose revenue shares are measured.
+SEGMENT_LABELS = ("Premium", "Gold", "Silver", "Bronze")
+
 
 def _packed(part: DataFrame) -> Column:
     """A one-row frame as a struct-valued scalar subquery."""
@@ -264,16 +267,37 @@ def _part_totals(i: Inputs) -> DataFrame:
 
 
 def _part_buyers(i: Inputs) -> DataFrame:
+    """Buyer counts at the point in time and, when customers are given, the
+    revenue of the four segment labels.
+
+    Each customer id's rows are counted per exact label first; revenue over
+    all (order, customer row) pairs of a label is the buyer's revenue times
+    that count, so the buyer grain meets a customer-sized table once and no
+    pair is materialized.
+    """
     c30 = F.lit(cutoff_date(i.as_of, 30))
     c90 = F.lit(cutoff_date(i.as_of, 90))
     first, last = F.col("first_order"), F.col("last_order")
-    return i.g.by_customer.agg(
+    buyers = i.g.by_customer
+    segment_sums = []
+    if i.customers is not None:
+        labels = (
+            i.customers.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(*[F.count_if(F.col("segment") == s).alias(f"rows_{s.lower()}") for s in SEGMENT_LABELS])
+        )
+        buyers = buyers.join(labels, "customer_id", "left")
+        segment_sums = [
+            sum0(F.col("revenue") * F.col(f"rows_{s.lower()}")).alias(f"seg_{s.lower()}") for s in SEGMENT_LABELS
+        ] + [sum0(F.col("revenue_n") * F.col("rows_premium")).alias("premium_n")]
+    return buyers.agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("n") > 1).alias("repeat"),
         F.coalesce(F.avg("n"), F.lit(0.0)).alias("freq"),
         F.count_if(first >= c30).alias("new"),
         F.count_if((last >= c30) & (first < c30)).alias("returning"),
         F.count_if(last < c90).alias("churned"),
+        *segment_sums,
     )
 
 
@@ -340,18 +364,6 @@ def _part_categories(i: Inputs) -> DataFrame:
     )
 
 
-SEGMENT_LABELS = ("Premium", "Gold", "Silver", "Bronze")
-
-
-def _part_segments(i: Inputs) -> DataFrame:
-    dim = i.customers.select("customer_id", "segment").where(
-        F.col("customer_id").isNotNull() & F.col("segment").isin(*SEGMENT_LABELS)
-    )
-    seg = F.col("segment")
-    return i.g.by_customer.join(dim, "customer_id").agg(
-        *[sum0(F.when(seg == s, F.col("revenue"))).alias(f"seg_{s.lower()}") for s in SEGMENT_LABELS],
-        sum0(F.when(seg == "Premium", F.col("revenue_n"))).alias("premium_n"),
-    )
 
 
 def _part_stock(i: Inputs) -> DataFrame:
@@ -407,7 +419,6 @@ PARTS = {
     "products": _part_products,
     "days": _part_days,
     "categories": _part_categories,
-    "segments": _part_segments,
     "stock": _part_stock,
     "returns": _part_returns,
     "spend": _part_spend,
@@ -423,7 +434,7 @@ GROUP_PARTS = {
     "ytd": ["days"],
     "product": ["catalogue", "products", "totals"],
     "category": ["categories", "totals"],
-    "segment": ["segments", "totals"],
+    "segment": ["buyers", "totals"],
     "operational": ["totals", "days"],
     "inventory": ["stock", "totals"],
     "returns": ["returns", "totals"],
@@ -610,7 +621,7 @@ def cohort_measures(customers: DataFrame) -> DataFrame:
 
 
 def all_measures(sources, as_of=None, shared_scan: bool = False) -> DataFrame:
-    """All 62 measures in one row from eleven one-row parts.
+    """All 62 measures in one row from ten one-row parts.
 
     ``shared_scan`` reads the orders once for all four order grains and
     materializes them (see ``OrderGrains``); use it for large order tables.
