@@ -13,12 +13,25 @@ from shoplens.functions import day_of_week
 from shoplens.operators.timepoint import cutoff_date, day_of_year, parse_as_of, parse_date
 
 
+# Month partition column of a written fact (yyyy-MM text), when present.
+MONTH_PARTITION = "order_month"
+
+
 def slice_dates(orders: DataFrame, start=None, end=None) -> DataFrame:
-    """Rows with ``start <= order_date <= end``; no filter unless both are given."""
+    """Rows with ``start <= order_date <= end``; no filter unless both are given.
+
+    On a fact written with its ``order_month`` partition column the same
+    range is also stated on that column, so whole months are pruned before
+    any file is opened.
+    """
     start, end = parse_date(start), parse_date(end)
     if start is None or end is None:
         return orders
-    return orders.where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    cond = F.col("order_date").between(F.lit(start), F.lit(end))
+    if MONTH_PARTITION in orders.columns:
+        months = F.col(MONTH_PARTITION).between(F.lit(start.strftime("%Y-%m")), F.lit(end.strftime("%Y-%m")))
+        cond = months & cond
+    return orders.where(cond)
 
 
 def recent_orders(orders: DataFrame, as_of=None, days: int = 30) -> DataFrame:

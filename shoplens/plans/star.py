@@ -14,6 +14,9 @@ from shoplens.functions import date_key, day_of_week, is_weekend, iso_week, mone
 
 STAR_TABLES = ("fact_orders", "dim_customer", "dim_product", "dim_date")
 
+# Partition column of the written fact (the order month as yyyy-MM text).
+FACT_MONTH = "order_month"
+
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Customer columns the star keeps; signup date and email are dropped."""
@@ -91,11 +94,15 @@ def star_schema(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     }
 
 
-def write_table(df: DataFrame, target: str, name: str, database: str | None = None) -> None:
+def write_table(
+    df: DataFrame, target: str, name: str, database: str | None = None, partition_by: str | None = None
+) -> None:
     """Replace table ``name`` stored as Parquet at ``target/<name>``; with
     ``database`` it is also registered in the session catalog as
     ``database.name``."""
     writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if database:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         writer.format("parquet").option("path", f"{target}/{name}").saveAsTable(f"{database}.{name}")
@@ -106,15 +113,34 @@ def write_table(df: DataFrame, target: str, name: str, database: str | None = No
 def write_star(star: dict[str, DataFrame], target: str, database: str | None = None) -> None:
     """Write each star table under ``target/<name>``, replacing earlier copies.
 
-    The fact is range-partitioned and sorted by order date, so date-sliced
-    reports skip files and row groups by their statistics.  The order id is a
-    second range key, so a date holding a large share of all rows is split
-    over several tasks and files instead of one.
+    The fact is stored in one folder per order month (``order_month``), so a
+    date-sliced read lists and opens only the months it needs, and inside a
+    month it is range-partitioned and sorted by order date, so row groups are
+    skipped by their statistics.  The order id is a second range key, so a
+    date holding a large share of all rows is split over several tasks and
+    files instead of one.
     """
     for name, df in star.items():
+        partition_by = None
         if name == "fact_orders":
-            df = df.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date", "order_id")
-        write_table(df, target, name, database)
+            df = (
+                df.withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
+                .repartitionByRange("order_date", "order_id")
+                .sortWithinPartitions("order_date", "order_id")
+            )
+            partition_by = FACT_MONTH
+        write_table(df, target, name, database, partition_by)
+
+
+def read_fact(spark, star_dir: str) -> DataFrame:
+    """The written fact with its ``order_month`` partition column, which lets
+    ``slice_dates`` prune whole months."""
+    return spark.read.parquet(f"{star_dir}/fact_orders")
+
+
+def fact_columns(fact: DataFrame) -> DataFrame:
+    """The fact's published columns (without the partition column)."""
+    return fact.drop(FACT_MONTH)
 
 
 def order_calendar_attributes(orders: DataFrame) -> DataFrame:

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import measures as M
-from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema, write_star, write_table
+from shoplens.plans.star import (
+    STAR_ROW_COUNT_SQL,
+    STAR_TABLES,
+    fact_columns,
+    read_fact,
+    star_schema,
+    write_star,
+    write_table,
+)
 from shoplens.plans.views import (
     VIEW_NAMES,
     VIEW_ROW_COUNT_SQL,
@@ -68,7 +76,7 @@ def build_star_schema(sources, target: str) -> DataFrame:
     ``target`` (each replacing its earlier copy) and return the written fact."""
     spark = sources.spark
     write_star(star_schema(sources.orders, sources.customers, sources.products), target)
-    return spark.read.parquet(f"{target}/fact_orders")
+    return fact_columns(read_fact(spark, target))
 
 
 def export_star_csv(sources, target: str) -> DataFrame:
@@ -117,6 +125,7 @@ def publish_warehouse(
         star = star_schema(sources.orders, sources.customers, sources.products)
     else:
         star = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
+        star["fact_orders"] = fact_columns(star["fact_orders"])
     write_star(star, target, database)
     if measures is None:
         measures = M.all_measures(sources, as_of)

@@ -133,3 +133,22 @@ def test_publish_registers_catalog_tables(spark, scratch_dir):
     report = {r.table_name: r.row_count for r in publish_warehouse(s, f"{scratch_dir}/wh", database="shop_test").collect()}
     assert spark.table("shop_test.metrics").count() == 62 == report["metrics"]
     assert spark.table("shop_test.daily_kpis").count() == report["daily_kpis"]
+
+
+def test_date_slices_prune_fact_months(spark, scratch_dir):
+    import contextlib
+    import io
+
+    from shoplens.operators.filters import slice_dates
+    from shoplens.plans.star import fact_columns, read_fact
+
+    jobs.build_star_schema(spark, data_dir("odd"), f"{scratch_dir}/star")
+    fact = read_fact(spark, f"{scratch_dir}/star")
+    assert dict(fact.dtypes)["order_month"] == "string"
+    sliced = slice_dates(fact, "2024-03-10", "2024-04-20")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sliced.explain("formatted")
+    assert "PartitionFilters: [isnotnull(order_month" in out.getvalue()
+    raw = slice_dates(load_sources(spark, data_dir("odd")).orders, "2024-03-10", "2024-04-20")
+    assert_same_rows(fact_columns(sliced).drop("date_key", "net_revenue").collect(), raw.collect())
