@@ -656,7 +656,7 @@ def metrics_long(measures: DataFrame) -> DataFrame:
 # 2025-12-31 00:00:00 (cutoffs 2025-12-01 for 30 days and 2025-10-02 for 90
 # days; day of year 365).
 
-FINANCIAL_MEASURES_SQL = """
+_FINANCIAL_BODY = """
 WITH t AS (SELECT COALESCE(SUM(revenue), 0) r, COALESCE(SUM(cost), 0) c, COALESCE(SUM(discount), 0) d,
                   COALESCE(SUM(profit), 0) p FROM shop_orders)
 SELECT CAST(r AS DECIMAL(18,2)), CAST(c AS DECIMAL(18,2)), CAST(d AS DECIMAL(18,2)), CAST(r - d AS DECIMAL(18,2)),
@@ -667,7 +667,7 @@ SELECT CAST(r AS DECIMAL(18,2)), CAST(c AS DECIMAL(18,2)), CAST(d AS DECIMAL(18,
 FROM t
 """
 
-SALES_MEASURES_SQL = """
+_SALES_BODY = """
 WITH t AS (SELECT COUNT(*) n, COALESCE(SUM(quantity), 0) u, COALESCE(SUM(revenue), 0) r,
                   COUNT(DISTINCT customer_id) b, COUNT(DISTINCT product_id) pr FROM shop_orders)
 SELECT n, CAST(u AS BIGINT),
@@ -677,7 +677,7 @@ SELECT n, CAST(u AS BIGINT),
 FROM t
 """
 
-CUSTOMER_MEASURES_SQL = """
+_CUSTOMER_BODY = """
 WITH a AS (SELECT customer_id, COUNT(*) n, MIN(order_date) f, MAX(order_date) l
            FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1),
 s AS (SELECT COUNT(*) b, COUNT(*) FILTER (WHERE n > 1) rep, AVG(n) freq,
@@ -695,7 +695,7 @@ SELECT CASE WHEN b > 0 THEN CAST(r AS DOUBLE) / b ELSE 0.0 END,
 FROM s, t, m
 """
 
-GROWTH_MEASURES_SQL = """
+_GROWTH_BODY = """
 WITH mo AS (SELECT date_trunc('month', order_date) p, SUM(revenue) r FROM shop_orders
             WHERE order_date IS NOT NULL GROUP BY 1),
 mk AS (SELECT r, ROW_NUMBER() OVER (ORDER BY p DESC) k FROM mo),
@@ -714,7 +714,7 @@ SELECT CASE WHEN n_months >= 24 AND b12 > 0 THEN CAST(a12 - b12 AS DOUBLE) / CAS
 FROM ms, ds
 """
 
-YTD_MEASURES_SQL = """
+_YTD_BODY = """
 SELECT CAST(COALESCE(SUM(revenue) FILTER (WHERE year(order_date) = 2025), 0) AS DECIMAL(18,2)),
   COUNT(*) FILTER (WHERE year(order_date) = 2025),
   CAST(COALESCE(SUM(revenue) FILTER (WHERE year(order_date) = 2024 AND dayofyear(order_date) <= 365), 0)
@@ -722,7 +722,7 @@ SELECT CAST(COALESCE(SUM(revenue) FILTER (WHERE year(order_date) = 2025), 0) AS
 FROM shop_orders
 """
 
-PRODUCT_MEASURES_SQL = """
+_PRODUCT_BODY = """
 WITH pr AS (SELECT product_id, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) r FROM shop_orders
             WHERE product_id IS NOT NULL GROUP BY 1),
 rk AS (SELECT product_id, r, ROW_NUMBER() OVER (ORDER BY r DESC, product_id) k,
@@ -739,7 +739,7 @@ SELECT (SELECT COUNT(*) FROM shop_products), CAST(COALESCE(top_r, 0) AS DECIMAL(
 FROM s, t, n
 """
 
-CATEGORY_MEASURES_SQL = """
+_CATEGORY_BODY = """
 WITH c AS (SELECT p.category, COALESCE(SUM(o.revenue), 0) r FROM shop_orders o
            JOIN shop_products p ON o.product_id = p.product_id WHERE p.category IS NOT NULL GROUP BY 1),
 t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
@@ -750,7 +750,7 @@ SELECT COALESCE((SELECT category FROM b), 'Unknown'),
 FROM t
 """
 
-SEGMENT_MEASURES_SQL = """
+_SEGMENT_BODY = """
 WITH j AS (SELECT c.segment, o.revenue FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id),
 t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
 s AS (SELECT COALESCE(SUM(revenue) FILTER (WHERE segment = 'Premium'), 0) pr,
@@ -766,7 +766,7 @@ SELECT CASE WHEN tr > 0 THEN CAST(pr AS DOUBLE) / CAST(tr AS DOUBLE) * 100.0 ELS
 FROM s, t
 """
 
-OPERATIONAL_MEASURES_SQL = """
+_OPERATIONAL_BODY = """
 WITH t AS (SELECT COALESCE(SUM(revenue), 0) tr FROM shop_orders),
 d AS (SELECT COUNT(DISTINCT order_date) n_days,
              COALESCE(SUM(revenue) FILTER (WHERE isodow(order_date) >= 6), 0) wk
@@ -785,7 +785,7 @@ SELECT CASE WHEN n_days > 0 THEN CAST(tr AS DOUBLE) / n_days ELSE 0.0 END,
 FROM t, d, mm
 """
 
-INVENTORY_MEASURES_SQL = """
+_INVENTORY_BODY = """
 WITH a AS (SELECT product_id, SUM(stock_level)::DOUBLE / NULLIF(COUNT(stock_level), 0) av
            FROM stock_levels WHERE product_id IS NOT NULL GROUP BY 1),
 v AS (SELECT COALESCE(SUM(a.av * CAST(p.cost_price AS DOUBLE)), 0.0) val
@@ -798,14 +798,14 @@ SELECT val, CASE WHEN n > 0 THEN CAST(outs AS DOUBLE) / n * 100.0 ELSE 0.0 END,
 FROM v, m, s, u
 """
 
-RETURNS_MEASURES_SQL = """
+_RETURNS_BODY = """
 WITH r AS (SELECT COALESCE(SUM(refund_amount), 0) amt, COUNT(*) n FROM order_returns),
 o AS (SELECT COUNT(*) n FROM shop_orders)
 SELECT CAST(r.amt AS DECIMAL(18,2)), CASE WHEN o.n > 0 THEN CAST(r.n AS DOUBLE) / o.n * 100.0 ELSE 0.0 END
 FROM r, o
 """
 
-MARKETING_MEASURES_SQL = """
+_MARKETING_BODY = """
 WITH s AS (SELECT COALESCE(SUM(spend), 0) sp FROM marketing_spend),
 t AS (SELECT COALESCE(SUM(revenue), 0) tr, COUNT(DISTINCT customer_id) b FROM shop_orders),
 x AS (SELECT sp, tr, CASE WHEN b > 0 THEN CAST(sp AS DOUBLE) / b ELSE 0.0 END cac,
@@ -816,7 +816,7 @@ SELECT CAST(sp AS DECIMAL(18,2)),
 FROM x
 """
 
-COHORT_MEASURES_SQL = """
+_COHORT_BODY = """
 WITH c AS (SELECT strftime(signup_date, '%Y-%m') m, COUNT(*) n FROM shop_customers
            WHERE signup_date IS NOT NULL GROUP BY 1),
 b AS (SELECT m, n FROM c ORDER BY n DESC, m LIMIT 1)
@@ -824,21 +824,41 @@ SELECT (SELECT COUNT(*) FROM c), COALESCE((SELECT m FROM b), 'Unknown'), COALESC
 """
 
 GROUP_SQL = {
-    "financial": FINANCIAL_MEASURES_SQL,
-    "sales": SALES_MEASURES_SQL,
-    "customer": CUSTOMER_MEASURES_SQL,
-    "growth": GROWTH_MEASURES_SQL,
-    "ytd": YTD_MEASURES_SQL,
-    "product": PRODUCT_MEASURES_SQL,
-    "category": CATEGORY_MEASURES_SQL,
-    "segment": SEGMENT_MEASURES_SQL,
-    "operational": OPERATIONAL_MEASURES_SQL,
-    "inventory": INVENTORY_MEASURES_SQL,
-    "returns": RETURNS_MEASURES_SQL,
-    "marketing": MARKETING_MEASURES_SQL,
-    "cohort": COHORT_MEASURES_SQL,
+    "financial": _FINANCIAL_BODY,
+    "sales": _SALES_BODY,
+    "customer": _CUSTOMER_BODY,
+    "growth": _GROWTH_BODY,
+    "ytd": _YTD_BODY,
+    "product": _PRODUCT_BODY,
+    "category": _CATEGORY_BODY,
+    "segment": _SEGMENT_BODY,
+    "operational": _OPERATIONAL_BODY,
+    "inventory": _INVENTORY_BODY,
+    "returns": _RETURNS_BODY,
+    "marketing": _MARKETING_BODY,
+    "cohort": _COHORT_BODY,
 }
 
+
+def _named(group: str) -> str:
+    """A group's SQL with its columns named after the measures."""
+    return f"SELECT * FROM ({GROUP_SQL[group]}) AS {group}({', '.join(MEASURE_GROUPS[group])})"
+
+
+FINANCIAL_MEASURES_SQL = _named("financial")
+SALES_MEASURES_SQL = _named("sales")
+CUSTOMER_MEASURES_SQL = _named("customer")
+GROWTH_MEASURES_SQL = _named("growth")
+YTD_MEASURES_SQL = _named("ytd")
+PRODUCT_MEASURES_SQL = _named("product")
+CATEGORY_MEASURES_SQL = _named("category")
+SEGMENT_MEASURES_SQL = _named("segment")
+OPERATIONAL_MEASURES_SQL = _named("operational")
+INVENTORY_MEASURES_SQL = _named("inventory")
+RETURNS_MEASURES_SQL = _named("returns")
+MARKETING_MEASURES_SQL = _named("marketing")
+COHORT_MEASURES_SQL = _named("cohort")
+
 ALL_MEASURES_SQL = "SELECT * FROM " + ",\n  ".join(
     f"({sql}) AS {group}({', '.join(MEASURE_GROUPS[group])})" for group, sql in GROUP_SQL.items()
 )

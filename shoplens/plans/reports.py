@@ -76,11 +76,14 @@ REPORT_KPI_CARDS_SQL = """
 WITH a AS (
   SELECT COALESCE(SUM(revenue), 0) AS r, COUNT(*) AS n, COUNT(DISTINCT customer_id) AS b,
          COALESCE(SUM(profit), 0) AS p FROM shop_orders)
-SELECT '$' || format('{:,}', CAST(round_even(r, 0) AS BIGINT)), format('{:,}', n),
-  '$' || CAST(CAST(round_even(CASE WHEN n > 0 THEN CAST(r AS DOUBLE) / n ELSE 0.0 END, 2) AS DECIMAL(38,2)) AS VARCHAR),
-  format('{:,}', b), '$' || format('{:,}', CAST(round_even(p, 0) AS BIGINT)),
+SELECT '$' || format('{:,}', CAST(round_even(r, 0) AS BIGINT)) AS total_revenue,
+  format('{:,}', n) AS total_orders,
+  '$' || CAST(CAST(round_even(CASE WHEN n > 0 THEN CAST(r AS DOUBLE) / n ELSE 0.0 END, 2) AS DECIMAL(38,2)) AS VARCHAR)
+    AS avg_order_value,
+  format('{:,}', b) AS unique_customers,
+  '$' || format('{:,}', CAST(round_even(p, 0) AS BIGINT)) AS total_profit,
   CAST(CAST(round_even(CASE WHEN r > 0 THEN CAST(p AS DOUBLE) / CAST(r AS DOUBLE) * 100.0 ELSE 0.0 END, 1)
-       AS DECIMAL(38,1)) AS VARCHAR) || '%'
+       AS DECIMAL(38,1)) AS VARCHAR) || '%' AS profit_margin
 FROM a
 """
 
