@@ -85,5 +85,5 @@ def raw_paths_of(source_dir: str, ext: str = "parquet") -> dict[str, str]:
 
 # Row counts of already typed sources (nothing fails its cast), stated in SQL.
 INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, 0 AS bad_rows FROM {name}" for name in S.SOURCE_NAMES
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, CAST(0 AS BIGINT) AS bad_rows FROM {name}" for name in S.SOURCE_NAMES
 )
