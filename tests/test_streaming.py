@@ -63,3 +63,39 @@ def test_fact_merge_is_idempotent_across_batches(spark, scratch_dir):
     got = merged_fact(spark, out).drop("net_revenue")
     assert got.count() == orders.select("order_id").distinct().count()
     assert_same_rows(got.collect(), orders.distinct().collect())
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    feed_dir = f"{scratch_dir}/feed"
+    orders = _split_feed(spark, feed_dir, 3)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    stream = order_stream(spark, f"{feed_dir}/part-*/*.parquet", max_files_per_trigger=1)
+    run_to_completion(start_fact_merge(stream, out, ckpt))
+    before = sorted(merged_fact(spark, out).collect())
+    commits = sorted(os.listdir(f"{ckpt}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    last = [n for n in commits if n.isdigit()][-1]
+    # The run is made to look as if it stopped after writing its last batch
+    # but before recording that batch as committed; the restart replays it.
+    os.remove(f"{ckpt}/commits/{last}")
+    if os.path.exists(f"{ckpt}/commits/.{last}.crc"):
+        os.remove(f"{ckpt}/commits/.{last}.crc")
+    run_to_completion(start_fact_merge(stream, out, ckpt))
+    assert sorted(merged_fact(spark, out).collect()) == before
+    assert merged_fact(spark, out).count() == orders.select("order_id").distinct().count()
+
+
+def test_replayed_batch_keeps_daily_kpis_exact(spark, scratch_dir):
+    feed_dir = f"{scratch_dir}/feed"
+    orders = _split_feed(spark, feed_dir, 3)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    stream = order_stream(spark, f"{feed_dir}/part-*/*.parquet", max_files_per_trigger=1)
+    run_to_completion(start_daily_kpis(stream, out, ckpt))
+    for name in ("sums", "buyers"):
+        commits = [n for n in os.listdir(f"{ckpt}/{name}/commits") if n.isdigit()]
+        last = max(commits, key=int)
+        # Made to look as if the run stopped before committing its last batch.
+        os.remove(f"{ckpt}/{name}/commits/{last}")
+        if os.path.exists(f"{ckpt}/{name}/commits/.{last}.crc"):
+            os.remove(f"{ckpt}/{name}/commits/.{last}.crc")
+    run_to_completion(start_daily_kpis(stream, out, ckpt))
+    assert_same_rows(daily_kpis_table(spark, out).collect(), daily_kpis(orders).collect())
