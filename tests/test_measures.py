@@ -195,3 +195,20 @@ def test_monthly_view_from_daily_equals_direct(spark):
 
     orders = load_sources(spark, data_dir("odd")).orders
     assert sorted(monthly_from_daily(daily_kpis(orders)).collect()) == sorted(monthly_kpis(orders).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_reconcile_with_total_revenue(spark, folder):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.aggregates import revenue_by_customer, revenue_by_product
+    from shoplens.plans.views import daily_kpis, monthly_kpis
+
+    s = load_sources(spark, data_dir(folder))
+    total = M.financial_measures(s.orders).collect()[0].total_revenue
+    for view in (daily_kpis(s.orders), monthly_kpis(s.orders)):
+        assert view.agg(F.sum("revenue")).collect()[0][0] == total
+    with_customer = s.orders.where(F.col("customer_id").isNotNull()).agg(F.sum("revenue")).collect()[0][0]
+    assert revenue_by_customer(s.orders).agg(F.sum("revenue")).collect()[0][0] == with_customer
+    with_product = s.orders.where(F.col("product_id").isNotNull()).agg(F.sum("revenue")).collect()[0][0]
+    assert revenue_by_product(s.orders).agg(F.sum("revenue")).collect()[0][0] == with_product
