@@ -8,8 +8,8 @@ then computed inside each bucket by an ordinary partitioned window, and each
 bucket adds the row count and value sum of all buckets before it.  The result
 is exact whatever the boundaries are, because every bucket holds a contiguous
 range of the ordering and ties of the value never straddle two buckets.
-The per-bucket offsets form a table of at most ``buckets`` rows, a proven
-bound, so it is broadcast.
+The per-bucket offsets form a table of at most ``buckets`` rows (1024 at
+most), a proven bound, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 1024
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Bucket count following the session's shuffle partition count, between
+    64 and 1024: each bucket is one window task, and the per-row lookup
+    sorts the boundary array, so more buckets cost more per row."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, partitions))
 
 
 def _bucket_of(df: DataFrame, value: str, buckets: int) -> Column:
@@ -42,7 +51,7 @@ def rank_with_running_total(
     value: str,
     rank_col: str = "rank",
     running_col: str | None = "cumulative",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     count_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1..n by ``value`` descending, smaller ``key`` first on
@@ -50,8 +59,9 @@ def rank_with_running_total(
     total of ``value`` in that order, and with ``count_col`` the number n of
     ranked rows on every row.
 
-    ``value`` must not be null.
+    ``value`` must not be null.  ``buckets`` defaults to ``default_buckets``.
     """
+    buckets = buckets or default_buckets(df)
     bucketed = df.withColumn("_bucket", _bucket_of(df, value, buckets))
     in_bucket = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(key).asc())
     cols = [F.row_number().over(in_bucket).alias("_rn")]
