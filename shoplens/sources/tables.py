@@ -97,3 +97,14 @@ class Sources:
 def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sources:
     """Open the six sources of ``source_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
     return Sources(spark, source_dir, fmt)
+
+
+def register_views(sources: Sources, prefix: str = "") -> list[str]:
+    """Register the six typed sources as temporary views (``shop_orders`` and
+    so on, with an optional prefix) for ad-hoc ``spark.sql`` queries; returns
+    the view names."""
+    names = []
+    for name in S.SOURCE_NAMES:
+        sources.table(name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

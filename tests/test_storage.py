@@ -152,3 +152,14 @@ def test_date_slices_prune_fact_months(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(order_month" in out.getvalue()
     raw = slice_dates(load_sources(spark, data_dir("odd")).orders, "2024-03-10", "2024-04-20")
     assert_same_rows(fact_columns(sliced).drop("date_key", "net_revenue").collect(), raw.collect())
+
+
+def test_sources_as_sql_views(spark):
+    from shoplens.sources.tables import register_views
+
+    names = register_views(load_sources(spark, data_dir("sf0.001")), "t_")
+    assert names[0] == "t_shop_orders"
+    got = spark.sql(
+        "SELECT COUNT(*) AS n, SUM(revenue) AS r FROM t_shop_orders o JOIN t_shop_customers c USING (customer_id)"
+    ).collect()[0]
+    assert got.n > 0 and got.r > 0
