@@ -43,102 +43,125 @@ def _src(spark: SparkSession, source_dir: str):
 # ------------------------------------------------------------ aggregates ---
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer: order rows and first and last order date."""
     return A.customer_activity(_src(spark, source_dir).orders)
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order day that has orders."""
     return A.revenue_by_day(_src(spark, source_dir).orders)
 
 
 def revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per ordered product, in the catalogue or not."""
     return A.revenue_by_product(_src(spark, source_dir).orders)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per buying customer, in the customer table or not."""
     return A.revenue_by_customer(_src(spark, source_dir).orders)
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month (yyyy-MM)."""
     return A.revenue_by_month(_src(spark, source_dir).orders)
 
 
 def revenue_by_month_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month number 1-12, all years pooled."""
     return A.revenue_by_month_of_year(_src(spark, source_dir).orders)
 
 
 def orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows per hour of day."""
     return A.orders_by_hour(_src(spark, source_dir).orders)
 
 
 def aov_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean order revenue per exact segment text over (order, customer row) pairs."""
     s = _src(spark, source_dir)
     return A.aov_by_segment(s.orders, s.customers)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per exact segment text over (order, customer row) pairs."""
     s = _src(spark, source_dir)
     return A.revenue_by_segment(s.orders, s.customers)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per exact category text over (order, product row) pairs."""
     s = _src(spark, source_dir)
     return A.revenue_by_category(s.orders, s.products)
 
 
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows per signup month, buyers or not."""
     return A.cohort_sizes(_src(spark, source_dir).customers)
 
 
 def stock_value_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stocked product: mean stock, unit cost and value of the mean stock at cost."""
     s = _src(spark, source_dir)
     return A.stock_value_by_product(s.stock, s.products)
 
 
 def returns_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rows, refunds and fees per exact reason text."""
     return A.returns_by_reason(_src(spark, source_dir).returns)
 
 
 def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order rows with a HyperLogLog estimate of distinct buyers."""
     return A.approx_daily_customers(_src(spark, source_dir).orders)
 
 
 # ---------------------------------------------------------------- filters ---
 
 def recent_orders(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Order rows dated on or after ``as_of - days``, later dates included."""
     return P.recent_orders(_src(spark, source_dir).orders, as_of, days)
 
 
 def ytd_orders(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Order rows in the calendar year of ``as_of``."""
     return P.ytd_orders(_src(spark, source_dir).orders, as_of)
 
 
 def pytd_orders(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Prior-year order rows up to the day-of-year number of ``as_of``."""
     return P.pytd_orders(_src(spark, source_dir).orders, as_of)
 
 
 def weekend_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows dated on a Saturday or Sunday."""
     return P.weekend_orders(_src(spark, source_dir).orders)
 
 
 def recent_customer_status(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Buyers active since ``as_of - days``, labelled new or returning."""
     return customers.recent_customer_status(_src(spark, source_dir).orders, as_of, days)
 
 
 # ------------------------------------------------------- series, ranking ---
 
 def rolling_revenue_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with the mean of the last 30 observed days."""
     return series.rolling_revenue(_src(spark, source_dir).orders, 30)
 
 
 def revenue_period_growth(spark: SparkSession, source_dir: str, grain: str = "month", n: int = 12) -> DataFrame:
+    """Revenue of the newest ``n`` observed months (or days) against the ``n`` before."""
     return series.period_growth(_src(spark, source_dir).orders, grain, n)
 
 
 def trailing_revenue_mean(spark: SparkSession, source_dir: str, n: int = 30) -> DataFrame:
+    """Mean of the newest ``n`` observed daily revenue totals."""
     return series.trailing_mean(_src(spark, source_dir).orders, n)
 
 
 def cumulative_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by revenue with a running total."""
     totals = A.revenue_by_product(_src(spark, source_dir).orders)
     return ranking.rank_with_running_total(totals, "product_id", "revenue").select(
         "product_id", "revenue", "rank", "cumulative"
@@ -146,6 +169,7 @@ def cumulative_product_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_decile_products(spark: SparkSession, source_dir: str, fraction: float = 0.1) -> DataFrame:
+    """The best ``fraction`` of ordered products by revenue, rounded down."""
     totals = A.revenue_by_product(_src(spark, source_dir).orders)
     ranked = ranking.rank_with_running_total(totals, "product_id", "revenue")
     return ranking.top_fraction(ranked, fraction).select("product_id", "revenue", "rank")
@@ -154,105 +178,128 @@ def top_decile_products(spark: SparkSession, source_dir: str, fraction: float =
 # ------------------------------------------------------------ star, views ---
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows, repeats kept."""
     return star.dim_customer(_src(spark, source_dir).customers)
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension rows."""
     return star.dim_product(_src(spark, source_dir).products)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension over the order dates that occur."""
     return star.dim_date(_src(spark, source_dir).orders)
 
 
 def order_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar and clock attributes of every order row."""
     return star.order_calendar_attributes(_src(spark, source_dir).orders)
 
 
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily view: revenue, order rows, distinct buyers, profit and units."""
     return views.daily_kpis(_src(spark, source_dir).orders)
 
 
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly view: revenue, order rows and profit."""
     return views.monthly_kpis(_src(spark, source_dir).orders)
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment and region view: revenue, distinct buyers and order pairs."""
     s = _src(spark, source_dir)
     return views.segment_performance(s.orders, s.customers)
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category and subcategory view: revenue, units and order pairs."""
     s = _src(spark, source_dir)
     return views.category_performance(s.orders, s.products)
 
 
 def hourly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day view: mean order revenue and order rows."""
     return views.hourly_trends(_src(spark, source_dir).orders)
 
 
 # --------------------------------------------------------------- measures ---
 
 def financial_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: revenue, cost, discount, net revenue, profits and margins."""
     return M.financial_measures(_src(spark, source_dir).orders)
 
 
 def sales_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: order rows, units, averages, distinct buyers and products."""
     return M.sales_measures(_src(spark, source_dir).orders)
 
 
 def customer_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """One row: lifetime value, repeat rate, frequency, acquisition cost, new, returning, churn."""
     s = _src(spark, source_dir)
     return M.customer_measures(s.orders, s.marketing, as_of)
 
 
 def growth_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: year and month growth and trailing daily means."""
     return M.growth_measures(_src(spark, source_dir).orders)
 
 
 def ytd_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """One row: year-to-date revenue and rows and prior-year revenue to the same day number."""
     return M.ytd_measures(_src(spark, source_dir).orders, as_of)
 
 
 def product_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: catalogue size, top product, Pareto share and top-decile concentration."""
     s = _src(spark, source_dir)
     return M.product_measures(s.orders, s.products)
 
 
 def category_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: best category, its revenue share and the number of categories sold."""
     s = _src(spark, source_dir)
     return M.category_measures(s.orders, s.products)
 
 
 def segment_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: revenue shares of the four segments and mean Premium order revenue."""
     s = _src(spark, source_dir)
     return M.segment_measures(s.orders, s.customers)
 
 
 def operational_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: revenue per day, peak hour, weekend share, best pooled month, seasonality."""
     return M.operational_measures(_src(spark, source_dir).orders)
 
 
 def inventory_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: value of mean stock at cost, stock-out rate and turnover."""
     s = _src(spark, source_dir)
     return M.inventory_measures(s.stock, s.products, s.orders)
 
 
 def returns_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: refunds and return rows as a share of order rows."""
     s = _src(spark, source_dir)
     return M.returns_measures(s.returns, s.orders)
 
 
 def marketing_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: spend, return on spend and acquisition cost over lifetime value."""
     s = _src(spark, source_dir)
     return M.marketing_measures(s.marketing, s.orders)
 
 
 def cohort_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: number of signup months, the largest cohort and its size."""
     return M.cohort_measures(_src(spark, source_dir).customers)
 
 
 def all_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """All 62 measures in one row."""
     return M.all_measures(_src(spark, source_dir), as_of)
 
 
@@ -264,84 +311,102 @@ def _slice(spark, source_dir, start_date, end_date):
 
 
 def report_kpi_summary(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Report header figures for an optional inclusive date range."""
     return R.kpi_summary(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_kpi_cards(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Report header as display text for an optional inclusive date range."""
     return R.kpi_cards(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest order date."""
     return R.date_bounds(_src(spark, source_dir).orders)
 
 
 def report_revenue_by_region(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Revenue per region within the date range."""
     s, o = _slice(spark, source_dir, start_date, end_date)
     return A.revenue_by_region(o, s.customers)
 
 
 def report_revenue_by_day_type(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Weekend and weekday revenue within the date range."""
     return R.revenue_by_day_type(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_monthly_summary(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Monthly table with whole-dollar text within the date range."""
     return R.monthly_summary(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_top_products(spark: SparkSession, source_dir: str, start_date=None, end_date=None, k: int = 10) -> DataFrame:
+    """The ``k`` best product names by revenue within the date range."""
     s, o = _slice(spark, source_dir, start_date, end_date)
     return R.top_products(o, s.products, k)
 
 
 def report_daily_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Revenue per order day within the date range."""
     return A.revenue_by_day(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_monthly_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Revenue per month within the date range."""
     return A.revenue_by_month(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 def report_segment_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Revenue per segment within the date range."""
     s, o = _slice(spark, source_dir, start_date, end_date)
     return A.revenue_by_segment(o, s.customers)
 
 
 def report_category_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Revenue per category within the date range."""
     s, o = _slice(spark, source_dir, start_date, end_date)
     return A.revenue_by_category(o, s.products)
 
 
 def report_orders_by_hour(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Order rows per hour of day within the date range."""
     return A.orders_by_hour(_slice(spark, source_dir, start_date, end_date)[1])
 
 
 # ----------------------------------------------------- quality and upkeep ---
 
 def dedupe_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order id; re-sent copies removed."""
     return dedupe.dedupe_orders(_src(spark, source_dir).orders)
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null, repeat, key and reference checks of the six sources."""
     return quality.source_quality_report(_src(spark, source_dir))
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows whose customer or product is missing from its dimension."""
     s = _src(spark, source_dir)
     return quality.orphan_orders(s.orders, s.customers, s.products)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each signup cohort buying in each month since signup."""
     s = _src(spark, source_dir)
     return cohorts.cohort_retention(s.customers, s.orders)
 
 
 def customer_profile_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned, current profile per customer id."""
     return customers.customer_profile_merge(_src(spark, source_dir).customers)
 
 
 # -------------------------------------------------------------- preparing ---
 
 def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines priced from the catalogue."""
     s = _src(spark, source_dir)
     return prepare.price_orders(s.orders, s.products)
 
@@ -349,12 +414,14 @@ def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def calendar_grid(
     spark: SparkSession, source_dir: str, start="2024-01-01", end="2025-12-31", step_days: int = 1
 ) -> DataFrame:
+    """Every (date, channel) pair of an inclusive date spine."""
     return prepare.calendar_grid(_src(spark, source_dir).marketing, start, end, step_days)
 
 
 def sample_orders(
     spark: SparkSession, source_dir: str, fraction: float = 0.05, cap: int | None = 5000, seed: int = 42
 ) -> DataFrame:
+    """An exact-size, seeded sample of distinct orders."""
     return prepare.sample_orders(_src(spark, source_dir).orders, fraction, cap, seed)
 
 
@@ -371,36 +438,44 @@ def _state(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Typed copies of the six sources with a quarantine of failed casts."""
     return ingest.ingest_sources(spark, ingest.raw_paths_of(source_dir), target or _out(spark, source_dir, "ingest"))
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each source and each star table."""
     return pipeline.source_row_counts(_src(spark, source_dir))
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the star schema and returns the written fact."""
     return warehouse.build_star_schema(_src(spark, source_dir), target or _out(spark, source_dir, "star"))
 
 
 def export_star_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the star tables as headed CSV and reports rows read back."""
     return warehouse.export_star_csv(_src(spark, source_dir), target or _out(spark, source_dir, "export/star_csv"))
 
 
 def export_views_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the five views as headed CSV and reports rows read back."""
     return warehouse.export_views_csv(_src(spark, source_dir), target or _out(spark, source_dir, "export/views_csv"))
 
 
 def metrics_table(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Writes and returns the measures as name/value rows."""
     path = target or _out(spark, source_dir, "metrics")
     M.metrics_long(M.all_measures(_src(spark, source_dir), as_of)).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def publish_warehouse(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Replaces the ten warehouse tables and reports their rows."""
     return warehouse.publish_warehouse(_src(spark, source_dir), target or _out(spark, source_dir, "warehouse"), as_of)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """The restartable batch job from raw sources to the published warehouse."""
     return pipeline.full_refresh_from_folder(spark, source_dir, target or _out(spark, source_dir, "refresh"), as_of)
 
 
@@ -430,6 +505,7 @@ def read_saved_views(spark: SparkSession, source_dir: str, views_dir: str | None
 # ---------------------------------------------------------------- layouts ---
 
 def cluster_orders_by_date(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes and returns a date-clustered copy of the orders."""
     target = target or _out(spark, source_dir, "orders_by_date")
     return layout.cluster_by_date(_src(spark, source_dir).orders, target)
 
@@ -437,17 +513,20 @@ def cluster_orders_by_date(spark: SparkSession, source_dir: str, target: str | N
 def bucket_orders_by_key(
     spark: SparkSession, source_dir: str, key: str = "customer_id", buckets: int = 16
 ) -> DataFrame:
+    """Writes and returns a copy of the orders bucketed by customer or product."""
     table = f"orders_by_{key}_{source_tag(source_dir)}"
     path = _out(spark, source_dir, f"orders_by_{key}")
     return layout.bucket_by_key(_src(spark, source_dir).orders, key, table, path, buckets)
 
 
 def prejoin_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes orders with segment and with category; returns the first."""
     s = _src(spark, source_dir)
     return layout.prejoin(s.orders, s.customers, s.products, target or _out(spark, source_dir, "prejoined"))
 
 
 def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stores the five benchmark results and reports their rows."""
     inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
     target = target or _out(spark, source_dir, "benchmarks")
     return layout.precompute_benchmarks(_src(spark, source_dir), target, inputs)
@@ -466,6 +545,7 @@ def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the hourly event-time window stream until caught up and returns the windows."""
     out = _out(spark, source_dir, "stream/hourly_orders")
     stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
     feed.run_to_completion(hourly.start_hourly_orders(stream, out, _state(spark, source_dir, "hourly_orders")))
@@ -473,6 +553,7 @@ def streaming_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the order feed into the fact table by order id and returns it."""
     out = _out(spark, source_dir, "stream/fact_versions")
     stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS), max_files_per_trigger=1)
     feed.run_to_completion(fact_merge.start_fact_merge(stream, out, _state(spark, source_dir, "fact_merge")))
@@ -482,14 +563,17 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------- channel, stock, returns ---
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, funnel counts and rates per marketing channel and month."""
     return marketing.channel_performance(_src(spark, source_dir).marketing)
 
 
 def stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose latest stock is at or below the reorder point."""
     s = _src(spark, source_dir)
     return inventory.stock_alerts(s.stock, s.products)
 
 
 def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, returned orders, return rate, refunds and fees per category."""
     s = _src(spark, source_dir)
     return returns.return_rate_by_category(s.orders, s.returns, s.products)
