@@ -110,8 +110,9 @@ def full_refresh(
         _mark(spark, target, "ingest", stamp)
     sources = TypedSources(spark, f"{target}/staging/typed")
 
+    warehouse = f"{target}/warehouse"
     if not _done(spark, target, "star", stamp):
-        build_star_schema(sources, f"{target}/star")
+        build_star_schema(sources, warehouse)
         _mark(spark, target, "star", stamp)
 
     if not _done(spark, target, "measures", stamp):
@@ -120,7 +121,7 @@ def full_refresh(
     measures = spark.read.parquet(f"{target}/staging/measures")
 
     if not _done(spark, target, "publish", stamp):
-        publish_warehouse(sources, f"{target}/warehouse", as_of, measures=measures, star_dir=f"{target}/star")
+        publish_warehouse(sources, warehouse, as_of, measures=measures, star_dir=warehouse)
         _mark(spark, target, "publish", stamp)
 
 
@@ -128,7 +129,7 @@ def full_refresh(
 
     names = list(STAR_TABLES) + ["metrics"] + list(VIEW_NAMES)
     rows = [
-        spark.read.parquet(f"{target}/warehouse/{n}")
+        spark.read.parquet(f"{warehouse}/{n}")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in names

@@ -116,17 +116,18 @@ def publish_warehouse(
     months stored as text.  Returns (table_name, row_count) read back.
 
     With ``star_dir`` the star tables are copied from an already written star
-    instead of being derived again from the sources.  With ``database`` the
-    ten tables are also registered in the session catalog under that
-    database.
+    instead of being derived again from the sources; when ``star_dir`` is
+    ``target`` itself the star is already in place and is kept.  With
+    ``database`` the ten tables are also registered in the session catalog
+    under that database.
     """
     spark = sources.spark
     if star_dir is None:
-        star = star_schema(sources.orders, sources.customers, sources.products)
-    else:
+        write_star(star_schema(sources.orders, sources.customers, sources.products), target, database)
+    elif star_dir.rstrip("/") != target.rstrip("/"):
         star = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
         star["fact_orders"] = fact_columns(star["fact_orders"])
-    write_star(star, target, database)
+        write_star(star, target, database)
     if measures is None:
         measures = M.all_measures(sources, as_of)
     write_table(M.metrics_long(measures).coalesce(1), target, "metrics", database)
