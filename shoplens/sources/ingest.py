@@ -23,7 +23,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         return (
             spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").csv(path)
+            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path)
         )
     return spark.read.format(fmt).load(path)
 

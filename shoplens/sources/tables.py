@@ -44,7 +44,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     if fmt == "csv":
         raw = (
             spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").csv(path)
+            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path)
         )
     else:
         raw = spark.read.format(fmt).load(path)

@@ -17,7 +17,13 @@ from tests.conftest import assert_same_rows, data_dir
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     # Made-up names with commas, quotes and line breaks.
-    rows = [(1, 'Smith, "Jr"', dt.date(2024, 1, 2)), (2, "line\nbreak", None), (3, None, dt.date(2024, 2, 29))]
+    rows = [
+        (1, 'Smith, "Jr"', dt.date(2024, 1, 2)),
+        (2, "line\nbreak", None),
+        (3, None, dt.date(2024, 2, 29)),
+        (4, " Gold", None),
+        (5, "Bronze\t", None),
+    ]
     df = spark.createDataFrame(rows, "id long, name string, d date")
     write_csv(df, f"{scratch_dir}/t")
     write_csv(df, f"{scratch_dir}/t")
@@ -123,7 +129,7 @@ def test_sources_load_from_csv_by_name(spark, scratch_dir):
         write_csv(df.select(*reversed(df.columns)), f"{scratch_dir}/{name}.csv")
     c = load_sources(spark, scratch_dir, "csv")
     assert_same_rows(c.orders.collect(), s.orders.collect())
-    assert c.customers.count() == s.customers.count()
+    assert_same_rows(c.customers.collect(), s.customers.collect())
 
 
 def test_publish_registers_catalog_tables(spark, scratch_dir):
@@ -163,3 +169,18 @@ def test_sources_as_sql_views(spark):
         "SELECT COUNT(*) AS n, SUM(revenue) AS r FROM t_shop_orders o JOIN t_shop_customers c USING (customer_id)"
     ).collect()[0]
     assert got.n > 0 and got.r > 0
+
+
+def test_csv_sources_publish_the_same_warehouse(spark, scratch_dir):
+    from shoplens import schemas as S
+
+    s = load_sources(spark, data_dir("odd"))
+    for name in S.SOURCE_NAMES:
+        write_csv(s.table(name), f"{scratch_dir}/csv/{name}.csv")
+    from_csv = sorted(full_refresh(spark, raw_paths_of(f"{scratch_dir}/csv", "csv"), f"{scratch_dir}/a", fmt="csv").collect())
+    from_parquet = sorted(full_refresh(spark, raw_paths_of(data_dir("odd")), f"{scratch_dir}/b").collect())
+    assert from_csv == from_parquet
+    for table in ("segment_performance", "metrics"):
+        a = spark.read.parquet(f"{scratch_dir}/a/warehouse/{table}").collect()
+        b = spark.read.parquet(f"{scratch_dir}/b/warehouse/{table}").collect()
+        assert_same_rows(a, b)
