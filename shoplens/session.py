@@ -65,8 +65,13 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def source_tag(source_dir: str) -> str:
-    """Short stable tag of a source folder, so outputs of two inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    """Short stable tag of a source folder, so outputs of two inputs never mix.
+
+    Local paths are made absolute first; URIs (``scheme://...``) are used as
+    given.
+    """
+    key = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
 
 
 def output_root(spark: SparkSession, source_dir: str) -> str:
