@@ -8,6 +8,9 @@ checkpoint folder.  Every job reads whole tables.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from shoplens.plans import measures as M
 from shoplens.plans import reports as R
 from shoplens.session import checkpoint_root, output_root, source_tag
 from shoplens.sources import ingest, warehouse
+from shoplens.sources.files import is_missing_path
 from shoplens.sources.tables import load_sources, source_path
 from shoplens.streaming import daily_kpis as daily_stream
 from shoplens.streaming import fact_merge, feed, hourly
@@ -432,9 +436,27 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _state(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Checkpoint folder of a streaming job, keyed by the sink it feeds so a
-    checkpoint is never resumed into a different (empty) sink."""
-    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/{source_tag(_out(spark, source_dir, name))}/{name}"
+    """Checkpoint folder of a streaming job, tied to the sink it feeds.
+
+    The sink folder holds the id of its checkpoint (in ``_checkpoint_id``,
+    hidden from readers of the sink).  A sink without an id is new or was
+    lost, so it gets a fresh checkpoint and the stream starts over instead
+    of resuming into an empty sink.
+    """
+    sink = _out(spark, source_dir, name)
+    marker = f"{sink}/_checkpoint_id"
+    try:
+        rows = spark.read.json(marker).collect()
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        rows = []
+    if rows:
+        checkpoint_id = rows[0]["id"]
+    else:
+        checkpoint_id = uuid.uuid4().hex
+        spark.createDataFrame([(checkpoint_id,)], "id string").coalesce(1).write.mode("overwrite").json(marker)
+    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/streams/{checkpoint_id}"
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -540,7 +562,7 @@ def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
     out = _out(spark, source_dir, "stream/daily_kpis")
     stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
-    feed.run_to_completion(daily_stream.start_daily_kpis(stream, out, _state(spark, source_dir, "daily_kpis")))
+    feed.run_to_completion(daily_stream.start_daily_kpis(stream, out, _state(spark, source_dir, "stream/daily_kpis")))
     return daily_stream.daily_kpis_table(spark, out)
 
 
@@ -548,7 +570,7 @@ def streaming_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the hourly event-time window stream until caught up and returns the windows."""
     out = _out(spark, source_dir, "stream/hourly_orders")
     stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
-    feed.run_to_completion(hourly.start_hourly_orders(stream, out, _state(spark, source_dir, "hourly_orders")))
+    feed.run_to_completion(hourly.start_hourly_orders(stream, out, _state(spark, source_dir, "stream/hourly_orders")))
     return hourly.hourly_orders_table(spark, out)
 
 
@@ -556,7 +578,7 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merges the order feed into the fact table by order id and returns it."""
     out = _out(spark, source_dir, "stream/fact_versions")
     stream = feed.order_stream(spark, source_path(source_dir, S.ORDERS), max_files_per_trigger=1)
-    feed.run_to_completion(fact_merge.start_fact_merge(stream, out, _state(spark, source_dir, "fact_merge")))
+    feed.run_to_completion(fact_merge.start_fact_merge(stream, out, _state(spark, source_dir, "stream/fact_versions")))
     return fact_merge.merged_fact(spark, out)
 
 

@@ -99,3 +99,24 @@ def test_replayed_batch_keeps_daily_kpis_exact(spark, scratch_dir):
             os.remove(f"{ckpt}/{name}/commits/.{last}.crc")
     run_to_completion(start_daily_kpis(stream, out, ckpt))
     assert_same_rows(daily_kpis_table(spark, out).collect(), daily_kpis(orders).collect())
+
+
+def test_stream_job_restarts_when_its_sink_is_gone(spark, scratch_dir):
+    from shoplens import jobs
+    from shoplens.session import OUTPUT_DIR_CONF
+
+    path = data_dir("sf0.001")
+    before = spark.conf.get(OUTPUT_DIR_CONF, None)
+    try:
+        spark.conf.set(OUTPUT_DIR_CONF, f"{scratch_dir}/first")
+        first = sorted(jobs.streaming_daily_kpis(spark, path).collect())
+        again = sorted(jobs.streaming_daily_kpis(spark, path).collect())
+        spark.conf.set(OUTPUT_DIR_CONF, f"{scratch_dir}/empty")
+        fresh = sorted(jobs.streaming_daily_kpis(spark, path).collect())
+    finally:
+        if before is None:
+            spark.conf.unset(OUTPUT_DIR_CONF)
+        else:
+            spark.conf.set(OUTPUT_DIR_CONF, before)
+    expected = sorted(daily_kpis(load_sources(spark, path).orders).collect())
+    assert first == again == fresh == expected
