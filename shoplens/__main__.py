@@ -16,10 +16,10 @@ import argparse
 
 from shoplens import jobs
 from shoplens.plans.pipeline import full_refresh
-from shoplens.session import build_session, checkpoint_root, source_tag
+from shoplens.session import build_session
 from shoplens.sources.ingest import raw_paths_of
 from shoplens.streaming import daily_kpis, fact_merge, hourly
-from shoplens.streaming.feed import order_stream
+from shoplens.streaming.feed import checkpoint_for, order_stream
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -47,12 +47,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "show":
         getattr(jobs, args.job)(spark, args.source_dir).show(args.rows, truncate=False)
     else:
-        state = f"{checkpoint_root(spark).rstrip('/')}/shoplens/{source_tag(args.out_dir)}"
         feed = order_stream(spark, args.feed_dir)
+        sinks = {name: f"{args.out_dir}/{name}" for name in ("daily_kpis", "hourly_orders", "fact_versions")}
+        ckpt = {name: checkpoint_for(spark, sink) for name, sink in sinks.items()}
         running = (
-            daily_kpis.start_daily_kpis(feed, f"{args.out_dir}/daily_kpis", f"{state}/daily_kpis", False, args.late_after)
-            + hourly.start_hourly_orders(feed, f"{args.out_dir}/hourly_orders", f"{state}/hourly_orders", args.late_after, False)
-            + fact_merge.start_fact_merge(feed, f"{args.out_dir}/fact_versions", f"{state}/fact_merge", False)
+            daily_kpis.start_daily_kpis(feed, sinks["daily_kpis"], ckpt["daily_kpis"], False, args.late_after)
+            + hourly.start_hourly_orders(feed, sinks["hourly_orders"], ckpt["hourly_orders"], args.late_after, False)
+            + fact_merge.start_fact_merge(feed, sinks["fact_versions"], ckpt["fact_versions"], False)
         )
         spark.streams.awaitAnyTermination()
         for query in running:

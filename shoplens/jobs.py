@@ -8,9 +8,6 @@ checkpoint folder.  Every job reads whole tables.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +29,8 @@ from shoplens.operators import filters as P
 from shoplens.plans import layout, pipeline, star, views
 from shoplens.plans import measures as M
 from shoplens.plans import reports as R
-from shoplens.session import checkpoint_root, output_root, source_tag
+from shoplens.session import output_root, source_tag
 from shoplens.sources import ingest, warehouse
-from shoplens.sources.files import is_missing_path
 from shoplens.sources.tables import load_sources, source_path
 from shoplens.streaming import daily_kpis as daily_stream
 from shoplens.streaming import fact_merge, feed, hourly
@@ -436,27 +432,8 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _state(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Checkpoint folder of a streaming job, tied to the sink it feeds.
-
-    The sink folder holds the id of its checkpoint (in ``_checkpoint_id``,
-    hidden from readers of the sink).  A sink without an id is new or was
-    lost, so it gets a fresh checkpoint and the stream starts over instead
-    of resuming into an empty sink.
-    """
-    sink = _out(spark, source_dir, name)
-    marker = f"{sink}/_checkpoint_id"
-    try:
-        rows = spark.read.json(marker).collect()
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        rows = []
-    if rows:
-        checkpoint_id = rows[0]["id"]
-    else:
-        checkpoint_id = uuid.uuid4().hex
-        spark.createDataFrame([(checkpoint_id,)], "id string").coalesce(1).write.mode("overwrite").json(marker)
-    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/streams/{checkpoint_id}"
+    """Checkpoint folder of the streaming job whose sink is ``name``."""
+    return feed.checkpoint_for(spark, _out(spark, source_dir, name))
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

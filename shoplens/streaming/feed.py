@@ -10,12 +10,15 @@ version of every key.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import ORDERS_SCHEMA
-from shoplens.sources.files import read_parquet_if_exists
+from shoplens.session import checkpoint_root
+from shoplens.sources.files import is_missing_path, read_parquet_if_exists
 
 
 def _stream_path(path: str) -> str:
@@ -56,6 +59,30 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], schema) ->
     )
 
 
+def checkpoint_for(spark: SparkSession, sink: str) -> str:
+    """Checkpoint folder for a streaming query writing to ``sink``.
+
+    The sink folder holds the id of its checkpoint (in ``_checkpoint_id``,
+    hidden from readers of the sink).  A sink without an id is new or was
+    lost, so it gets a fresh checkpoint and the stream starts over instead of
+    resuming into an empty sink.  Checkpoints live under the shared folder
+    named by ``spark.checkpoint.dir``.
+    """
+    marker = f"{sink}/_checkpoint_id"
+    try:
+        rows = spark.read.json(marker).collect()
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        rows = []
+    if rows:
+        checkpoint_id = rows[0]["id"]
+    else:
+        checkpoint_id = uuid.uuid4().hex
+        spark.createDataFrame([(checkpoint_id,)], "id string").coalesce(1).write.mode("overwrite").json(marker)
+    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/streams/{checkpoint_id}"
+
+
 def run_to_completion(queries) -> None:
     """Wait for ``availableNow`` queries and surface their failures."""
     for q in queries:
