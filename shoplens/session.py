@@ -45,7 +45,6 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -54,13 +53,14 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None  # sessions without a SparkContext (Spark Connect) only have the setting
     if not root and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
         )
-    if root and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
