@@ -94,3 +94,15 @@ def test_format_value_kinds(spark):
         ("$2", "$0.38", "-1.2%", "0"),
         (None, None, None, None),
     ]
+
+
+def test_dollar_text_matches_python_formatting(spark):
+    rng = random.Random(11)
+    values = [Decimal(rng.randint(-10**9, 10**9)) / 100 for _ in range(300)]
+    values += [Decimal("0.50"), Decimal("1.50"), Decimal("2.50"), Decimal("-0.50"), Decimal("999999.50")]
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(18,2)")
+    got = [r[0] for r in df.select(format_dollars(round_money("x"))).collect()]
+    # Python keeps the sign of a negative value that rounds to zero ("$-0");
+    # the report writes "$0" there.
+    expected = [f"${float(v):,.0f}".replace("$-0", "$0") if -1 < v < 0 else f"${float(v):,.0f}" for v in values]
+    assert got == expected
