@@ -19,26 +19,32 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates as A
 from shoplens.operators.series import rolling_revenue
+from shoplens.plans.star import FACT_MONTH
 from shoplens.plans.views import row_count_sql
 from shoplens.sources.files import fingerprint, is_missing_path, read_parquet_if_exists
 
 
 def cluster_by_date(orders: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
-    """Write the orders range-partitioned and sorted by ``order_date``.
+    """Write the orders range-partitioned and sorted by ``order_date``, in one
+    folder per order month.
 
     Range partitioning gives every date to exactly one task, so the written
-    files hold non-overlapping date ranges and ascend inside.  Rows are kept
-    as a multiset.  Returns the copy read back.
+    files hold non-overlapping date ranges and ascend inside; the month
+    folders let a date-range read skip whole months before opening a file.
+    Rows are kept as a multiset.  Returns the copy read back, without the
+    month partition column.
     """
     spark = orders.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        orders.repartitionByRange(n, F.col("order_date").asc_nulls_first())
+        orders.withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
+        .repartitionByRange(n, F.col("order_date").asc_nulls_first())
         .sortWithinPartitions(F.col("order_date").asc_nulls_first())
         .write.mode("overwrite")
+        .partitionBy(FACT_MONTH)
         .parquet(target)
     )
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop(FACT_MONTH)
 
 
 def bucket_by_key(
