@@ -576,3 +576,8 @@ def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, returned orders, return rate, refunds and fees per category."""
     s = _src(spark, source_dir)
     return returns.return_rate_by_category(s.orders, s.returns, s.products)
+
+
+def returns_by_reason_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns per reason with case and spelling variants folded together."""
+    return returns.returns_by_reason_normalized(_src(spark, source_dir).returns)

@@ -63,3 +63,32 @@ SELECT category, COUNT(*) AS orders, COUNT(returned) AS returned_orders,
 FROM j GROUP BY category
 """
 
+
+
+def returns_by_reason_normalized(returns: DataFrame) -> DataFrame:
+    """Return rows, refunds, fees and share of all return rows per reason,
+    with spelling variants folded together: the reason is lower-cased, its
+    surrounding white space dropped and inner runs of spaces or other
+    separators turned into one underscore ("Changed Mind" -> changed_mind).
+    Null reasons form one row with a null reason."""
+    reason = F.regexp_replace(F.lower(F.regexp_replace(F.col("reason"), r"^\\s+|\\s+$", "")), r"[^a-z0-9]+", "_")
+    per_reason = returns.groupBy(reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("return_count"),
+        money(sum0("refund_amount")).alias("refund_total"),
+        money(sum0("restocking_fee")).alias("fee_total"),
+    )
+    total = returns.agg(F.count(F.lit(1))).scalar()
+    return per_reason.withColumn("return_share_pct", pct("return_count", total))
+
+
+RETURNS_BY_REASON_NORMALIZED_SQL = """
+WITH r AS (
+  SELECT regexp_replace(lower(trim(reason, ' \t\n\r')), '[^a-z0-9]+', '_', 'g') AS reason, refund_amount, restocking_fee
+  FROM order_returns),
+g AS (SELECT reason, COUNT(*) AS return_count,
+             CAST(COALESCE(SUM(refund_amount), 0) AS DECIMAL(18,2)) AS refund_total,
+             CAST(COALESCE(SUM(restocking_fee), 0) AS DECIMAL(18,2)) AS fee_total FROM r GROUP BY reason)
+SELECT reason, return_count, refund_total, fee_total,
+  CAST(return_count AS DOUBLE) / (SELECT COUNT(*) FROM order_returns) * 100.0 AS return_share_pct
+FROM g
+"""
