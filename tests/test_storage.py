@@ -184,3 +184,17 @@ def test_csv_sources_publish_the_same_warehouse(spark, scratch_dir):
         a = spark.read.parquet(f"{scratch_dir}/a/warehouse/{table}").collect()
         b = spark.read.parquet(f"{scratch_dir}/b/warehouse/{table}").collect()
         assert_same_rows(a, b)
+
+
+def test_typed_binds_by_name(spark):
+    from shoplens.schemas import PRODUCTS_SCHEMA
+    from shoplens.sources.tables import typed
+
+    raw = spark.createDataFrame(
+        [("2.50", "Lamp", "7", "Home", "extra")],
+        "Selling_Price string, PRODUCT_NAME string, product_id string, category string, note string",
+    )
+    row = typed(raw, PRODUCTS_SCHEMA).collect()[0]
+    assert typed(raw, PRODUCTS_SCHEMA).columns == [f.name for f in PRODUCTS_SCHEMA.fields]
+    assert row.product_id == 7 and row.product_name == "Lamp" and row.selling_price == Decimal("2.50")
+    assert row.subcategory is None and row.cost_price is None and row.weight_kg is None
