@@ -1,9 +1,12 @@
 """Data-quality checks of the six sources.
 
-Every check is an aggregate, never a row-level pairing of two large tables:
-references are tested after reducing the referring table to one row per key
-(with its row count), so a hot key such as a guest-checkout account is one
-row in the anti-join instead of a third of a partition.
+Every check is an aggregate, never a row-level pairing of two large tables.
+Null counts, repeated rows and repeated keys of a source all come from one
+aggregate over its whole rows (distinct rows with their copy counts), whose
+map-side step collapses copies before the shuffle.  References are tested
+after reducing the referring table to one row per key (with its row count),
+so a hot key such as a guest-checkout account is one row in the anti-join
+instead of a third of a partition.
 """
 
 from __future__ import annotations
