@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import argmax, day_of_week, hour_of_day, money, month_start, pct, safe_ratio, sum0
-from shoplens.operators.aggregates import cohort_sizes
+from shoplens.operators.aggregates import cohort_sizes, product_revenue
 from shoplens.operators.ranking import rank_with_running_total
 from shoplens.operators.timepoint import cutoff_date, day_of_year, parse_as_of
 from shoplens.session import checkpoint_root
@@ -237,6 +237,33 @@ class OrderGrains:
         )
 
 
+    def customer_grain(self) -> DataFrame:
+        """``customer_id, revenue, n`` for the segment view."""
+        return self.by_customer.select("customer_id", "revenue", "n")
+
+    def product_grain(self) -> DataFrame:
+        """``product_id, revenue, quantity, n`` for the category view."""
+        if self.shared_scan:
+            return self._grain("product_id").select(
+                "product_id", "revenue", F.col("units").alias("quantity"), F.col("rows").alias("n")
+            )
+        return product_revenue(self.orders).select("product_id", "revenue", "quantity", "n")
+
+    def hour_grain(self) -> DataFrame:
+        """``hour, revenue, revenue_n, rows`` for the hourly view."""
+        if self.shared_scan:
+            return self._grain("hour").select("hour", "revenue", "revenue_n", "rows")
+        return (
+            self.orders.where(F.col("order_timestamp").isNotNull())
+            .groupBy(hour_of_day("order_timestamp").alias("hour"))
+            .agg(
+                F.sum("revenue").alias("revenue"),
+                F.count("revenue").alias("revenue_n"),
+                F.count(F.lit(1)).alias("rows"),
+            )
+        )
+
+
 def sum0_of(c: str) -> Column:
     """An already summed column with null (nothing summed) read as 0."""
     return F.coalesce(F.col(c), F.lit(0))
@@ -479,9 +506,15 @@ def _exprs(group: str) -> list[Column]:
         ]
     if group == "growth":
         return [
-            F.when(_c("months") >= 24, pct(_c("a12") - _c("b12"), "b12")).otherwise(F.lit(0.0)).alias("revenue_yoy_growth"),
-            F.when(_c("months") >= 2, pct(_c("a1") - _c("b1"), "b1")).otherwise(F.lit(0.0)).alias("revenue_mom_growth"),
-            _trailing(7).alias("rolling_7d_avg"), _trailing(30).alias("rolling_30d_avg"), _trailing(90).alias("rolling_90d_avg"),
+            F.when(_c("months") >= 24, pct(_c("a12") - _c("b12"), "b12"))
+            .otherwise(F.lit(0.0))
+            .alias("revenue_yoy_growth"),
+            F.when(_c("months") >= 2, pct(_c("a1") - _c("b1"), "b1"))
+            .otherwise(F.lit(0.0))
+            .alias("revenue_mom_growth"),
+            _trailing(7).alias("rolling_7d_avg"),
+            _trailing(30).alias("rolling_30d_avg"),
+            _trailing(90).alias("rolling_90d_avg"),
         ]
     if group == "ytd":
         return [
@@ -620,16 +653,20 @@ def cohort_measures(customers: DataFrame) -> DataFrame:
     return measure_groups(Inputs(None, customers=customers), ["cohort"])
 
 
-def all_measures(sources, as_of=None, shared_scan: bool = False) -> DataFrame:
+def all_measures(sources, as_of=None, shared_scan: bool = False, grains: OrderGrains | None = None) -> DataFrame:
     """All 62 measures in one row from ten one-row parts.
 
     ``shared_scan`` reads the orders once for all four order grains and
     materializes them (see ``OrderGrains``); use it for large order tables.
+    ``grains`` reuses an ``OrderGrains`` built by the caller (for example to
+    feed the summary views from the same grains).
     """
     inputs = Inputs(
         sources.orders, sources.customers, sources.products, sources.marketing, sources.stock, sources.returns, as_of,
         shared_scan=shared_scan,
     )
+    if grains is not None:
+        inputs.g = grains
     return measure_groups(inputs, list(MEASURE_GROUPS))
 
 

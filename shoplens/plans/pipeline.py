@@ -115,13 +115,15 @@ def full_refresh(
         build_star_schema(sources, warehouse)
         _mark(spark, target, "star", stamp)
 
+    # One scan of the orders feeds the measures and three of the views.
+    grains = M.OrderGrains(sources.orders, shared_scan=True)
     if not _done(spark, target, "measures", stamp):
-        M.all_measures(sources, as_of, shared_scan=True).write.mode("overwrite").parquet(f"{target}/staging/measures")
+        M.all_measures(sources, as_of, grains=grains).write.mode("overwrite").parquet(f"{target}/staging/measures")
         _mark(spark, target, "measures", stamp)
     measures = spark.read.parquet(f"{target}/staging/measures")
 
     if not _done(spark, target, "publish", stamp):
-        publish_warehouse(sources, warehouse, as_of, measures=measures, star_dir=warehouse)
+        publish_warehouse(sources, warehouse, as_of, measures=measures, star_dir=warehouse, grains=grains)
         _mark(spark, target, "publish", stamp)
 
 

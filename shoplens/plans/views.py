@@ -81,19 +81,20 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
     )
 
 
-def segment_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_performance(orders: DataFrame, customers: DataFrame, per_customer: DataFrame | None = None) -> DataFrame:
     """Per exact (segment, region): revenue, distinct buyers and pairs.
 
-    Orders are first reduced to one row per customer id, then paired with the
-    customer rows, so the join and the distinct count run on customer-sized
-    data.
+    Orders are first reduced to one row per customer id (``customer_id``,
+    ``revenue``, ``n``; pass ``per_customer`` when that grain is already at
+    hand), then paired with the customer rows, so the join and the distinct
+    count run on customer-sized data.
     """
     dim = customers.select("customer_id", "segment", "region").where(
         F.col("customer_id").isNotNull() & F.col("segment").isNotNull() & F.col("region").isNotNull()
     )
+    grain = per_customer if per_customer is not None else customer_revenue(orders)
     return (
-        customer_revenue(orders)
-        .join(dim, "customer_id", "inner")
+        grain.join(dim, "customer_id", "inner")
         .groupBy("segment", "region")
         .agg(
             money_sum("revenue").alias("revenue"),
@@ -113,14 +114,16 @@ GROUP BY c.segment, c.region
 """
 
 
-def category_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per exact (category, subcategory): revenue, units and pairs."""
+def category_performance(orders: DataFrame, products: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
+    """Per exact (category, subcategory): revenue, units and pairs, from the
+    product grain (``product_id``, ``revenue``, ``quantity``, ``n``; pass
+    ``per_product`` when it is already at hand)."""
     dim = products.select("product_id", "category", "subcategory").where(
         F.col("product_id").isNotNull() & F.col("category").isNotNull() & F.col("subcategory").isNotNull()
     )
+    grain = per_product if per_product is not None else product_revenue(orders)
     return (
-        product_revenue(orders)
-        .join(dim, "product_id", "inner")
+        grain.join(dim, "product_id", "inner")
         .groupBy("category", "subcategory")
         .agg(
             money_sum("revenue").alias("revenue"),
@@ -140,8 +143,18 @@ GROUP BY p.category, p.subcategory
 """
 
 
-def hourly_trends(orders: DataFrame) -> DataFrame:
-    """Per hour of day: mean non-null revenue and order rows."""
+def hourly_trends(orders: DataFrame, per_hour: DataFrame | None = None) -> DataFrame:
+    """Per hour of day: mean non-null revenue and order rows.
+
+    ``per_hour`` (``hour``, ``revenue`` sum, ``revenue_n``, ``rows``) gives the
+    same view from an already computed hour grain.
+    """
+    if per_hour is not None:
+        return per_hour.where(F.col("hour").isNotNull()).select(
+            "hour",
+            F.try_divide(F.col("revenue").cast("double"), F.col("revenue_n")).alias("avg_revenue"),
+            F.col("rows").alias("order_count"),
+        )
     return (
         orders.where(F.col("order_timestamp").isNotNull())
         .groupBy(hour_of_day("order_timestamp").alias("hour"))
@@ -156,14 +169,24 @@ FROM shop_orders WHERE order_timestamp IS NOT NULL GROUP BY 1
 """
 
 
-def summary_views(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The five views as lazy frames, keyed by view name."""
+def summary_views(orders: DataFrame, customers: DataFrame, products: DataFrame, grains=None) -> dict[str, DataFrame]:
+    """The five views as lazy frames, keyed by view name.
+
+    ``grains`` (an order-grain provider with ``customer_grain``,
+    ``product_grain`` and ``hour_grain``) lets the segment, category and
+    hourly views reuse grains computed once for the measures instead of
+    reading the orders again.
+    """
     return {
         "daily_kpis": daily_kpis(orders),
         "monthly_kpis": monthly_kpis(orders),
-        "segment_performance": segment_performance(orders, customers),
-        "category_performance": category_performance(orders, products),
-        "hourly_trends": hourly_trends(orders),
+        "segment_performance": segment_performance(
+            orders, customers, grains.customer_grain() if grains is not None else None
+        ),
+        "category_performance": category_performance(
+            orders, products, grains.product_grain() if grains is not None else None
+        ),
+        "hourly_trends": hourly_trends(orders, grains.hour_grain() if grains is not None else None),
     }
 
 

@@ -112,6 +112,7 @@ def publish_warehouse(
     measures: DataFrame | None = None,
     star_dir: str | None = None,
     database: str | None = None,
+    grains=None,
 ) -> DataFrame:
     """Replace the ten warehouse tables under ``target``: the four star
     tables, ``metrics`` (62 name/value rows) and the five views with dates and
@@ -121,7 +122,8 @@ def publish_warehouse(
     instead of being derived again from the sources; when ``star_dir`` is
     ``target`` itself the star is already in place and is kept.  With
     ``database`` the ten tables are also registered in the session catalog
-    under that database.
+    under that database.  ``grains`` lets the views reuse order grains
+    already computed for the measures (see ``summary_views``).
     """
     spark = sources.spark
     if star_dir is None:
@@ -133,7 +135,7 @@ def publish_warehouse(
     if measures is None:
         measures = M.all_measures(sources, as_of)
     write_table(M.metrics_long(measures).coalesce(1), target, "metrics", database)
-    views = summary_views(sources.orders, sources.customers, sources.products)
+    views = summary_views(sources.orders, sources.customers, sources.products, grains)
     daily_dir = f"{target}/_staging/daily_kpis"
     views["daily_kpis"].write.mode("overwrite").parquet(daily_dir)
     views["daily_kpis"] = spark.read.parquet(daily_dir)

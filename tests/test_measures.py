@@ -212,3 +212,16 @@ def test_views_reconcile_with_total_revenue(spark, folder):
     assert revenue_by_customer(s.orders).agg(F.sum("revenue")).collect()[0][0] == with_customer
     with_product = s.orders.where(F.col("product_id").isNotNull()).agg(F.sum("revenue")).collect()[0][0]
     assert revenue_by_product(s.orders).agg(F.sum("revenue")).collect()[0][0] == with_product
+
+
+def test_views_from_shared_grains_equal_direct_views(spark):
+    from shoplens.plans.views import summary_views
+
+    s = load_sources(spark, data_dir("odd"))
+    direct = summary_views(s.orders, s.customers, s.products)
+    shared = summary_views(s.orders, s.customers, s.products, M.OrderGrains(s.orders, shared_scan=True))
+    lazy = summary_views(s.orders, s.customers, s.products, M.OrderGrains(s.orders))
+    for name in ("segment_performance", "category_performance", "hourly_trends"):
+        expected = sorted(direct[name].collect())
+        assert sorted(shared[name].collect()) == expected
+        assert sorted(lazy[name].collect()) == expected
