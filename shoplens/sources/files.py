@@ -17,6 +17,21 @@ def is_missing_path(error: AnalysisException) -> bool:
     return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(error))
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file or folder as text columns, kept byte for byte:
+    quoted fields may hold commas, quotes and line breaks, and surrounding
+    white space is not trimmed."""
+    return (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when the path does not exist."""
     try:

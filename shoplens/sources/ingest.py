@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas as S
+from shoplens.sources.files import read_csv_text
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A raw source file or folder; CSV is read as text columns with a header."""
     if fmt == "csv":
-        return (
-            spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path)
-        )
+        return read_csv_text(spark, path)
     return spark.read.format(fmt).load(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens import schemas as S
+from shoplens.sources.files import read_csv_text
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -42,11 +43,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     """
     path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path)
-        )
+        raw = read_csv_text(spark, path)
     else:
         raw = spark.read.format(fmt).load(path)
     return typed(raw, S.SCHEMAS[name])
