@@ -74,3 +74,16 @@ def test_rank_matches_a_sort(spark, values, buckets):
         running += value
         expected[pid] = (rank, running)
     assert got == expected
+
+
+def test_schemas_of_queries_without_sql(spark):
+    path = data_dir("sf0.001")
+    assert jobs.sample_orders(spark, path).dtypes == [
+        ("order_id", "bigint"), ("order_date", "date"), ("revenue", "decimal(18,2)")
+    ]
+    assert jobs.approx_daily_customers(spark, path).dtypes == [
+        ("order_date", "date"), ("order_count", "bigint"), ("approx_customers", "double")
+    ]
+    assert jobs.customer_profile_merge(spark, path).columns == [
+        "customer_id", "customer_name", "segment", "region", "signup_date", "email", "source_rows"
+    ]
