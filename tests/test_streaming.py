@@ -120,3 +120,22 @@ def test_stream_job_restarts_when_its_sink_is_gone(spark, scratch_dir):
             spark.conf.set(OUTPUT_DIR_CONF, before)
     expected = sorted(daily_kpis(load_sources(spark, path).orders).collect())
     assert first == again == fresh == expected
+
+
+def test_hourly_stream_with_watermark_on_an_in_order_feed(spark, scratch_dir):
+    # The regular tables arrive at most about three weeks late, inside the bound.
+    orders = load_sources(spark, data_dir("sf0.01")).orders
+    indexed = orders.coalesce(1).withColumn("_i", F.monotonically_increasing_id())
+    size = orders.count() // 4 + 1
+    for i in range(4):
+        part = indexed.where((F.col("_i") >= i * size) & (F.col("_i") < (i + 1) * size)).drop("_i")
+        part.coalesce(1).write.parquet(f"{scratch_dir}/feed/part-{i:03d}")
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    stream = order_stream(spark, f"{scratch_dir}/feed/part-*/*.parquet", max_files_per_trigger=1)
+    run_to_completion(start_hourly_orders(stream, out, ckpt, late_after="30 days"))
+    expected = (
+        orders.where(F.col("order_timestamp").isNotNull())
+        .groupBy(F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("w"))
+        .agg(F.count(F.lit(1)), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)"))
+    )
+    assert_same_rows(hourly_orders_table(spark, out).collect(), expected.collect())
