@@ -8,7 +8,7 @@ then computed inside each bucket by an ordinary partitioned window, and each
 bucket adds the row count and value sum of all buckets before it.  The result
 is exact whatever the boundaries are, because every bucket holds a contiguous
 range of the ordering and ties of the value never straddle two buckets.
-The per-bucket offsets form a table of at most ``buckets`` rows (1024 at
+The per-bucket offsets form a table of at most ``buckets`` rows (256 at
 most), a proven bound, so it is broadcast.
 """
 
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_BUCKETS = 64
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 256
 
 
 def default_buckets(df: DataFrame) -> int:
     """Bucket count following the session's shuffle partition count, between
-    64 and 1024: each bucket is one window task, and the per-row lookup
+    64 and 256: each bucket is one window task, and the per-row lookup
     sorts the boundary array, so more buckets cost more per row."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(MIN_BUCKETS, min(MAX_BUCKETS, partitions))
