@@ -106,3 +106,23 @@ def test_dollar_text_matches_python_formatting(spark):
     # the report writes "$0" there.
     expected = [f"${float(v):,.0f}".replace("$-0", "$0") if -1 < v < 0 else f"${float(v):,.0f}" for v in values]
     assert got == expected
+
+
+def test_calendar_attributes_match_python(spark):
+    from shoplens.functions.calendar import date_key as key
+
+    rng = random.Random(5)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 3650)) for _ in range(600)]
+    days += [dt.date(2024, 12, 30), dt.date(2021, 1, 3), dt.date(2020, 12, 31), dt.date(2026, 1, 1)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    rows = df.select(
+        "d", key("d").alias("k"), iso_week("d").alias("w"), day_of_week("d").alias("dow"),
+        F.quarter("d").alias("q"), month_name("d").alias("m"),
+    ).collect()
+    for r in rows:
+        d = r.d
+        assert r.k == d.year * 10000 + d.month * 100 + d.day
+        assert r.w == d.isocalendar()[1]
+        assert r.dow == d.weekday()
+        assert r.q == (d.month - 1) // 3 + 1
+        assert r.m == d.strftime("%B")
