@@ -305,19 +305,26 @@ def all_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 
 # ---------------------------------------------------------------- reports ---
 
-def _slice(spark, source_dir, start_date, end_date):
+def _slice(spark, source_dir, start_date, end_date, star_dir=None):
+    """Sources and the date-sliced orders; with ``star_dir`` the orders are the
+    saved fact, whose month folders let the slice skip whole months."""
     s = _src(spark, source_dir)
-    return s, P.slice_dates(s.orders, start_date, end_date)
+    orders = star.read_fact(spark, star_dir) if star_dir else s.orders
+    return s, P.slice_dates(orders, start_date, end_date)
 
 
-def report_kpi_summary(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_kpi_summary(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Report header figures for an optional inclusive date range."""
-    return R.kpi_summary(_slice(spark, source_dir, start_date, end_date)[1])
+    return R.kpi_summary(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
-def report_kpi_cards(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_kpi_cards(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Report header as display text for an optional inclusive date range."""
-    return R.kpi_cards(_slice(spark, source_dir, start_date, end_date)[1])
+    return R.kpi_cards(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
 def report_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,53 +332,71 @@ def report_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.date_bounds(_src(spark, source_dir).orders)
 
 
-def report_revenue_by_region(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_revenue_by_region(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Revenue per region within the date range."""
-    s, o = _slice(spark, source_dir, start_date, end_date)
+    s, o = _slice(spark, source_dir, start_date, end_date, star_dir)
     return A.revenue_by_region(o, s.customers)
 
 
-def report_revenue_by_day_type(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_revenue_by_day_type(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Weekend and weekday revenue within the date range."""
-    return R.revenue_by_day_type(_slice(spark, source_dir, start_date, end_date)[1])
+    return R.revenue_by_day_type(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
-def report_monthly_summary(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_monthly_summary(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Monthly table with whole-dollar text within the date range."""
-    return R.monthly_summary(_slice(spark, source_dir, start_date, end_date)[1])
+    return R.monthly_summary(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
-def report_top_products(spark: SparkSession, source_dir: str, start_date=None, end_date=None, k: int = 10) -> DataFrame:
+def report_top_products(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, k: int = 10, star_dir=None
+) -> DataFrame:
     """The ``k`` best product names by revenue within the date range."""
-    s, o = _slice(spark, source_dir, start_date, end_date)
+    s, o = _slice(spark, source_dir, start_date, end_date, star_dir)
     return R.top_products(o, s.products, k)
 
 
-def report_daily_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_daily_revenue(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Revenue per order day within the date range."""
-    return A.revenue_by_day(_slice(spark, source_dir, start_date, end_date)[1])
+    return A.revenue_by_day(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
-def report_monthly_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_monthly_revenue(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Revenue per month within the date range."""
-    return A.revenue_by_month(_slice(spark, source_dir, start_date, end_date)[1])
+    return A.revenue_by_month(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
-def report_segment_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_segment_revenue(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Revenue per segment within the date range."""
-    s, o = _slice(spark, source_dir, start_date, end_date)
+    s, o = _slice(spark, source_dir, start_date, end_date, star_dir)
     return A.revenue_by_segment(o, s.customers)
 
 
-def report_category_revenue(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_category_revenue(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Revenue per category within the date range."""
-    s, o = _slice(spark, source_dir, start_date, end_date)
+    s, o = _slice(spark, source_dir, start_date, end_date, star_dir)
     return A.revenue_by_category(o, s.products)
 
 
-def report_orders_by_hour(spark: SparkSession, source_dir: str, start_date=None, end_date=None) -> DataFrame:
+def report_orders_by_hour(
+    spark: SparkSession, source_dir: str, start_date=None, end_date=None, star_dir=None
+) -> DataFrame:
     """Order rows per hour of day within the date range."""
-    return A.orders_by_hour(_slice(spark, source_dir, start_date, end_date)[1])
+    return A.orders_by_hour(_slice(spark, source_dir, start_date, end_date, star_dir)[1])
 
 
 # ----------------------------------------------------- quality and upkeep ---

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
@@ -198,3 +199,18 @@ def test_typed_binds_by_name(spark):
     assert typed(raw, PRODUCTS_SCHEMA).columns == [f.name for f in PRODUCTS_SCHEMA.fields]
     assert row.product_id == 7 and row.product_name == "Lamp" and row.selling_price == Decimal("2.50")
     assert row.subcategory is None and row.cost_price is None and row.weight_kg is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["report_kpi_summary", "report_revenue_by_region", "report_revenue_by_day_type", "report_monthly_summary",
+     "report_top_products", "report_daily_revenue", "report_segment_revenue", "report_category_revenue",
+     "report_orders_by_hour", "report_kpi_cards", "report_monthly_revenue"],
+)
+def test_reports_over_the_saved_star(spark, scratch_dir, name):
+    path = data_dir("odd")
+    jobs.build_star_schema(spark, path, f"{scratch_dir}/star")
+    job = getattr(jobs, name)
+    raw = job(spark, path, "2024-03-10", "2024-06-20").collect()
+    saved = job(spark, path, "2024-03-10", "2024-06-20", star_dir=f"{scratch_dir}/star").collect()
+    assert_same_rows(saved, raw)
