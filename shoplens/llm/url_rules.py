@@ -101,10 +101,10 @@ def judge_urls(
     pages = pages.withColumn("_u", F.struct(host.alias("host"), path.alias("path")))
     pages = pages.select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "_u")], "_u.*")
     labels = F.reverse(F.split("host", r"\."))
-    keys = pages.select("host", "path").distinct().select(
-        "host", "path", labels.alias("l"), F.explode(F.sequence(F.lit(1), F.size(labels))).alias("i")
+    own = F.transform(
+        F.sequence(F.lit(1), F.size(labels)), lambda n: _key(F.slice(labels, F.lit(1), n), F.col("path"))
     )
-    keys = keys.select(_key(F.slice("l", F.lit(1), F.col("i")), F.col("path")).alias("key"), "host", "path")
+    keys = pages.select("host", "path").distinct().select("host", "path", F.explode(own).alias("key"))
     marks = rule_marks(rules)
     both = marks.select("key", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("host"),
                         F.lit(None).cast("string").alias("path"),
