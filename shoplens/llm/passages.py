@@ -5,7 +5,8 @@ a smaller id.  Each window is filed under its anchor, the smallest hash among th
 word runs inside it, so equal windows always meet in the same shard.  Anchors of a single
 document are settled at once.  For the others, a shard streams its passages in order of
 document id through suffix automata of the passages seen so far: the matching statistics
-tell where a window is known already.
+tell where a window is known already.  Only a map of shared anchors, whose size is fixed,
+is sent to every task.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 PASSAGE_WINDOWS = 32
+MAP_BITS = 28
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -95,63 +97,61 @@ def window_anchors(words: list[bytes], window: int, run: int) -> np.ndarray:
     return low.view(np.int64)
 
 
-def _shared_anchors(docs: DataFrame, window: int, run: int) -> DataFrame:
-    """(doc_id, anchor) where at least two documents have the anchor."""
+def _shared_anchors(docs: DataFrame, window: int, run: int) -> np.ndarray:
+    """A bit map that marks at least every anchor found in more than one document.
+
+    Its size is fixed, so it can be sent to every task however many documents
+    there are; the more anchors share a bit, the less it sorts out.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at in range(0, len(ids), 500):
-                texts = batch.column(1)[at : at + 500]
-                found = [np.unique(window_anchors((t.as_py() or b"").split(), window, run)) for t in texts]
-                owner = np.repeat(ids[at : at + 500], [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owner)], ["anchor", "doc_id"])
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # rows come sorted; a first row waits until its anchor shows another document
-        last = None
-        for batch in batches:
-            anchor, doc = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if not len(anchor):
-                continue
-            if last:
-                anchor, doc = np.concatenate([[last[0]], anchor]), np.concatenate([[last[1]], doc])
-            same = (anchor[1:] == anchor[:-1]) & (doc[1:] != doc[:-1])
-            first = last[2] if last else False
-            known = np.concatenate([[first], same])  # shares its anchor with the row before
-            take = known | np.concatenate([same, [False]])
-            if first:
-                take[0] = False  # sent with the batch before
-            last = (anchor[-1], doc[-1], bool(take[-1]) or (len(anchor) == 1 and first))
-            yield pa.RecordBatch.from_arrays([pa.array(doc[take]), pa.array(anchor[take])], ["doc_id", "anchor"])
-
-    rows = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary"))
-    rows = rows.mapInArrow(anchors, "anchor long, doc_id long")
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(shared, "doc_id long, anchor long")
+            for at in range(0, batch.num_rows, 500):
+                texts = batch.column(0)[at : at + 500]
+                found = [np.unique(window_anchors(t.as_py().split(), window, run)) for t in texts]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
+
+    rows = docs.select(F.col("text").cast("binary")).mapInArrow(anchors, "anchor long")
+    shared = rows.groupBy("anchor").count().where("count > 1")
+    bit = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
+    marks = shared.groupBy(F.shiftright(bit, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63 as int))")).alias("bits")
+    )
+    marks = marks.toArrow()
+    shared_map = np.zeros(2 ** (MAP_BITS - 6), np.int64)
+    shared_map[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return shared_map
 
 
-def _passages(rows: DataFrame, window: int, run: int) -> DataFrame:
-    """Runs of windows under one shared anchor, with their words."""
+def _passages(docs: DataFrame, window: int, run: int) -> DataFrame:
+    """Runs of windows under one anchor that other documents may have, with their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, window, run))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 out: list[tuple] = []
-                for doc, row, text, shared in zip(*(c[at : at + 200] for c in batch.columns)):
+                for doc, row, text in zip(*(c[at : at + 200] for c in batch.columns)):
                     words = text.as_py().split()
                     anchors = window_anchors(words, window, run)
-                    hit = np.isin(anchors, shared.values.to_numpy())
-                    edge = np.flatnonzero(np.diff(anchors)) + 1
-                    for lo, hi in zip([0, *edge.tolist()], [*edge.tolist(), len(anchors)]):
-                        if lo < hi and hit[lo]:
-                            for a in range(lo, hi, PASSAGE_WINDOWS):
-                                b = min(hi, a + PASSAGE_WINDOWS) + window - 1
-                                out.append((int(anchors[lo]), doc.as_py(), row.as_py(), a, b" ".join(words[a:b])))
+                    if not len(anchors):
+                        continue
+                    begin = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
+                    end = np.append(begin[1:], len(anchors))
+                    bits = anchors[begin].view(np.uint64) >> np.uint64(64 - MAP_BITS)
+                    word = shared.value[(bits >> np.uint64(6)).astype(np.int64)].view(np.uint64)
+                    hit = np.flatnonzero(word >> (bits & np.uint64(63)) & np.uint64(1))
+                    doc_id, row_id = doc.as_py(), row.as_py()
+                    for anchor, lo, hi in zip(anchors[begin[hit]].tolist(), begin[hit].tolist(), end[hit].tolist()):
+                        for a in range(lo, hi, PASSAGE_WINDOWS):
+                            b = min(hi, a + PASSAGE_WINDOWS) + window - 1
+                            out.append((anchor, doc_id, row_id, a, b" ".join(words[a:b])))
                 if out:
                     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
                     names = ["anchor", "doc_id", "row", "start", "words"]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
+    rows = docs.select("doc_id", "row", F.col("text").cast("binary"))
     return rows.mapInArrow(cut, "anchor long, doc_id long, row long, start int, words binary")
 
 
@@ -205,9 +205,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     run = min(ANCHOR_WORDS, window)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    shared = _shared_anchors(texts, window, run).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    rows = texts.join(shared.hint("shuffle_hash"), "doc_id")
-    passages = _passages(rows.select("doc_id", "row", F.col("text").cast("binary"), "anchors"), window, run)
+    passages = _passages(texts.where("doc_id is not null"), window, run)
     known = _known_windows(passages, window).groupBy("row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")
     )
