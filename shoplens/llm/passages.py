@@ -111,8 +111,17 @@ def _shared_anchors(docs: DataFrame, window: int, run: int) -> np.ndarray:
                 found = [np.unique(window_anchors(t.as_py().split(), window, run)) for t in texts]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
 
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.empty(0, np.int64)
+        for batch in batches:
+            sorted_anchors = np.concatenate([last, batch.column(0).to_numpy()])
+            last = sorted_anchors[-1:]
+            again = sorted_anchors[1:][sorted_anchors[1:] == sorted_anchors[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(again))], ["anchor"])
+
+    # almost all anchors differ, so sorting them beats counting them in hash tables
     rows = docs.select(F.col("text").cast("binary")).mapInArrow(anchors, "anchor long")
-    shared = rows.groupBy("anchor").count().where("count > 1")
+    shared = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "anchor long")
     bit = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
     marks = shared.groupBy(F.shiftright(bit, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63 as int))")).alias("bits")
