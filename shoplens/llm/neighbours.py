@@ -99,10 +99,11 @@ def first_graph(nodes: DataFrame, degree: int = DEGREE, seed: int = 5) -> DataFr
                 at = max(0, min(at, len(ids) - BLOCK))
                 yield _links([_nearest(ids[at : at + BLOCK], x[at : at + BLOCK], degree)])
 
+    schema = f"node long, x {nodes.schema['x'].dataType.simpleString()}, cell long, side double"
     found = None
     for n in range(ORDERINGS):
         planes = np.random.default_rng(seed + n).normal(size=(bits + 1, width)).astype(np.float32)
-        placed = nodes.select("node", "x").mapInArrow(places(planes), "node long, x array<float>, cell long, side double")
+        placed = nodes.select("node", "x").mapInArrow(places(planes), schema)
         placed = placed.repartitionByRange("cell", "side").sortWithinPartitions("cell", "side")
         links = placed.select("node", "x").mapInArrow(blocks, LINKS)
         found = links if found is None else found.union(links)

@@ -72,7 +72,7 @@ def rule_marks(rules: DataFrame) -> DataFrame:
 
     def step(state: Column, event: Column) -> Column:
         held = state["stack"]
-        after = F.when(event["open"].isNull(), F.slice(held, F.lit(1), F.size(held) - 1)).otherwise(
+        after = F.when(event["open"].isNull(), F.slice(held, F.lit(2), F.size(held) - 1)).otherwise(
             F.concat(F.array(event["open"]), held)
         )
         top = F.get(after, F.lit(0))
