@@ -146,7 +146,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(at, BATCH_DOCS)
-                texts = [table.decode(x.values.to_pylist()) if x.is_valid else None for x in part.column(column)]
+                texts = [table.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column(column)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [f.name for f in schema])
 
     return encoded.mapInArrow(run, schema)
