@@ -102,14 +102,16 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", verify: bool = False) -> DataFrame:
     """``docs`` with ``piece_ids`` added: the best-scored pieces of each whole text.
 
     Null and empty texts have no pieces.  Characters without a piece become
-    bytes.  A column that is named ``piece_ids`` already is replaced.
+    bytes.  With ``verify``, ``restored`` tells whether decoding the pieces gives
+    back the text, null counting as empty.  Columns with the new names are replaced.
     """
-    docs = docs.drop("piece_ids")
-    schema = docs.select("*", F.array(F.lit(0)).alias("piece_ids")).schema
+    docs = docs.drop("piece_ids", "restored")
+    new_columns = [F.array(F.lit(0)).alias("piece_ids"), F.lit(True).alias("restored")]
+    schema = docs.select("*", *new_columns[: 1 + verify]).schema
     column = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +128,11 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
                 ends = np.cumsum([0, *(len(c) // 4 for c in codes)])
                 ids = pa.array(np.frombuffer(b"".join(codes), "<i4"))
                 ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [f.name for f in schema])
+                columns = [*part.columns, ids]
+                if verify:
+                    decoded = (table.decode(np.frombuffer(c, "<i4").tolist()) for c in codes)
+                    columns.append(pa.array([d == (x.as_py() or "").encode() for d, x in zip(decoded, part.column(column))]))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema])
 
     return docs.mapInArrow(run, schema)
 

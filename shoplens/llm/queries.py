@@ -47,12 +47,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives back its text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = pieces.read_model()
-    decoded = pieces.decode_pieces(pieces.encode_texts(docs, model), model)
-    return decoded.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
-    )
+    encoded = pieces.encode_texts(docs, pieces.read_model(), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

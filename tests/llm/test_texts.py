@@ -16,7 +16,8 @@ from .conftest import made_up_text
 
 def test_encoding_restores_every_text(odd_docs):
     model = pieces.read_model()
-    rows = pieces.decode_pieces(pieces.encode_texts(odd_docs, model), model).collect()
+    rows = pieces.decode_pieces(pieces.encode_texts(odd_docs, model, verify=True), model).collect()
+    assert all(r.restored for r in rows)
     assert len(rows) == odd_docs.count()
     assert all(r.decoded == (r.text or "") and bool(r.piece_ids) == bool(r.text) for r in rows)
     assert pieces.encode_texts(odd_docs.where("false"), model).count() == 0
