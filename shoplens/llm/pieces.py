@@ -2,8 +2,8 @@
 
 A text is cut into words that begin with their spaces.  The distinct words of a batch
 are sorted, which lays them out like a trie walked depth-first: neighbours share a
-prefix, and the best scores up to the end of that prefix are kept instead of computed
-again.  Decoding joins the pieces' bytes and gives back the exact text.
+prefix, and the best scores and pieces up to the end of that prefix are kept instead of
+computed again.  Decoding joins the pieces' bytes and gives back the exact text.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class PieceTable:
         kinds = proto.ModelProto.SentencePiece
         ranks = spec.trainer_spec.model_type == proto.TrainerSpec.BPE
         self.prefix = " " if spec.normalizer_spec.add_dummy_prefix else ""
-        self.ids: dict[str, int] = {}
+        self.codes: dict[str, bytes] = {}
         self.scores: dict[str, float] = {}
         self.bytes: list[bytes] = []
         self.byte_ids = [-1] * 256
@@ -51,44 +51,59 @@ class PieceTable:
                 self.bytes.append(bytes([value]))
             elif p.type in (kinds.NORMAL, kinds.USER_DEFINED):
                 text = p.piece.replace(MARK, " ")
-                self.ids[text], self.scores[text] = n, -log(2.7 - p.score) if ranks else p.score
+                self.codes[text] = n.to_bytes(4, "little")
+                self.scores[text] = -log(2.7 - p.score) if ranks else p.score
                 self.bytes.append(text.encode())
             else:
                 self.bytes.append(b"")
         if -1 in self.byte_ids:
             raise ValueError("the model has no byte fallback, so texts can't be restored exactly")
-        self.longest = max(map(len, self.ids), default=1)
+        # by the last three characters, how long the pieces are that end so
+        ends: dict[str, set[int]] = {}
+        for piece in self.scores:
+            if len(piece) > 2:
+                ends.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {end: tuple(sorted(lengths)) for end, lengths in ends.items()}
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # spaces begin a word; a line break stands alone where no piece joins it to others
-        alone = not any("\n" in p and len(p) > 1 for p in self.ids)
-        crossing = any(" " in p.lstrip(" ") for p in self.ids)
+        alone = not any("\n" in p and len(p) > 1 for p in self.scores)
+        crossing = any(" " in p.lstrip(" ") for p in self.scores)
         self.words = re.compile(r"(?s).+" if crossing else r" *[^ \n]+| +|\n" if alone else r" *[^ ]+| +")
 
     def encode_sorted(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each of the sorted ``words``, as little-endian 32-bit numbers."""
-        scores, longest, get = self.scores, self.longest, self.scores.get
-        best, begin, last = [0.0], [0], ""
+        unknown, get, lengths = self.unknown, self.scores.get, self.lengths.get
+        best, codes, last = [0.0], [b""], ""
         for word in words:
             same = 0
             for a, b in zip(word, last):
                 if a != b:
                     break
                 same += 1
-            del best[same + 1 :], begin[same + 1 :]
+            del best[same + 1 :], codes[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                top, where = best[end - 1] + scores.get(word[end - 1], self.unknown), end - 1
-                for at in range(max(0, end - longest), end - 1):
-                    score = get(word[at:end])
-                    if score is not None and best[at] + score > top:
-                        top, where = best[at] + score, at
+                where = end - 1
+                top = best[where] + get(word[where], unknown)
+                if end > 1:
+                    score = get(word[end - 2 : end])
+                    if score is not None and best[end - 2] + score > top:
+                        where = end - 2
+                        top = best[where] + score
+                    for length in lengths(word[end - 3 : end], ()) if end > 2 else ():
+                        at = end - length
+                        if at < 0:
+                            break
+                        score = get(word[at:end])
+                        if score is not None and best[at] + score > top:
+                            top, where = best[at] + score, at
                 best.append(top)
-                begin.append(where)
-            last, found, end = word, [], len(word)
-            while end:
-                piece = word[begin[end] : end]
-                found.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-                end = begin[end]
-            yield np.array([i for ids in reversed(found) for i in ids], "<i4").tobytes()
+                piece = word[where:end]
+                codes.append(codes[where] + (self.codes.get(piece) or self._spelled(piece)))
+            last = word
+            yield codes[-1]
+
+    def _spelled(self, text: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in text.encode()], "<i4").tobytes()
 
     def decode(self, ids: list[int]) -> bytes:
         text = b"".join(map(self.bytes.__getitem__, ids))
