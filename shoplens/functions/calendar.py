@@ -64,12 +64,12 @@ def year_month(d: Column | str) -> Column:
 def shift_time(t: Column | str, days: int = 0, hours: int = 0) -> Column:
     """Add (or with negative values subtract) whole days and hours.
 
-    A date plus whole days stays a date; anything with hours becomes a
-    timestamp without time zone.
+    A date plus whole days stays a date and a timestamp keeps its time of day;
+    anything with hours becomes a timestamp without time zone.
     """
     t = _col(t)
     if hours == 0:
-        return F.date_add(t, days)
+        return t + F.expr(f"INTERVAL '{int(days)}' DAY")
     return t.cast("timestamp_ntz") + F.make_dt_interval(F.lit(days), F.lit(hours))
 
 

@@ -106,6 +106,12 @@ def stock_value_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.stock_value_by_product(s.stock, s.products)
 
 
+def open_return_windows(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """Orders that can still be returned, and when each return window closes."""
+    s = _src(spark, source_dir)
+    return returns.open_return_windows(s.orders, s.returns, **params)
+
+
 def returns_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rows, refunds and fees per exact reason text."""
     return A.returns_by_reason(_src(spark, source_dir).returns)
@@ -197,31 +203,37 @@ def order_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame
     return star.order_calendar_attributes(_src(spark, source_dir).orders)
 
 
-def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def _written_view(view: DataFrame, name: str, target: str) -> DataFrame:
+    """Replace view ``name`` under ``target`` and read it back."""
+    view.write.mode("overwrite").parquet(f"{target}/{name}")
+    return view.sparkSession.read.schema(view.schema).parquet(f"{target}/{name}")
+
+
+def daily_kpis(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Daily view: revenue, order rows, distinct buyers, profit and units."""
-    return views.daily_kpis(_src(spark, source_dir).orders)
+    return _written_view(views.daily_kpis(_src(spark, source_dir).orders), "daily_kpis", target or _out(spark, source_dir, "views"))
 
 
-def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_kpis(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly view: revenue, order rows and profit."""
-    return views.monthly_kpis(_src(spark, source_dir).orders)
+    return _written_view(views.monthly_kpis(_src(spark, source_dir).orders), "monthly_kpis", target or _out(spark, source_dir, "views"))
 
 
-def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_performance(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Segment and region view: revenue, distinct buyers and order pairs."""
     s = _src(spark, source_dir)
-    return views.segment_performance(s.orders, s.customers)
+    return _written_view(views.segment_performance(s.orders, s.customers), "segment_performance", target or _out(spark, source_dir, "views"))
 
 
-def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Category and subcategory view: revenue, units and order pairs."""
     s = _src(spark, source_dir)
-    return views.category_performance(s.orders, s.products)
+    return _written_view(views.category_performance(s.orders, s.products), "category_performance", target or _out(spark, source_dir, "views"))
 
 
-def hourly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_trends(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Hour-of-day view: mean order revenue and order rows."""
-    return views.hourly_trends(_src(spark, source_dir).orders)
+    return _written_view(views.hourly_trends(_src(spark, source_dir).orders), "hourly_trends", target or _out(spark, source_dir, "views"))
 
 
 # --------------------------------------------------------------- measures ---

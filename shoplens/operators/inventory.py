@@ -11,17 +11,19 @@ def stock_alerts(stock: DataFrame, products: DataFrame) -> DataFrame:
     point, with the level of alert.
 
     The latest snapshot of each product is taken with ``max_by`` (a partial
-    aggregate, so no sort of the snapshot table).  ``alert`` is
+    aggregate, so no sort of the snapshot table); of two that differ on one
+    day, the one with less stock counts.  ``alert`` is
     ``out_of_stock`` at 0, ``below_safety`` at or below the safety stock and
     ``reorder`` at or below the reorder point.  Products missing from the
     catalogue keep their row with a null name and category.
     """
+    latest_first = F.struct("snapshot_date", -F.col("stock_level"), "reorder_point", "safety_stock")
     latest = (
         stock.where(F.col("product_id").isNotNull() & F.col("stock_level").isNotNull())
         .groupBy("product_id")
         .agg(
             F.max("snapshot_date").alias("snapshot_date"),
-            F.max_by(F.struct("stock_level", "reorder_point", "safety_stock"), "snapshot_date").alias("s"),
+            F.max_by(F.struct("stock_level", "reorder_point", "safety_stock"), latest_first).alias("s"),
         )
         .select("product_id", "snapshot_date", "s.*")
     )
@@ -43,9 +45,9 @@ def stock_alerts(stock: DataFrame, products: DataFrame) -> DataFrame:
 
 STOCK_ALERTS_SQL = """
 WITH s AS (SELECT * FROM stock_levels WHERE product_id IS NOT NULL AND stock_level IS NOT NULL),
-l AS (SELECT product_id, MAX(snapshot_date) AS snapshot_date FROM s GROUP BY product_id),
-x AS (SELECT s.product_id, s.snapshot_date, s.stock_level, s.reorder_point, s.safety_stock
-      FROM s JOIN l ON s.product_id = l.product_id AND s.snapshot_date = l.snapshot_date),
+x AS (SELECT product_id, snapshot_date, stock_level, reorder_point, safety_stock FROM s
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY snapshot_date DESC NULLS LAST, stock_level,
+                                 reorder_point DESC NULLS LAST, safety_stock DESC NULLS LAST) = 1),
 a AS (SELECT *, CASE WHEN stock_level = 0 THEN 'out_of_stock' WHEN stock_level <= safety_stock THEN 'below_safety'
                      WHEN stock_level <= reorder_point THEN 'reorder' END AS alert FROM x)
 SELECT a.product_id, p.product_name, p.category, a.snapshot_date, a.stock_level, a.reorder_point, a.safety_stock, a.alert

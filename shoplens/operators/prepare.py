@@ -12,12 +12,6 @@ from shoplens.functions import money, round_money
 from shoplens.operators.ranking import rank_with_running_total
 from shoplens.operators.timepoint import parse_date
 
-# A capped sample is taken with a per-partition top-k when the final merge,
-# which holds ``cap`` rows from every shuffle partition in one task, stays
-# under this many rows; larger or uncapped samples use the bucketed global
-# rank, which never gathers rows into one task.
-TOP_K_MERGE_LIMIT = 2_000_000
-
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, cost and profit of each order line from catalogue prices.
@@ -99,8 +93,8 @@ def sample_orders(orders: DataFrame, fraction: float = 0.05, cap: int | None = 5
     distinct order ids, chosen by the smallest seeded hash of the order id.
 
     The hash depends only on the seed and the id, so the sample does not
-    depend on partitioning and any order can be chosen.  Small capped sizes
-    use a per-partition top-k; others the bucketed global rank.
+    depend on partitioning and any order can be chosen.  A capped sample is a
+    top-k, one without a cap uses the bucketed global rank.
     """
     distinct = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.first("order_date").alias("order_date"), F.first("revenue").alias("revenue")
@@ -110,8 +104,7 @@ def sample_orders(orders: DataFrame, fraction: float = 0.05, cap: int | None = 5
     if cap is not None:
         size = F.least(size, F.lit(cap))
     keyed = distinct.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id")))
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if cap is not None and cap * partitions <= TOP_K_MERGE_LIMIT:
+    if cap is not None:
         top = keyed.orderBy("_h", "order_id").limit(cap)
         ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy("_h", "order_id")))
     else:

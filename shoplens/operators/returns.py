@@ -1,11 +1,11 @@
-"""Return rates of product categories."""
+"""Return rates, reasons and open return windows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import money, pct, sum0
+from shoplens.functions import money, pct, shift_time, sum0
 
 
 def return_rate_by_category(orders: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def returns_by_reason_normalized(returns: DataFrame) -> DataFrame:
     surrounding white space dropped and inner runs of spaces or other
     separators turned into one underscore ("Changed Mind" -> changed_mind).
     Null reasons form one row with a null reason."""
-    reason = F.regexp_replace(F.lower(F.regexp_replace(F.col("reason"), r"^\\s+|\\s+$", "")), r"[^a-z0-9]+", "_")
+    reason = F.regexp_replace(F.lower(F.regexp_replace(F.col("reason"), r"^\s+|\s+$", "")), r"[^a-z0-9]+", "_")
     per_reason = returns.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("return_count"),
         money(sum0("refund_amount")).alias("refund_total"),
@@ -92,3 +92,29 @@ SELECT reason, return_count, refund_total, fee_total,
   CAST(return_count AS DOUBLE) / (SELECT COUNT(*) FROM order_returns) * 100.0 AS return_share_pct
 FROM g
 """
+
+
+def open_return_windows(
+    orders: DataFrame, returns: DataFrame, as_of: str = "2025-12-31 00:00:00", days: int = 30, hours: int = 0
+) -> DataFrame:
+    """Orders placed by ``as_of`` whose return window is still open then, with
+    the moment it closes.  Returned orders and orders without a time or an id
+    are left out; an order that was sent twice counts once."""
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    placed = F.col("order_timestamp").cast("timestamp_ntz")
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", placed.alias("order_timestamp"), shift_time(placed, days, hours).alias("closes_at"), "revenue")
+        .where((F.col("order_timestamp") <= moment) & (F.col("closes_at") > moment))
+        .dropDuplicates(["order_id"])
+        .join(returns.select("order_id"), "order_id", "left_anti")
+    )
+
+
+OPEN_RETURN_WINDOWS_SQL = """
+SELECT DISTINCT order_id, order_timestamp, order_timestamp + INTERVAL 30 DAY AS closes_at, revenue
+FROM shop_orders
+WHERE order_timestamp <= TIMESTAMP '2025-12-31 00:00:00'
+  AND order_timestamp + INTERVAL 30 DAY > TIMESTAMP '2025-12-31 00:00:00'
+  AND order_id NOT IN (SELECT order_id FROM order_returns WHERE order_id IS NOT NULL)
+"""

@@ -41,6 +41,7 @@ def cluster_by_date(orders: DataFrame, target: str, partitions: int | None = Non
         .repartitionByRange(n, F.col("order_date").asc_nulls_first())
         .sortWithinPartitions(F.col("order_date").asc_nulls_first())
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(FACT_MONTH)
         .parquet(target)
     )
@@ -56,12 +57,15 @@ def bucket_by_key(
 ) -> DataFrame:
     """Write the orders as a table bucketed and sorted by ``key`` (customer_id
     or product_id) at ``path``; rows of one key share a bucket, null keys
-    included.  Returns the table read back."""
+    included.  Tasks take ranges of (bucket, key, order), so the files of a
+    bucket follow each other in key order and a hot key spreads over several
+    tasks.  Returns the table read back."""
     if key not in ("customer_id", "product_id"):
         raise ValueError("key must be customer_id or product_id")
     spark = orders.sparkSession
     (
-        orders.write.mode("overwrite")
+        orders.repartitionByRange(F.pmod(F.hash(key), F.lit(buckets)), key, "order_id")
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
@@ -124,9 +128,10 @@ def precompute_benchmarks(sources, target: str, input_paths: list[str]) -> DataF
     """Compute and store the five benchmark results under ``target`` with a
     fingerprint of ``input_paths``; returns (result_name, row_count)."""
     spark = sources.spark
+    # taken first: a source that changes meanwhile then counts as changed
+    stamp = spark.createDataFrame([(_input_fingerprint(sources, input_paths),)], "fingerprint string")
     for name, df in benchmark_results(sources).items():
         df.write.mode("overwrite").parquet(f"{target}/{name}")
-    stamp = spark.createDataFrame([(_input_fingerprint(sources, input_paths),)], "fingerprint string")
     stamp.coalesce(1).write.mode("overwrite").json(f"{target}/_fingerprint")
     rows = [
         spark.read.parquet(f"{target}/{name}")

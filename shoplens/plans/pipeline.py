@@ -93,6 +93,15 @@ def _mark(spark: SparkSession, target: str, step: str, stamp: str) -> None:
     )
 
 
+STEPS = ("ingest", "star", "measures", "publish")
+
+
+def _begin(spark: SparkSession, target: str, step: str) -> None:
+    """Void the marks of ``step`` and all later ones before their tables change."""
+    for later in STEPS[STEPS.index(step) :]:
+        _mark(spark, target, later, "")
+
+
 def full_refresh(
     spark: SparkSession,
     raw_paths: dict[str, str],
@@ -102,27 +111,31 @@ def full_refresh(
 ) -> DataFrame:
     """Run the whole batch job into ``target`` and return (table_name,
     row_count) of the ten published tables."""
-    as_of_text = parse_as_of(as_of).isoformat()
-    stamp = fingerprint(spark, *raw_paths.values()) + "|" + as_of_text
+    inputs = fingerprint(spark, *raw_paths.values())
+    stamp = f"{inputs}|{parse_as_of(as_of).isoformat()}"
 
-    if not _done(spark, target, "ingest", stamp):
+    if not _done(spark, target, "ingest", inputs):
+        _begin(spark, target, "ingest")
         ingest_sources(spark, raw_paths, f"{target}/staging", fmt)
-        _mark(spark, target, "ingest", stamp)
+        _mark(spark, target, "ingest", inputs)
     sources = TypedSources(spark, f"{target}/staging/typed")
 
     warehouse = f"{target}/warehouse"
-    if not _done(spark, target, "star", stamp):
+    if not _done(spark, target, "star", inputs):
+        _begin(spark, target, "star")
         build_star_schema(sources, warehouse)
-        _mark(spark, target, "star", stamp)
+        _mark(spark, target, "star", inputs)
 
     # One scan of the orders feeds the measures and three of the views.
     grains = M.OrderGrains(sources.orders, shared_scan=True)
     if not _done(spark, target, "measures", stamp):
+        _begin(spark, target, "measures")
         M.all_measures(sources, as_of, grains=grains).write.mode("overwrite").parquet(f"{target}/staging/measures")
         _mark(spark, target, "measures", stamp)
     measures = spark.read.parquet(f"{target}/staging/measures")
 
     if not _done(spark, target, "publish", stamp):
+        _begin(spark, target, "publish")
         publish_warehouse(sources, warehouse, as_of, measures=measures, star_dir=warehouse, grains=grains)
         _mark(spark, target, "publish", stamp)
 

@@ -97,18 +97,15 @@ REPORT_DATE_BOUNDS_SQL = "SELECT MIN(order_date) AS min_date, MAX(order_date) AS
 
 
 def revenue_by_day_type(orders: DataFrame) -> DataFrame:
-    """Weekend against weekday revenue."""
-    return (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy(day_type("order_date").alias("day_type"))
-        .agg(money_sum("revenue").alias("revenue"))
-    )
+    """Weekend against weekday revenue; rows without a date count as weekday."""
+    kind = F.coalesce(day_type("order_date"), F.lit("Weekday"))
+    return orders.groupBy(kind.alias("day_type")).agg(money_sum("revenue").alias("revenue"))
 
 
 REPORT_REVENUE_BY_DAY_TYPE_SQL = """
 SELECT CASE WHEN isodow(order_date) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
   CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) AS revenue
-FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1
+FROM shop_orders GROUP BY 1
 """
 
 

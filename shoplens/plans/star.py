@@ -100,7 +100,8 @@ def write_table(
     """Replace table ``name`` stored as Parquet at ``target/<name>``; with
     ``database`` it is also registered in the session catalog as
     ``database.name``."""
-    writer = df.write.mode("overwrite")
+    # the whole table is replaced, months that the new rows lack included
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if database:
