@@ -24,7 +24,7 @@ ORDERINGS = 4
 BLOCK = 256
 ROUNDS = 4
 LEAST_GAIN = 0.002
-BEAM = 40
+BEAM = 400
 START_NODES = 64
 LOCAL = 64
 OFFERS = 5
@@ -175,13 +175,15 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: i
     new = same.select("query_id", F.explode(entry).alias("node"))
     state = None
     best = Window.partitionBy("query_id").orderBy("distance", "node")
+    ways = graph.select("node", "other")
+    ways = saved(ways.union(ways.select("other", "node")), "ways")  # links lead both ways
     while True:
         measured = new.join(nodes, "node").join(queries, "query_id")
         measured = measured.select("query_id", "node", _distance(F.col("x"), F.col("q")).alias("distance"), F.lit(False).alias("opened"))
         state = measured if state is None else state.withColumn("opened", F.lit(True)).union(measured)
         state = saved(state.withColumn("r", F.row_number().over(best)).where(F.col("r") <= beam).drop("r"), "beam")
         opened = state.where("not opened")
-        new = opened.select("query_id", "node").join(graph, "node").select("query_id", F.col("other").alias("node")).distinct()
+        new = opened.select("query_id", "node").join(ways, "node").select("query_id", F.col("other").alias("node")).distinct()
         new = saved(new.join(state, ["query_id", "node"], "left_anti"), "frontier")
         if new.isEmpty():
             return state.select("query_id", "node", "distance")
