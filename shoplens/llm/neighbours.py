@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
 
-DEGREE = 16
+DEGREE = 32
 ORDERINGS = 4
 BLOCK = 256
-ROUNDS = 4
+ROUNDS = 6
 LEAST_GAIN = 0.002
-BEAM = 400
+BEAM = 128
 START_NODES = 64
-LOCAL = 64
-OFFERS = 5
+LOCAL = 128
+OFFERS = 10
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -111,20 +111,25 @@ def first_graph(nodes: DataFrame, degree: int = DEGREE, seed: int = 5) -> DataFr
 
 
 def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (centre, node, x) sorted by centre: nearest others among those around a centre."""
+    """Rows (centre, node, x, reach) sorted by centre: nearest others among those around a centre.
+
+    Only links shorter than the node's reach, its longest present one, are offered.
+    """
     held: list[tuple] = []
     rest: tuple | None = None
 
-    def compare(centre: np.ndarray, ids: np.ndarray, x: np.ndarray) -> Iterator[tuple]:
+    def compare(centre: np.ndarray, ids: np.ndarray, x: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
         edges = np.flatnonzero(np.diff(centre)) + 1
         for lo, hi in zip([0, *edges.tolist()], [*edges.tolist(), len(centre)]):
             for at in range(lo, hi, LOCAL):  # much-linked centres are compared in blocks
                 end = min(hi, at + LOCAL)
                 if end - at > 1:
-                    yield _nearest(ids[at:end], x[at:end], OFFERS)
+                    node, other, gap = _nearest(ids[at:end], x[at:end], OFFERS)
+                    shorter = gap < np.repeat(reach[at:end], len(gap) // (end - at))
+                    yield node[shorter], other[shorter], gap[shorter]
 
     for batch in batches:
-        now = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2)))
+        now = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2)), batch.column(3).to_numpy())
         if rest is not None and len(rest[0]):
             now = tuple(np.concatenate(c) for c in zip(rest, now))
         if not len(now[0]):
@@ -147,9 +152,11 @@ def nn_descent(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) ->
     graph = first_graph(nodes, degree)
     length = graph.agg(F.sum(F.sqrt("gap"))).first()[0] or 0.0
     for _ in range(rounds):
+        full = F.when(F.count("*") == degree, F.max("gap")).otherwise(float("inf"))
+        placed = nodes.select("node", "x").join(graph.groupBy("node").agg(full.alias("reach")), "node")
         around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"))
         around = around.union(graph.select(F.col("other"), F.col("node"))).distinct()
-        around = around.join(nodes.select("node", "x"), "node").select("centre", "node", "x")
+        around = around.join(placed, "node").select("centre", "node", "x", "reach")
         offers = around.repartition("centre").sortWithinPartitions("centre").mapInArrow(_compare_around, LINKS)
         graph = saved(_closest(graph.union(offers), degree), "graph")
         before, length = length, graph.agg(F.sum(F.sqrt("gap"))).first()[0] or 0.0
@@ -182,11 +189,11 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: i
         measured = measured.select("query_id", "node", _distance(F.col("x"), F.col("q")).alias("distance"), F.lit(False).alias("opened"))
         state = measured if state is None else state.withColumn("opened", F.lit(True)).union(measured)
         state = saved(state.withColumn("r", F.row_number().over(best)).where(F.col("r") <= beam).drop("r"), "beam")
-        opened = state.where("not opened")
-        new = opened.select("query_id", "node").join(ways, "node").select("query_id", F.col("other").alias("node")).distinct()
-        new = saved(new.join(state, ["query_id", "node"], "left_anti"), "frontier")
-        if new.isEmpty():
+        unopened = state.where("not opened")
+        if unopened.isEmpty():
             return state.select("query_id", "node", "distance")
+        new = unopened.select("query_id", "node").join(ways, "node").select("query_id", F.col("other").alias("node")).distinct()
+        new = new.join(state, ["query_id", "node"], "left_anti")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
