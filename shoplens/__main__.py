@@ -37,7 +37,6 @@ def main(argv: list[str] | None = None) -> None:
     stream = sub.add_parser("stream", help="keep the streaming views current")
     stream.add_argument("feed_dir")
     stream.add_argument("out_dir")
-    stream.add_argument("--late-after", default=None, help="watermark delay, e.g. '30 days'")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -51,8 +50,8 @@ def main(argv: list[str] | None = None) -> None:
         sinks = {name: f"{args.out_dir}/{name}" for name in ("daily_kpis", "hourly_orders", "fact_versions")}
         ckpt = {name: checkpoint_for(spark, sink) for name, sink in sinks.items()}
         running = (
-            daily_kpis.start_daily_kpis(feed, sinks["daily_kpis"], ckpt["daily_kpis"], False, args.late_after)
-            + hourly.start_hourly_orders(feed, sinks["hourly_orders"], ckpt["hourly_orders"], args.late_after, False)
+            daily_kpis.start_daily_kpis(feed, sinks["daily_kpis"], ckpt["daily_kpis"], False)
+            + hourly.start_hourly_orders(feed, sinks["hourly_orders"], ckpt["hourly_orders"], False)
             + fact_merge.start_fact_merge(feed, sinks["fact_versions"], ckpt["fact_versions"], False)
         )
         spark.streams.awaitAnyTermination()

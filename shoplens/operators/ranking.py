@@ -3,46 +3,60 @@
 A window ordered over the whole table (``Window.orderBy(...)`` with no
 partition) sends every row to one task.  Here the rows are first split into
 ordered value ranges ("buckets") whose boundaries are approximate quantiles of
-the value, computed once as a scalar subquery.  Ranks and running totals are
-then computed inside each bucket by an ordinary partitioned window, and each
-bucket adds the row count and value sum of all buckets before it.  The result
-is exact whatever the boundaries are, because every bucket holds a contiguous
-range of the ordering and ties of the value never straddle two buckets.
-The per-bucket offsets form a table of at most ``buckets`` rows (256 at
-most), a proven bound, so it is broadcast.
+the value, computed once as a scalar subquery.  A value so frequent that it
+fills several buckets is split further by ranges of the key, which orders its
+ties.  Ranks and running totals are then computed inside each bucket by an
+ordinary partitioned window, and each bucket adds the row count and value sum
+of all buckets before it.  The result is exact whatever the boundaries are,
+because every bucket holds a contiguous range of the ordering.  The per-bucket
+offsets form a table of at most twice ``buckets`` rows, so it is broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-MIN_BUCKETS = 64
-MAX_BUCKETS = 256
+from pyspark.sql import types as T
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count following the session's shuffle partition count, between
-    64 and 256: each bucket is one window task, and the per-row lookup
-    sorts the boundary array, so more buckets cost more per row."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, partitions))
+    """One bucket per shuffle partition of the session, so ranking spreads over the whole cluster."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _below(bounds: Column, v: Column) -> Column:
+    """How many of ``bounds`` lie below ``v``."""
+    return F.array_position(F.sort_array(F.concat(bounds, F.array(v))), v) - 1
 
 
-def _bucket_of(df: DataFrame, value: str, buckets: int) -> Column:
-    """Bucket 0 holds the largest values; ties always share a bucket.
+def _with_bucket(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
+    """``df`` with ``_bucket``, ascending in the order of value descending, key ascending.
 
-    The bucket is the number of quantile boundaries at or above the value,
-    read as the value's position in the sorted array of boundaries plus the
-    value itself.  The boundary array is one scalar subquery, evaluated once.
+    A value that repeats among the quantile boundaries fills more than one
+    bucket; its rows get as many key ranges as it has boundaries.  Decimals too
+    large to be told apart as doubles are never split by key.
     """
     if buckets <= 1:
-        return F.lit(0)
-    v = F.col(value).cast("double")
+        return df.withColumn("_bucket", F.lit(0).cast("bigint"))
+    v, k = F.col(value).cast("double"), F.col(key).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(v, fractions, 10000)).scalar()
-    below = F.array_position(F.sort_array(F.concat(bounds, F.array(v))), v) - 1
-    return F.coalesce(F.lit(buckets - 1) - below, F.lit(0)).cast("int")
+    values = F.percentile_approx(v, fractions, 10000)
+    bounds = df.agg(
+        F.struct(
+            values.alias("values"),
+            F.transform(values, lambda b: -b).alias("negated"),
+            F.percentile_approx(k, fractions, 10000).alias("keys"),
+        )
+    ).scalar()
+    kind = df.schema[value].dataType
+    exact = F.abs(v) < float(2**53) / 10 ** (kind.scale if isinstance(kind, T.DecimalType) else 0)
+    below = _below(bounds["values"], v)
+    above = _below(bounds["negated"], -v)
+    placed = df.withColumn("_below", below).withColumn("_equal", F.lit(buckets - 1) - below - above)
+    part = F.floor(_below(bounds["keys"], k) * F.col("_equal") / buckets)
+    part = F.when((F.col("_equal") > 1) & exact, F.coalesce(part, F.lit(0))).otherwise(buckets)
+    code = (F.lit(buckets) - F.col("_below")) * (buckets + 1) + part
+    return placed.withColumn("_bucket", code.cast("bigint")).drop("_below", "_equal")
 
 
 def rank_with_running_total(
@@ -59,10 +73,10 @@ def rank_with_running_total(
     total of ``value`` in that order, and with ``count_col`` the number n of
     ranked rows on every row.
 
-    ``value`` must not be null.  ``buckets`` defaults to ``default_buckets``.
+    ``key`` is a number; ``value`` must not be null.  ``buckets`` defaults to ``default_buckets``.
     """
     buckets = buckets or default_buckets(df)
-    bucketed = df.withColumn("_bucket", _bucket_of(df, value, buckets))
+    bucketed = _with_bucket(df, key, value, buckets)
     in_bucket = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(key).asc())
     cols = [F.row_number().over(in_bucket).alias("_rn")]
     stats = [F.count(F.lit(1)).alias("_n")]

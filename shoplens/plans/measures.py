@@ -340,6 +340,11 @@ def _part_products(i: Inputs) -> DataFrame:
     )
 
 
+def _part_assortment(i: Inputs) -> DataFrame:
+    """The number of products sold, for groups that need no ranking."""
+    return i.g.by_product.agg(F.count(F.lit(1)).alias("n_products"))
+
+
 def _part_days(i: Inputs) -> DataFrame:
     """Day-grain figures, month-grain growth and pooled months in one aggregate.
 
@@ -444,6 +449,7 @@ PARTS = {
     "totals": _part_totals,
     "buyers": _part_buyers,
     "products": _part_products,
+    "assortment": _part_assortment,
     "days": _part_days,
     "categories": _part_categories,
     "stock": _part_stock,
@@ -455,7 +461,7 @@ PARTS = {
 
 GROUP_PARTS = {
     "financial": ["totals"],
-    "sales": ["totals", "buyers", "products"],
+    "sales": ["totals", "buyers", "assortment"],
     "customer": ["totals", "buyers", "spend"],
     "growth": ["days"],
     "ytd": ["days"],
@@ -582,6 +588,8 @@ def measure_groups(inputs: Inputs, groups: list[str]) -> DataFrame:
         for part in GROUP_PARTS[group]:
             if part not in needed:
                 needed.append(part)
+    if "products" in needed and "assortment" in needed:
+        needed.remove("assortment")  # the ranking counts the products too
     row = combine(*[PARTS[name](inputs) for name in needed])
     return row.select(*[e for group in groups for e in _exprs(group)])
 

@@ -8,6 +8,7 @@ import json
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def is_missing_path(error: AnalysisException) -> bool:
@@ -32,10 +33,14 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when the path does not exist."""
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when the path does not exist.
+
+    With a ``schema``, a folder that holds no files yet is an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if is_missing_path(error):
             return None

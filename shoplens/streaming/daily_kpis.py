@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import money, sum0
-from shoplens.functions.calendar import wall_clock_to_instant
 from shoplens.schemas import MONEY
 from shoplens.streaming.feed import latest_versions, write_batch_version
 
@@ -44,15 +43,11 @@ def start_daily_kpis(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    late_after: str | None = None,
 ):
     """Start the two queries; returns them.
 
-    By default every (day, buyer) pair stays in state, so rows of any
-    lateness are counted exactly.  ``late_after`` (for example "30 days")
-    adds a watermark on the order day that evicts pairs of days older than
-    that from the de-duplication state; rows later than the watermark are
-    then no longer counted as buyers.
+    Every (day, buyer) pair stays in state, so rows of any lateness are
+    counted exactly.
     """
     dated = orders_stream.where(F.col("order_date").isNotNull())
     sums = dated.groupBy("order_date").agg(
@@ -62,14 +57,7 @@ def start_daily_kpis(
         sum0("quantity").cast("bigint").alias("quantity"),
     )
     pairs = dated.where(F.col("customer_id").isNotNull()).select("order_date", "customer_id")
-    if late_after:
-        pairs = (
-            pairs.withColumn("day_start", wall_clock_to_instant(F.col("order_date").cast("timestamp_ntz")))
-            .withWatermark("day_start", late_after)
-            .dropDuplicates(["order_date", "customer_id", "day_start"])
-        )
-    else:
-        pairs = pairs.dropDuplicates(["order_date", "customer_id"])
+    pairs = pairs.dropDuplicates(["order_date", "customer_id"])
     buyers = pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("customer_count"))
     started = []
     for name, frame in (("sums", sums), ("buyers", buyers)):

@@ -15,6 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.schemas import ORDERS_SCHEMA
 from shoplens.session import checkpoint_root
@@ -49,7 +50,8 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], schema) ->
     ``max_by`` over the batch id is a hash aggregate with a map-side partial
     step, so no sort of all versions is needed.
     """
-    versions = read_parquet_if_exists(spark, path)
+    stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+    versions = read_parquet_if_exists(spark, path, stored)
     if versions is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]

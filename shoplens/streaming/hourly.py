@@ -2,11 +2,8 @@
 
 Event time is ``order_timestamp``.  The state holds one row per one-hour
 window, so it grows with the calendar (24 rows a day), never with the data
-volume; by default no watermark is set and a row of any lateness still
-updates its window, so nothing is dropped.  ``late_after`` (for example
-"30 days", longer than the three weeks rows usually lag) adds a watermark
-that evicts older windows from state when bounded state matters more than
-very late rows.  The query runs in update mode into an idempotent versioned
+volume; no watermark is set and a row of any lateness still updates its
+window, so nothing is dropped.  The query runs in update mode into an idempotent versioned
 sink, so every window is current after each micro-batch and a restart from
 the checkpoint neither loses nor repeats rows.
 """
@@ -35,14 +32,11 @@ def start_hourly_orders(
     orders_stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    late_after: str | None = None,
     available_now: bool = True,
 ):
     events = orders_stream.where(F.col("order_timestamp").isNotNull()).withColumn(
         "event_time", wall_clock_to_instant("order_timestamp")
     )
-    if late_after:
-        events = events.withWatermark("event_time", late_after)
     hourly = events.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("order_count"), money(sum0("revenue")).alias("revenue")
     ).select(instant_to_wall_clock("window.start").alias("window_start"), "order_count", "revenue")

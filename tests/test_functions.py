@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from shoplens.functions import (
     round_money,
     safe_ratio,
 )
+from shoplens.operators import ranking
 from shoplens.operators.ranking import rank_with_running_total, top_fraction
 
 
@@ -72,6 +74,17 @@ def test_bucketed_rank_equals_a_single_window(spark):
         assert {r.product_id: (r.rank, r.cumulative) for r in got} == expected
 
 
+@pytest.mark.parametrize("keys", [range(6000), [7 * i for i in range(6000)]])
+def test_ranking_splits_a_value_that_most_rows_share(spark, keys):
+    rows = [(k, Decimal(5) if i % 4 else Decimal(i % 10)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "product_id long, revenue decimal(18,2)")
+    ranked = rank_with_running_total(df, "product_id", "revenue", buckets=16).orderBy("rank").collect()
+    assert [r.rank for r in ranked] == list(range(1, len(rows) + 1))
+    assert [(r.product_id, r.revenue) for r in ranked] == sorted(rows, key=lambda r: (-r[1], r[0]))
+    sizes = ranking._with_bucket(df, "product_id", "revenue", 16).groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) < len(rows) / 6
+
+
 def test_top_fraction_rounds_down(spark):
     df = spark.createDataFrame([(i, Decimal(i)) for i in range(1, 20)], "product_id long, revenue decimal(18,2)")
     ranked = rank_with_running_total(df, "product_id", "revenue")

@@ -8,7 +8,7 @@ from shoplens.plans.views import daily_kpis
 from shoplens.sources.tables import load_sources
 from shoplens.streaming.daily_kpis import daily_kpis_table, start_daily_kpis
 from shoplens.streaming.fact_merge import merged_fact, start_fact_merge
-from shoplens.streaming.feed import order_stream, run_to_completion
+from shoplens.streaming.feed import checkpoint_for, order_stream, run_to_completion
 from shoplens.streaming.hourly import hourly_orders_table, start_hourly_orders
 from tests.conftest import assert_same_rows, data_dir
 
@@ -122,8 +122,7 @@ def test_stream_job_restarts_when_its_sink_is_gone(spark, scratch_dir):
     assert first == again == fresh == expected
 
 
-def test_hourly_stream_with_watermark_on_an_in_order_feed(spark, scratch_dir):
-    # The regular tables arrive at most about three weeks late, inside the bound.
+def test_hourly_stream_over_several_batches(spark, scratch_dir):
     orders = load_sources(spark, data_dir("sf0.01")).orders
     indexed = orders.coalesce(1).withColumn("_i", F.monotonically_increasing_id())
     size = orders.count() // 4 + 1
@@ -132,10 +131,16 @@ def test_hourly_stream_with_watermark_on_an_in_order_feed(spark, scratch_dir):
         part.coalesce(1).write.parquet(f"{scratch_dir}/feed/part-{i:03d}")
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     stream = order_stream(spark, f"{scratch_dir}/feed/part-*/*.parquet", max_files_per_trigger=1)
-    run_to_completion(start_hourly_orders(stream, out, ckpt, late_after="30 days"))
+    run_to_completion(start_hourly_orders(stream, out, ckpt))
     expected = (
         orders.where(F.col("order_timestamp").isNotNull())
         .groupBy(F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("w"))
         .agg(F.count(F.lit(1)), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)"))
     )
     assert_same_rows(hourly_orders_table(spark, out).collect(), expected.collect())
+
+
+def test_a_sink_without_batches_reads_as_an_empty_table(spark, scratch_dir):
+    out = f"{scratch_dir}/hourly"
+    checkpoint_for(spark, out)
+    assert hourly_orders_table(spark, out).collect() == []
