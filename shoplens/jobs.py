@@ -17,6 +17,7 @@ from shoplens.operators import (
     cohorts,
     customers,
     dedupe,
+    history,
     inventory,
     marketing,
     prepare,
@@ -112,6 +113,23 @@ def open_return_windows(spark: SparkSession, source_dir: str, **params) -> DataF
     return returns.open_return_windows(s.orders, s.returns, **params)
 
 
+def build_customer_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the customer dimension with one row per period of unchanged segment and region."""
+    periods = history.customer_history(spark.read.parquet(source_path(source_dir, "profile_updates")))
+    return _written_view(periods, "customer_history", target or _out(spark, source_dir, "history"))
+
+
+def segment_revenue_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue by the segment each customer had when ordering."""
+    updates = spark.read.parquet(source_path(source_dir, "profile_updates"))
+    return history.segment_revenue_at_order_time(_src(spark, source_dir).orders, updates)
+
+
+def customer_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, returning and churned buyers as known at each month's end."""
+    return history.customer_status_history(_src(spark, source_dir).orders)
+
+
 def returns_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rows, refunds and fees per exact reason text."""
     return A.returns_by_reason(_src(spark, source_dir).returns)
