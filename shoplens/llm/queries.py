@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import exact_dedup, licences, mixing, neighbours, page_text, passages, pieces, quality, simhash, url_rules
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 RESULTS = 10
 QUERY_SHARE = 100
 
@@ -18,7 +18,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The classifier, fitted without any label of a held-out document."""
-    return quality.train(docs, labels.where(~HELD_OUT))
+    return quality.train(docs, labels.where(~F.expr(HELD_OUT)))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = quality.score_texts(docs, quality_model(docs, _table(spark, folder, "labels")))
     return scored.select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= quality.CUT).cast("int").alias("predicted"),
     )
 
