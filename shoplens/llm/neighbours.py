@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import saved
 
 DEGREE = 32
-ORDERINGS = 4
-BLOCK = 256
+ORDERINGS = 8
+BLOCK = 1024
 ROUNDS = 6
-LEAST_GAIN = 0.002
-BEAM = 128
+LEAST_NEW = 0.1
+BEAM = 192
 START_NODES = 64
 LOCAL = 128
 OFFERS = 10
@@ -68,46 +68,46 @@ def _links(parts: list[tuple]) -> pa.RecordBatch:
 
 
 def _closest(links: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` nearest distinct others of each node."""
-    best = links.repartition("node").groupBy("node", "other").agg(F.min("gap").alias("gap"))
+    """The ``degree`` nearest distinct others of each node; a link is new if all its rows are."""
+    best = links.repartition("node").groupBy("node", "other").agg(F.min("gap").alias("gap"), F.min("new").alias("new"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("gap", "other"))
     return best.withColumn("rank", rank).where(F.col("rank") <= degree).drop("rank")
 
 
 def first_graph(nodes: DataFrame, degree: int = DEGREE, seed: int = 5) -> DataFrame:
-    """Links inside blocks of neighbours in random orderings of ``nodes`` (node, x)."""
+    """Links inside blocks of neighbours in random orderings of ``nodes`` (node, x).
+
+    All orderings are sorted together, as ranges of one table.
+    """
     total = nodes.count()
     width = len((nodes.select("x").first() or [[]])[0])
     bits = max(0, ceil(log2(max(total, 1) / BLOCK)))
+    planes = np.random.default_rng(seed).normal(size=(ORDERINGS, bits + 1, width)).astype(np.float32)
 
-    def places(planes: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                side = _matrix(batch.column(1)) @ planes.T
-                cell = (side[:, 1:] > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(side), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(cell.astype(np.int64)), pa.array(side[:, 0].astype(np.float64))],
-                    ["node", "x", "cell", "side"],
-                )
-
-        return run
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.column(1))
+            for n, ordering in enumerate(planes):
+                side = x @ ordering.T
+                cell = (side[:, 1:] > 0) @ (1 << np.arange(bits, dtype=np.int64)) + (n << bits)
+                columns = [*batch.columns, pa.array(cell.astype(np.int64)), pa.array(side[:, 0].astype(np.float64))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "x", "cell", "side"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, x = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            for at in range(0, len(ids), BLOCK):
-                at = max(0, min(at, len(ids) - BLOCK))
-                yield _links([_nearest(ids[at : at + BLOCK], x[at : at + BLOCK], degree)])
+            edges = np.flatnonzero(np.diff(batch.column(2).to_numpy() >> bits)) + 1  # a block holds one ordering
+            for lo, hi in zip([0, *edges.tolist()], [*edges.tolist(), len(ids)]):
+                for at in range(lo, hi, BLOCK):
+                    at = max(lo, min(at, hi - BLOCK))
+                    end = min(hi, at + BLOCK)
+                    yield _links([_nearest(ids[at:end], x[at:end], OFFERS)])
 
     schema = f"node long, x {nodes.schema['x'].dataType.simpleString()}, cell long, side double"
-    found = None
-    for n in range(ORDERINGS):
-        planes = np.random.default_rng(seed + n).normal(size=(bits + 1, width)).astype(np.float32)
-        placed = nodes.select("node", "x").mapInArrow(places(planes), schema)
-        placed = placed.repartitionByRange("cell", "side").sortWithinPartitions("cell", "side")
-        links = placed.select("node", "x").mapInArrow(blocks, LINKS)
-        found = links if found is None else found.union(links)
-    return saved(_closest(found, degree), "graph")
+    placed = nodes.select("node", "x").mapInArrow(places, schema)
+    placed = placed.repartitionByRange("cell", "side").sortWithinPartitions("cell", "side")
+    links = placed.select("node", "x", "cell").mapInArrow(blocks, LINKS)
+    return saved(_closest(links.withColumn("new", F.lit(True)), degree), "graph")
 
 
 def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +147,9 @@ def _compare_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def nn_descent(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
     """Graph (node, other, gap) of near neighbours of ``nodes`` (node, x), improved round by round.
 
-    Stops when a round shortens the links by less than a small share.
+    Stops when a round replaces only a small share of the links.
     """
     graph = first_graph(nodes, degree)
-    length = graph.agg(F.sum(F.sqrt("gap"))).first()[0] or 0.0
     for _ in range(rounds):
         full = F.when(F.count("*") == degree, F.max("gap")).otherwise(float("inf"))
         placed = nodes.select("node", "x").join(graph.groupBy("node").agg(full.alias("reach")), "node")
@@ -158,9 +157,9 @@ def nn_descent(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) ->
         around = around.union(graph.select(F.col("other"), F.col("node"))).distinct()
         around = around.join(placed, "node").select("centre", "node", "x", "reach")
         offers = around.repartition("centre").sortWithinPartitions("centre").mapInArrow(_compare_around, LINKS)
-        graph = saved(_closest(graph.union(offers), degree), "graph")
-        before, length = length, graph.agg(F.sum(F.sqrt("gap"))).first()[0] or 0.0
-        if before - length < LEAST_GAIN * before:
+        links = graph.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True)))
+        graph = saved(_closest(links, degree), "graph")
+        if (graph.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0) < LEAST_NEW:
             break
     return graph
 
