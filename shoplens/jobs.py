@@ -586,6 +586,15 @@ def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target
     return layout.precompute_benchmarks(_src(spark, source_dir), target, inputs)
 
 
+def read_benchmark_result(
+    spark: SparkSession, source_dir: str, result_name: str = "revenue_by_customer", target: str | None = None
+) -> DataFrame:
+    """A stored benchmark result; all five are stored anew first if a source has changed."""
+    inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
+    target = target or _out(spark, source_dir, "benchmarks")
+    return layout.read_benchmark(_src(spark, source_dir), target, result_name, inputs)
+
+
 # -------------------------------------------------------------- streaming ---
 
 def streaming_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -627,6 +636,12 @@ def stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stock_alerts(s.stock, s.products)
 
 
+def stock_cover(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """Days each product's stock lasts at its recent sales (``as_of``, ``days``)."""
+    s = _src(spark, source_dir)
+    return inventory.stock_cover(s.stock, s.orders, **params)
+
+
 def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, returned orders, return rate, refunds and fees per category."""
     s = _src(spark, source_dir)

@@ -1,4 +1,4 @@
-"""Stock alerts from the weekly stock snapshots."""
+"""Stock alerts and stock cover from the weekly stock snapshots."""
 
 from __future__ import annotations
 
@@ -53,3 +53,48 @@ a AS (SELECT *, CASE WHEN stock_level = 0 THEN 'out_of_stock' WHEN stock_level <
 SELECT a.product_id, p.product_name, p.category, a.snapshot_date, a.stock_level, a.reorder_point, a.safety_stock, a.alert
 FROM a LEFT JOIN shop_products p ON a.product_id = p.product_id WHERE a.alert IS NOT NULL
 """
+
+
+def stock_cover(stock: DataFrame, orders: DataFrame, as_of: str = "2025-12-31", days: int = 30) -> DataFrame:
+    """How long each product's latest known stock lasts at its sales of the last ``days`` days.
+
+    Of different levels on one day the smallest counts.  Orders are cut to the
+    window before copies of an order are removed, and summed per product before
+    the join.  Products without sales keep their row with a null cover.
+    """
+    day = F.lit(as_of).cast("date")
+    level = F.col("stock_level")
+    latest = (
+        stock.where(F.col("product_id").isNotNull() & (F.col("snapshot_date") <= day))
+        .groupBy("product_id")
+        .agg(F.max_by(level, F.when(level.isNotNull(), F.struct("snapshot_date", -level))).cast("long").alias("stock"))
+    )
+    sold = (
+        orders.where((F.col("order_date") > F.date_sub(day, days)) & (F.col("order_date") <= day))
+        .select("order_id", "product_id", "quantity")
+        .dropDuplicates(["order_id"])
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast("long").alias("units"))
+    )
+    units = F.col("units_sold")
+    cover = F.when(units > 0, F.col("stock") * F.lit(days) / units)
+    return (
+        latest.join(sold, "product_id", "left")
+        .select("product_id", "stock", F.coalesce("units", F.lit(0).cast("long")).alias("units_sold"))
+        .withColumn("days_of_cover", cover)
+        .withColumn("runs_out_on", F.date_add(day, F.floor("days_of_cover").cast("int")))
+    )
+
+
+STOCK_COVER_SQL = """
+WITH s AS (SELECT product_id, arg_min(stock_level, (-epoch(snapshot_date), stock_level))
+                    FILTER (stock_level IS NOT NULL) AS stock
+           FROM stock_levels WHERE product_id IS NOT NULL AND snapshot_date <= DATE '2025-12-31' GROUP BY 1),
+o AS (SELECT DISTINCT order_id, product_id, quantity FROM shop_orders
+      WHERE order_date > DATE '2025-12-01' AND order_date <= DATE '2025-12-31'),
+u AS (SELECT product_id, SUM(quantity) AS units FROM o GROUP BY 1),
+c AS (SELECT s.product_id, CAST(stock AS BIGINT) AS stock, CAST(COALESCE(units, 0) AS BIGINT) AS units_sold,
+        CASE WHEN units > 0 THEN CAST(stock * 30 AS DOUBLE) / CAST(units AS DOUBLE) END AS days_of_cover
+      FROM s LEFT JOIN u ON s.product_id = u.product_id)
+SELECT *, CAST(DATE '2025-12-31' + CAST(floor(days_of_cover) AS INTEGER) AS DATE) AS runs_out_on FROM c
+"""

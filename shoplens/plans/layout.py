@@ -144,6 +144,8 @@ def precompute_benchmarks(sources, target: str, input_paths: list[str]) -> DataF
 
 def read_benchmark(sources, target: str, name: str, input_paths: list[str]) -> DataFrame:
     """A stored benchmark result, rebuilt first when its inputs have changed."""
+    if name not in BENCHMARK_RESULTS:
+        raise ValueError(f"no benchmark result {name!r}; there are {', '.join(BENCHMARK_RESULTS)}")
     spark = sources.spark
     stamp = read_parquet_if_exists(spark, f"{target}/{name}")
     try:
