@@ -21,6 +21,7 @@ from shoplens.operators import (
     inventory,
     marketing,
     prepare,
+    profit,
     quality,
     ranking,
     returns,
@@ -642,6 +643,13 @@ def stock_cover(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     return inventory.stock_cover(s.stock, s.orders, **params)
 
 
+def monthly_profit_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, discounts, cost, refunds, fees, marketing and operating profit per month."""
+    s = _src(spark, source_dir)
+    statements = spark.read.parquet(source_path(source_dir, "spend_statements"))
+    return profit.monthly_profit_statement(s.orders, s.returns, statements)
+
+
 def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, returned orders, return rate, refunds and fees per category."""
     s = _src(spark, source_dir)
