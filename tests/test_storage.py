@@ -103,6 +103,11 @@ def test_precomputed_results_rebuild_when_a_source_changes(spark, scratch_dir):
     extra.write.mode("append").parquet(f"{src}/shop_orders.parquet")
     after = read_benchmark(load_sources(spark, src), f"{scratch_dir}/bench", "revenue_by_month", inputs).collect()
     assert sum(r.revenue for r in after) == sum(r.revenue for r in before) + Decimal("1000.00")
+    stored = sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_month"))
+    read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_month", inputs).collect()
+    assert sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_month")) == stored  # read, not written again
+    with pytest.raises(ValueError, match="no benchmark result"):
+        read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_year", inputs)
 
 
 def test_full_refresh_restarts_to_the_same_tables(spark, scratch_dir):
