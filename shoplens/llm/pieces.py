@@ -2,8 +2,8 @@
 
 A text is cut into words that begin with their spaces.  The distinct words of a batch
 are sorted, which lays them out like a trie walked depth-first: neighbours share a
-prefix, and the best scores and pieces up to the end of that prefix are kept instead of
-computed again.  Decoding joins the pieces' bytes and gives back the exact text.
+prefix, and for each place in that prefix the best score and the start of the last piece
+are kept instead of computed again.  Decoding joins the pieces' bytes and gives back the exact text.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 400_000
+CACHED_CHARACTERS = 20_000_000
 BATCH_DOCS = 1000
 UNKNOWN_PENALTY = 10.0
 MARK = "▁"
@@ -73,14 +74,14 @@ class PieceTable:
     def encode_sorted(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each of the sorted ``words``, as little-endian 32-bit numbers."""
         unknown, get, lengths = self.unknown, self.scores.get, self.lengths.get
-        best, codes, last = [0.0], [b""], ""
+        best, begin, last = [0.0], [0], ""
         for word in words:
             same = 0
             for a, b in zip(word, last):
                 if a != b:
                     break
                 same += 1
-            del best[same + 1 :], codes[same + 1 :]
+            del best[same + 1 :], begin[same + 1 :]
             for end in range(same + 1, len(word) + 1):
                 where = end - 1
                 top = best[where] + get(word[where], unknown)
@@ -97,10 +98,13 @@ class PieceTable:
                         if score is not None and best[at] + score > top:
                             top, where = best[at] + score, at
                 best.append(top)
-                piece = word[where:end]
-                codes.append(codes[where] + (self.codes.get(piece) or self._spelled(piece)))
-            last = word
-            yield codes[-1]
+                begin.append(where)
+            last, found, end = word, [], len(word)
+            while end:
+                piece = word[begin[end] : end]
+                found.append(self.codes.get(piece) or self._spelled(piece))
+                end = begin[end]
+            yield b"".join(reversed(found))
 
     def _spelled(self, text: str) -> bytes:
         return np.array([self.byte_ids[b] for b in text.encode()], "<i4").tobytes()
@@ -130,14 +134,16 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", verify:
     column = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = PieceTable(model), {}
+        table, known, held = PieceTable(model), {}, 0
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(at, BATCH_DOCS)
                 texts = [table.words.findall(table.prefix + t) if (t := x.as_py()) else [] for x in part.column(column)]
                 new = sorted(set().union(*texts) - known.keys())
-                if len(known) + len(new) > CACHED_WORDS:
+                held += sum(map(len, new))
+                if len(known) + len(new) > CACHED_WORDS or held > CACHED_CHARACTERS:
                     known, new = {}, sorted(set().union(*texts))
+                    held = sum(map(len, new))
                 known.update(zip(new, table.encode_sorted(new)))
                 codes = [b"".join(map(known.__getitem__, words)) for words in texts]
                 ends = np.cumsum([0, *(len(c) // 4 for c in codes)])

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -44,6 +45,21 @@ def test_best_path_matches_the_library():
         assert score(np.frombuffer(ids, "<i4").tolist()) == pytest.approx(score(library.encode(word[1:])), rel=1e-5)
 
 
+def test_memory_grows_with_the_length_of_a_word_not_its_square():
+    rng = random.Random(4)
+    table = pieces.PieceTable(pieces.read_model())
+    # made up for the test: a run of letters as in encoded binary data
+    word = " " + "".join(rng.choices("ABCDEFGHabcdefghijklmnop0123456789+/", k=10_000))
+    tracemalloc.start()
+    try:
+        (ids,) = table.encode_sorted([word])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert table.decode(np.frombuffer(ids, "<i4").tolist()).decode() == word[len(table.prefix) :]
+    assert peak < 5_000_000
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [made_up_text(rng, 60) for _ in range(300)]
