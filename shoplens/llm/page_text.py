@@ -4,8 +4,8 @@ A page becomes a sequence of text blocks, each named by the elements around it.
 that repeat side by side fold into a repeated group.  Aligning the sequences of a host's
 pages one after the other gives its wrapper, a regular expression without alternatives:
 where two pages differ, the surplus blocks become optional, and where their texts
-differ, a constant becomes a text slot.  The wrapper tells which blocks are the article;
-constants outside it are page furniture.
+differ, a constant becomes a text slot.  A page that marks its article by an element
+keeps the blocks inside; on other pages the wrapper's constants are page furniture.
 """
 
 from __future__ import annotations
@@ -143,14 +143,19 @@ def align(wrapper: list[Item], page: list[Item]) -> tuple[list[Item], list[int |
     return merged, met
 
 
-def article_items(wrapper: list[Item]) -> list[bool]:
-    """Which items of a wrapper hold the article."""
-    inside = [any(part.split(".")[0] in ARTICLE for part in item[0][0].split("/")) for item in wrapper]
+def in_article(items: list[Item]) -> list[bool]:
+    """Which items stand inside an article or main element and are no furniture."""
+    return [
+        not item[0][0].startswith("-") and any(part.split(".")[0] in ARTICLE for part in item[0][0].split("/"))
+        for item in items
+    ]
+
+
+def text_slots(wrapper: list[Item]) -> list[bool]:
+    """Which items of a wrapper hold the article of pages that don't mark it by an element."""
     fine = [not item[0][0].startswith("-") for item in wrapper]
-    if any(a and b for a, b in zip(inside, fine)):
-        return [a and b for a, b in zip(inside, fine)]
     slots = [f and not (item[3] == item[4] and item[5] >= CONSTANT_PAGES) for f, item in zip(fine, wrapper)]
-    return slots if any(slots) else fine
+    return slots if any(s and not a for s, a in zip(slots, in_article(wrapper))) else fine
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -211,12 +216,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 if (text := wrapper.as_py()) not in known:
                     known = {} if len(known) > 1000 else known
                     items = json.loads(text)
-                    known[text] = items, article_items(items)
-                items, article = known[text]
+                    known[text] = items, text_slots(items)
+                items, slots = known[text]
                 blocks = text_blocks(html.as_py())
                 own, owner = folded(blocks)
-                _, met = align(items, own)
-                wanted = [not i[0][0].startswith("-") if m is None else article[m] for i, m in zip(own, met)]
+                wanted = in_article(own)
+                if not any(wanted):
+                    _, met = align(items, own)
+                    wanted = [not i[0][0].startswith("-") if m is None else slots[m] for i, m in zip(own, met)]
                 texts.append("\n\n".join(b[1] for b, o in zip(blocks, owner) if wanted[o]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

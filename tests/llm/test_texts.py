@@ -162,5 +162,16 @@ def test_article_text_without_furniture(spark):
     assert {(6, ""), (7, "plain <text>"), (8, "")} <= texts
 
 
+def page_texts(spark, pages):
+    rows = [(n, url, f"<html><body>{body}</body></html>") for n, (url, body) in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).sort("page_id").collect()]
+
+
+def test_pages_without_an_article_element_keep_their_text_beside_pages_with_one(spark):
+    pages = [("http://a.org", f"<article><p>Story {n}</p></article><p>Outside</p>") for n in range(3)]
+    pages += [("http://a.org", f"<div><h2>Plain {n}</h2></div><div>Terms</div>") for n in range(3)]
+    assert page_texts(spark, pages) == [f"Story {n}" for n in range(3)] + [f"Plain {n}" for n in range(3)]
+
+
 def test_model_path_comes_from_the_environment():
     assert pieces.read_model() == pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
