@@ -5,7 +5,7 @@ that repeat side by side fold into a repeated group.  Aligning the sequences of
 pages one after the other gives its wrapper, a regular expression without alternatives:
 where two pages differ, the surplus blocks become optional, and where their texts
 differ, a constant becomes a text slot.  A page that marks its article by an element
-keeps the blocks inside; on other pages the wrapper's constants are page furniture.
+keeps the blocks inside; on other pages the wrapper's constants are page furniture, where copies of a page count once.
 """
 
 from __future__ import annotations
@@ -45,8 +45,10 @@ NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+
 ARTICLE = ("article", "main")
 LONGEST_GROUP = 6
 CONSTANT_PAGES = 3
+COPIED_SHARE = 0.8
 
-# one item of a wrapper: block names, optional, repeated, smallest and largest text hash, pages
+# one item of a wrapper: block names, optional, repeated, smallest and largest text hash,
+# digests of up to CONSTANT_PAGES different pages
 Item = list
 
 
@@ -92,9 +94,29 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return blocks
 
 
+def page_digest(blocks: list[tuple[str, str]]) -> int:
+    """Digest of the longest blocks that make up most of a page's text.
+
+    Copies of a page share it although a counter or a date differs.
+    """
+    texts = sorted((text for name, text in blocks if not name.startswith("-")), key=lambda t: (-len(t), t))
+    rest, most = COPIED_SHARE * sum(map(len, texts)), []
+    for text in texts:
+        if rest <= 0:
+            break
+        most.append(text)
+        rest -= len(text)
+    return xxhash.xxh32_intdigest("\n".join(most))
+
+
+def either_page(a: list[int], b: list[int]) -> list[int]:
+    return a if len(a) == CONSTANT_PAGES or a == b else sorted({*a, *b})[:CONSTANT_PAGES]
+
+
 def folded(blocks: list[tuple[str, str]]) -> tuple[list[Item], list[int]]:
     """Items of one page, and the item of each block; groups side by side fold into one."""
     names, items, owner, at = [b[0] for b in blocks], [], [], 0
+    page = [page_digest(blocks)]
     while at < len(names):
         size, times = 1, 1
         for length in range(1, LONGEST_GROUP + 1):
@@ -107,7 +129,7 @@ def folded(blocks: list[tuple[str, str]]) -> tuple[list[Item], list[int]]:
         text = "\n".join(b[1] for b in blocks[at : at + size * times])
         digest = xxhash.xxh32_intdigest(text)
         owner += [len(items)] * (size * times)
-        items.append([names[at : at + size], False, times > 1, digest, digest, 1])
+        items.append([names[at : at + size], False, times > 1, digest, digest, page])
         at += size * times
     return items, owner
 
@@ -130,7 +152,10 @@ def align(wrapper: list[Item], page: list[Item]) -> tuple[list[Item], list[int |
         if old[0] == new[0]:
             met[j] = i
             merged.append(
-                [old[0], old[1] or new[1], old[2] or new[2], min(old[3], new[3]), max(old[4], new[4]), old[5] + new[5]]
+                [
+                    old[0], old[1] or new[1], old[2] or new[2], min(old[3], new[3]), max(old[4], new[4]),
+                    either_page(old[5], new[5]),
+                ]
             )
             i, j = i + 1, j + 1
         elif ahead(page, j, old[0]) < ahead(wrapper, i, new[0]):
@@ -154,7 +179,7 @@ def in_article(items: list[Item]) -> list[bool]:
 def text_slots(wrapper: list[Item]) -> list[bool]:
     """Which items of a wrapper hold the article of pages that don't mark it by an element."""
     fine = [not item[0][0].startswith("-") for item in wrapper]
-    slots = [f and not (item[3] == item[4] and item[5] >= CONSTANT_PAGES) for f, item in zip(fine, wrapper)]
+    slots = [f and not (item[3] == item[4] and len(item[5]) == CONSTANT_PAGES) for f, item in zip(fine, wrapper)]
     return slots if any(s and not a for s, a in zip(slots, in_article(wrapper))) else fine
 
 

@@ -173,5 +173,14 @@ def test_pages_without_an_article_element_keep_their_text_beside_pages_with_one(
     assert page_texts(spark, pages) == [f"Story {n}" for n in range(3)] + [f"Plain {n}" for n in range(3)]
 
 
+def test_copies_of_a_page_keep_their_story(spark):
+    story = "A long story that was copied word for word to several addresses"
+    copies = [("http://a.org", f"<p>{story}</p><div>Views: {n}</div>") for n in range(4)]
+    assert page_texts(spark, copies) == [f"{story}\n\nViews: {n}" for n in range(4)]
+    others = [("http://b.org", f"<h2>News {n}</h2><p>Something else happened on day {n}</p><div>Terms</div>") for n in range(4)]
+    quoted = [("http://b.org", f"<h2>Quoted</h2><blockquote>{story}</blockquote><div>Terms</div>")] * 3
+    assert page_texts(spark, others + quoted)[3:] == ["News 3\n\nSomething else happened on day 3"] + [f"Quoted\n\n{story}"] * 3
+
+
 def test_model_path_comes_from_the_environment():
     assert pieces.read_model() == pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
