@@ -37,12 +37,13 @@ BREAKS = {"br", "img", "input", "wbr"}
 CLOSED_BY_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head"}
 FURNITURE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:nav\w*|menu|footer|sidebar|ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|notice|consent|popup|"
+    r"(?i)(?:^|\s)(?:nav\w*|menu|footer|sidebar|ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|notice|consent|popup|"
     r"modal|newsletter|subscribe|sign-?up|login|comments?|respond|reply|share|social|related|breadcrumbs?|pagination|"
     r"navigation|contentinfo|complementary|search)(?=$|[\s_-])"
 )
 NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 ARTICLE = ("article", "main")
+BY_TAG, BY_NAME = 2, 1  # what makes an element furniture
 LONGEST_GROUP = 6
 CONSTANT_PAGES = 3
 COPIED_SHARE = 0.8
@@ -53,17 +54,28 @@ Item = list
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
-    """Blocks of a page as (name, text); the name starts with ``-`` in page furniture."""
-    blocks: list[tuple[str, str]] = []
-    open_tags: list[tuple[str, str, bool]] = []
+    """Blocks of a page as (name, text); the name starts with ``-`` in page furniture.
+
+    A class name makes an element furniture, but never an article or main element.
+    Articles inside such an element, like comments, are furniture only if the page
+    has another article.
+    """
+    blocks: list[tuple[str, str, bool, bool]] = []
+    open_tags: list[tuple[str, str, int]] = []
+    found_article = False
     parts: list[str] = []
 
     def flush() -> None:
+        nonlocal found_article
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            furniture = any(t[2] for t in open_tags)
-            blocks.append(("-" * furniture + "/".join(t[1] for t in open_tags), text))
+            article = max((i for i, t in enumerate(open_tags) if t[0] in ARTICLE), default=0)
+            around = any(t[2] == BY_NAME for t in open_tags[:article])
+            furniture = any(t[2] == BY_TAG or t[2] and i >= article for i, t in enumerate(open_tags))
+            if not around and not furniture and open_tags and open_tags[article][0] in ARTICLE:
+                found_article = True
+            blocks.append(("/".join(t[1] for t in open_tags), text, furniture, around))
 
     for token in TOKENS.finditer(html):
         if token[5]:
@@ -86,12 +98,14 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
                 open_tags = [t for t in open_tags if t[0] != "head"]
             names = " ".join(n.strip("\"'") for n in NAMES.findall(token[4] or ""))
             inside = any(t[0] in ARTICLE for t in open_tags)
-            furniture = tag in FURNITURE and not (tag == "header" and inside) or bool(FURNITURE_NAMES.search(names))
+            furniture = BY_TAG if tag in FURNITURE and not (tag == "header" and inside) else 0
+            if not furniture and tag not in ARTICLE and FURNITURE_NAMES.search(names):
+                furniture = BY_NAME
             open_tags.append((tag, tag + "." * bool(names) + names[:40], furniture))
         elif tag == "body":
             open_tags = [t for t in open_tags if t[0] != "head"]
     flush()
-    return blocks
+    return [("-" * (furniture or around and found_article) + name, text) for name, text, furniture, around in blocks]
 
 
 def page_digest(blocks: list[tuple[str, str]]) -> int:

@@ -182,5 +182,15 @@ def test_copies_of_a_page_keep_their_story(spark):
     assert page_texts(spark, others + quoted)[3:] == ["News 3\n\nSomething else happened on day 3"] + [f"Quoted\n\n{story}"] * 3
 
 
+def test_class_names_do_not_hide_articles(spark):
+    bodies = [
+        "<article class='post category-social'><p>Text</p></article>", "<div class='content no-sidebar'><p>Text</p></div>",
+        "<main class='with-sidebar'><p>Text</p></main>", "<main class='search'><p>Text</p></main>",
+        "<div class='sidebar-layout'><article><p>Text</p><div class='share'>Share</div></article><p>Links</p></div>",
+        "<main><article><p>Text</p></article><div class='comments'><article><p>First!</p></article></div></main>",
+    ]
+    assert page_texts(spark, [(f"http://{n}.org", body) for n, body in enumerate(bodies)]) == ["Text"] * len(bodies)
+
+
 def test_model_path_comes_from_the_environment():
     assert pieces.read_model() == pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
