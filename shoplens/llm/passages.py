@@ -3,10 +3,12 @@
 A window of consecutive words is repeated if the same words start in a document with
 a smaller id.  Each window is filed under its anchor, the smallest hash among the short
 word runs inside it, so equal windows always meet in the same shard.  Anchors of a single
-document are settled at once.  For the others, a shard streams its passages in order of
+document are settled at once.  Under an anchor that very many documents share, each window
+is filed by the hash of all its words instead, which spreads a common phrase with
+different words around it over all shards.  A shard streams its passages in order of
 document id through suffix automata of the passages seen so far: the matching statistics
-tell where a window is known already.  Only a map of shared anchors, whose size is fixed,
-is sent to every task.
+tell where a window is known already.  Only maps of shared and crowded anchors, whose size
+is fixed, are sent to every task.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 PASSAGE_WINDOWS = 32
 MAP_BITS = 28
+CROWD = 5000
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -97,44 +100,60 @@ def window_anchors(words: list[bytes], window: int, run: int) -> np.ndarray:
     return low.view(np.int64)
 
 
-def _shared_anchors(docs: DataFrame, window: int, run: int) -> np.ndarray:
-    """A bit map that marks at least every anchor found in more than one document.
+def _marked(anchors: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
+    bits = anchors.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+    word = bit_map[(bits >> np.uint64(6)).astype(np.int64)].view(np.uint64)
+    return (word >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    Its size is fixed, so it can be sent to every task however many documents
-    there are; the more anchors share a bit, the less it sorts out.
+
+def _shared_anchors(docs: DataFrame, window: int, run: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps that mark at least every anchor of more than one document, and of more than ``crowd``.
+
+    Their size is fixed, so they can be sent to every task however many documents
+    there are; the more anchors share a bit, the less they sort out.  A document
+    with many windows under one anchor counts as several.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 texts = batch.column(0)[at : at + 500]
-                found = [np.unique(window_anchors(t.as_py().split(), window, run)) for t in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
+                found = [np.unique(window_anchors(t.as_py().split(), window, run), return_counts=True) for t in texts]
+                times = np.maximum(1, np.concatenate([n for _, n in found]) // PASSAGE_WINDOWS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.concatenate([a for a, _ in found]), times))], ["anchor"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.empty(0, np.int64)
         for batch in batches:
             sorted_anchors = np.concatenate([last, batch.column(0).to_numpy()])
-            last = sorted_anchors[-1:]
-            again = sorted_anchors[1:][sorted_anchors[1:] == sorted_anchors[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(again))], ["anchor"])
+            last = sorted_anchors[-crowd:]
+            again = np.unique(sorted_anchors[1:][sorted_anchors[1:] == sorted_anchors[:-1]])
+            crowded = np.unique(sorted_anchors[crowd:][sorted_anchors[crowd:] == sorted_anchors[:-crowd]])
+            yield pa.RecordBatch.from_arrays([pa.array(again), pa.array(np.isin(again, crowded))], ["anchor", "crowded"])
 
     # almost all anchors differ, so sorting them beats counting them in hash tables
     rows = docs.select(F.col("text").cast("binary")).mapInArrow(anchors, "anchor long")
-    shared = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, "anchor long")
+    shared = rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        repeated, "anchor long, crowded boolean"
+    )
     bit = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
+    mark = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63 as int))")
     marks = shared.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63 as int))")).alias("bits")
+        F.bit_or(mark).alias("shared"), F.bit_or(F.when(F.col("crowded"), mark).otherwise(F.lit(0).cast("long"))).alias("crowded")
     )
     marks = marks.toArrow()
-    shared_map = np.zeros(2 ** (MAP_BITS - 6), np.int64)
-    shared_map[marks["at"].to_numpy()] = marks["bits"].to_numpy()
-    return shared_map
+    maps = np.zeros((2, 2 ** (MAP_BITS - 6)), np.int64)
+    for bit_map, name in zip(maps, ["shared", "crowded"]):
+        bit_map[marks["at"].to_numpy()] = marks[name].to_numpy()
+    return maps[0], maps[1]
 
 
-def _passages(docs: DataFrame, window: int, run: int) -> DataFrame:
-    """Runs of windows under one anchor that other documents may have, with their words."""
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, window, run))
+def _passages(docs: DataFrame, window: int, run: int, crowd: int = CROWD) -> DataFrame:
+    """Runs of windows under one anchor that other documents may have, with their words.
+
+    ``key`` is the anchor, or the hash of a single window whose anchor is crowded.
+    """
+    maps = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, window, run, crowd))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,21 +166,27 @@ def _passages(docs: DataFrame, window: int, run: int) -> DataFrame:
                         continue
                     begin = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
                     end = np.append(begin[1:], len(anchors))
-                    bits = anchors[begin].view(np.uint64) >> np.uint64(64 - MAP_BITS)
-                    word = shared.value[(bits >> np.uint64(6)).astype(np.int64)].view(np.uint64)
-                    hit = np.flatnonzero(word >> (bits & np.uint64(63)) & np.uint64(1))
+                    shared, crowded = maps.value
+                    hit = np.flatnonzero(_marked(anchors[begin], shared))
+                    spread = _marked(anchors[begin[hit]], crowded)
                     doc_id, row_id = doc.as_py(), row.as_py()
+                    for lo, hi in zip(begin[hit[spread]].tolist(), end[hit[spread]].tolist()):
+                        for a in range(lo, hi):
+                            text = b" ".join(words[a : a + window])
+                            key = xxhash.xxh64_intdigest(text) - 2**63
+                            out.append((key, doc_id, row_id, a, text))
+                    hit = hit[~spread]
                     for anchor, lo, hi in zip(anchors[begin[hit]].tolist(), begin[hit].tolist(), end[hit].tolist()):
                         for a in range(lo, hi, PASSAGE_WINDOWS):
                             b = min(hi, a + PASSAGE_WINDOWS) + window - 1
                             out.append((anchor, doc_id, row_id, a, b" ".join(words[a:b])))
                 if out:
                     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-                    names = ["anchor", "doc_id", "row", "start", "words"]
+                    names = ["key", "doc_id", "row", "start", "words"]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     rows = docs.select("doc_id", "row", F.col("text").cast("binary"))
-    return rows.mapInArrow(cut, "anchor long, doc_id long, row long, start int, words binary")
+    return rows.mapInArrow(cut, "key long, doc_id long, row long, start int, words binary")
 
 
 def _known_windows(passages: DataFrame, window: int) -> DataFrame:
@@ -174,7 +199,7 @@ def _known_windows(passages: DataFrame, window: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int, int]] = []
         for _, filed in groupby(rows(batches), key=lambda r: r[0]):
-            automaton, whole = SuffixAutomaton(), set()
+            automaton, whole, waiting = SuffixAutomaton(), set(), []
             for _, own in groupby(filed, key=lambda r: r[1]):
                 new = set()
                 for _, _, row, start, text in own:
@@ -183,10 +208,12 @@ def _known_windows(passages: DataFrame, window: int) -> DataFrame:
                         continue
                     new.add(text)
                     if whole:
+                        for earlier in waiting:
+                            automaton.add(earlier.split(b" "))
+                        waiting = []
                         known = enumerate(automaton.matches(text.split(b" ")), 1 - window)
                         out += [(row, start + i, 1) for i, length in known if length >= window]
-                for text in new:
-                    automaton.add(text.split(b" "))
+                waiting += new
                 whole |= new
             if len(out) > 50_000:
                 yield batch_of(out)
@@ -198,11 +225,11 @@ def _known_windows(passages: DataFrame, window: int) -> DataFrame:
         types = [pa.int64(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "start", "n"])
 
-    ordered = passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    ordered = passages.repartition("key").sortWithinPartitions("key", "doc_id")
     return ordered.mapInArrow(match, "row long, start int, n int")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) of every row of ``docs``.
 
     Words covered by a window that also starts in a document with a smaller id
@@ -210,11 +237,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     joined by single spaces.  Null and empty texts have no words.  Rows without
     an id are neither judged nor compared with; rows that repeat an id are
     judged one by one and don't count as earlier documents to each other.
+    Anchors of more than ``crowd`` documents are spread over several tasks.
     """
     run = min(ANCHOR_WORDS, window)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    passages = _passages(texts.where("doc_id is not null"), window, run)
+    passages = _passages(texts.where("doc_id is not null"), window, run, crowd)
     known = _known_windows(passages, window).groupBy("row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")
     )

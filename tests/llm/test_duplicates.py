@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import xxhash
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact_dedup import directory, exact_duplicates, keep_first_copies
-from shoplens.llm.passages import SuffixAutomaton, remove_repeated_passages
+from shoplens.llm.passages import SuffixAutomaton, _passages, remove_repeated_passages
 from shoplens.llm.simhash import keep_one_per_group, near_duplicates
 
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -81,7 +82,8 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
-def test_repeated_passages_match_comparing_all_windows(odd_docs, odd_rows):
+@pytest.mark.parametrize("crowd", [5000, 3])
+def test_repeated_passages_match_comparing_all_windows(odd_docs, odd_rows, crowd):
     first = {}
     for i, text, _ in odd_rows:
         w = words(text)
@@ -95,7 +97,18 @@ def test_repeated_passages_match_comparing_all_windows(odd_docs, odd_rows):
             at + n for at in range(len(w) - 12 if i is not None else 0) if first[tuple(w[at : at + 13])] < i for n in range(13)
         }
         want[i, len(w), len(gone), " ".join(x for n, x in enumerate(w) if n not in gone)] += 1
-    assert Counter(map(tuple, remove_repeated_passages(odd_docs).collect())) == want
+    assert Counter(map(tuple, remove_repeated_passages(odd_docs, crowd=crowd).collect())) == want
+
+
+def test_a_common_phrase_is_shared_among_tasks(spark):
+    rng = random.Random(5)
+
+    def around():
+        return " ".join(str(rng.random()) for _ in range(12))
+
+    rows = [(i, i, f"{around()} as far as we can tell {around()}") for i in range(300)]
+    passages = _passages(spark.createDataFrame(rows, "doc_id long, row long, text string"), 13, 6, crowd=20)
+    assert all(r["count"] <= 20 for r in passages.groupBy("key").count().collect())
 
 
 def test_matching_statistics():
