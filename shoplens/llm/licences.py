@@ -1,16 +1,18 @@
 """Licence notices in texts as an exact set-similarity join with short templates.
 
-Template words are ordered by how many documents hold them, rarest first.  A block
+Template words are ordered by how many documents hold them, rarest first.  A text
 that holds the wanted share of a template must hold one of its first few words, so
-only blocks with such a word are looked at.  Blocks too short to qualify, and blocks
+only texts with such a word are looked at.  Texts too short to qualify, and texts
 whose first common word stands too late in the template, are passed over; the rest
-are counted exactly.
+are counted exactly.  Notices are then looked for in overlapping blocks: a line and as
+many words after it as a notice that begins there can take, however it is wrapped.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -24,17 +26,17 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-# label and words of notices looked for in single lines
+# label and words of notices, and the words in a row that tell them from similar ones
 NOTICES = [
-    ("apache", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under a creative commons attribution license"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("gpl", "this work is licensed under the gnu general public license"),
-    ("lgpl", "gnu lesser general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the mit license"),
-    ("mpl", "subject to the terms of the mozilla public license"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("cc-by", "licensed under a creative commons attribution license", "attribution"),
+    ("cc-by-nc", "licensed under cc by nc", "nc"),
+    ("gpl", "this work is licensed under the gnu general public license", "gnu general"),
+    ("lgpl", "gnu lesser general public license", "lesser"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
+    ("mit", "released under the mit license", "mit"),
+    ("mpl", "subject to the terms of the mozilla public license", "mozilla"),
 ]
 CONTAINMENT = 0.8
 # letters and digits stay, A-Z becomes a-z, bytes of other alphabets stay, the rest parts words
@@ -80,8 +82,8 @@ class TemplateIndex:
             for at, word in enumerate(words[: len(words) - need + 1]):
                 self.heads.setdefault(word, []).append((n, at))
 
-    def matches(self, block: set[bytes]) -> Iterator[tuple[int, float]]:
-        """Templates of which ``block`` holds the wanted share, and that share."""
+    def matches(self, block: set[bytes]) -> Iterator[int]:
+        """Templates of which ``block`` holds the wanted share."""
         first: dict[int, int] = {}
         for word in self.heads.keys() & block:
             for n, at in self.heads[word]:
@@ -91,7 +93,13 @@ class TemplateIndex:
             if len(block) >= need and len(words) - at >= need:
                 common = sum(w in block for w in words[at:])
                 if common >= need:
-                    yield n, common / len(words)
+                    yield n
+
+
+def _line_bounds(text: bytes) -> list[tuple[int, int]]:
+    """First word of each line with words, and the first one after it."""
+    ends = list(accumulate(len(split_words(line)) for line in text.split(b"\n")))
+    return [(a, b) for a, b in zip([0, *ends], ends) if a < b]
 
 
 def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -108,44 +116,53 @@ def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 def scan_licences(
     docs: DataFrame,
     phrases: list[tuple[str, str]] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, str, str]] = NOTICES,
     share: float = CONTAINMENT,
 ) -> DataFrame:
     """Licence phrases and notices of every row of ``docs`` (doc_id, text).
 
     ``n_base``, ``first_word`` and ``last_word`` describe all places of the
     phrases, counted in words from 0; ``labels`` adds those of notices of which a
-    line holds at least ``share``.  ``score`` is the largest share found, 1 where
+    block holds at least ``share`` and the distinguishing words.  ``score`` is the largest share found, 1 where
     a phrase stands.  Null and empty texts have no words, no places and score 0.
     """
+    marks = [split_words(mark.encode()) for _, _, mark in notices]
+    notices = [(label, text) for label, text, _ in notices]
     vocabulary = {w for _, text in phrases + notices for w in split_words(text.encode())}
     frequency = word_frequencies(docs, vocabulary)
 
-    def scan(text: bytes, whole: TemplateIndex, lines: TemplateIndex) -> tuple:
+    def scan(text: bytes, whole: TemplateIndex, blocks: TemplateIndex) -> tuple:
         words = split_words(text)
         distinct = set(words)
         places, base, labels, score = [], set(), set(), 0.0
-        for n, _ in whole.matches(distinct):
+        for n in whole.matches(distinct):
             if at := _places(words, whole.templates[n][1]):
                 places += at
                 base.add(whole.templates[n][0])
                 score = 1.0
-        if not lines.heads.keys().isdisjoint(distinct):
-            for line in text.split(b"\n"):
-                for n, common in lines.matches(set(split_words(line))):
-                    labels.add(lines.templates[n][0])
-                    score = max(score, common)
+        lines = None
+        for n in blocks.matches(distinct):
+            if marks[n] and not _places(words, marks[n]):
+                continue
+            label, notice, template, need = blocks.templates[n]
+            lines = lines or _line_bounds(text)
+            for begin, end in lines:
+                block = words[begin : end + len(notice) - 1]
+                common = len(set(template).intersection(block))
+                if common >= need and (not marks[n] or _places(block, marks[n])):
+                    labels.add(label)
+                    score = max(score, common / len(template))
         return (
             len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)), score,
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, lines = TemplateIndex(phrases, 1.0, frequency), TemplateIndex(notices, share, frequency)
+        whole, blocks = TemplateIndex(phrases, 1.0, frequency), TemplateIndex(notices, share, frequency)
         types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
         for batch in batches:
             if batch.num_rows:
-                columns = zip(*[scan(t.as_py() or b"", whole, lines) for t in batch.column(1)])
+                columns = zip(*[scan(t.as_py() or b"", whole, blocks) for t in batch.column(1)])
                 arrays = [pa.array(c, t) for c, t in zip(columns, types)]
                 names = [part.split()[0] for part in SCHEMA.split(", ")]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names)

@@ -100,6 +100,17 @@ def test_licence_phrases_and_notices(spark):
     assert scan_licences(docs.where("false")).count() == 0
 
 
+def test_notices_need_their_distinguishing_word_and_may_be_wrapped(spark):
+    texts = {
+        "under the GNU General Public License": "gpl", "licensed under CC BY 4.0": "cc-by",
+        "released under the Apache License": "apache", "subject to the terms of the Eclipse Public License": "",
+        "GNU Lesser General\nPublic License": "lgpl", "licensed under\n\nCC BY-NC 4.0": "cc-by,cc-by-nc",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided": "bsd",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licences(docs).sort("doc_id").collect()] == list(texts.values())
+
+
 def test_longest_url_rule_wins(spark):
     rng = random.Random(2)
     hosts = ["com", "example.com", "www.example.com", "Sub.WWW.example.com", "badexample.com", "a.net", "x.org", ""]
