@@ -48,15 +48,17 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every row; null and empty texts have fingerprint zero."""
+def with_fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, name: str = "fp") -> DataFrame:
+    """``docs`` with each text's fingerprint added as ``name``; null and empty texts have zero."""
+    schema = docs.select("*", F.lit(0).cast("long").alias(name)).schema
+    column = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py() or b"", size) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fp"])
+            found = [fingerprint(t.as_py() or b"", size) for t in batch.column(column).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fp long")
+    return docs.mapInArrow(run, schema)
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -170,7 +172,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
     most ``max_bits`` apart.  Texts without words share fingerprint zero and are
     linked like any others; rows that repeat an id are answered row by row.
     """
-    rows = saved(fingerprints(docs, size), "fingerprints")
+    rows = with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), size)
+    return _grouped(saved(rows.select("doc_id", "fp"), "fingerprints"), max_bits)
+
+
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
     groups = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "groups")
     roots = connected_components(fingerprint_links(groups, max_bits)).withColumnRenamed("node", "fp")
     groups = groups.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
@@ -182,7 +188,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
 
-    Rows without an id stay.
+    Rows without an id stay.  Rows that share an id but not the text are judged
+    one by one.
     """
-    gone = near_duplicates(docs, size, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = saved(with_fingerprints(docs, size, "_fp"), "fingerprints")
+    found = _grouped(rows.select(F.col("doc_id").cast("long"), F.col("_fp").alias("fp")), max_bits)
+    gone = found.where("doc_id <> component_id").select("doc_id", F.col("fp").alias("_fp")).distinct()
+    return rows.join(gone, ["doc_id", "_fp"], "left_anti").select(*docs.columns)

@@ -71,8 +71,14 @@ def test_near_duplicate_groups_match_comparing_all_pairs(odd_docs, odd_rows):
     want = Counter((i, p, first[g]) for (i, _, _), p, g in zip(odd_rows, prints, group))
     got = near_duplicates(odd_docs).collect()
     assert Counter((r.doc_id, r.fp % 2**64, r.component_id) for r in got) == want
-    kept = {r.doc_id for r in keep_one_per_group(odd_docs).collect()} - {None}
-    assert kept == {i for i in {r[0] for r in odd_rows} - {None} if all(r.component_id == i for r in got if r.doc_id == i)}
+    kept = Counter((r.doc_id, r.text) for r in keep_one_per_group(odd_docs).collect())
+    assert kept == Counter((i, text) for g, (i, text, _) in zip(group, odd_rows) if i is None or first[g] == i)
+
+
+def test_another_text_under_the_id_of_a_near_copy_stays(spark):
+    rows = [(1, "one two three"), (2, "one two three"), (2, "quite another text"), (3, "quite another text")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[2]]
 
 
 def test_components_of_a_chain_and_a_star(spark):
