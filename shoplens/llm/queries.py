@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, licences, mixing, neighbours, page_text, passages, pieces, quality, simhash, url_rules
+from shoplens.llm import (
+    clustering,
+    exact_dedup,
+    licences,
+    mixing,
+    neighbours,
+    packing,
+    page_text,
+    passages,
+    pieces,
+    quality,
+    simhash,
+    url_rules,
+)
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 RESULTS = 10
@@ -85,3 +98,16 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences."""
+    pieces_of = packing.token_pieces(_table(spark, folder, "documents"), packing.read_tokenizer())
+    pieces_of = pieces_of.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces_of)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster, its distance from the centroid, and how tight the clusters are."""
+    clusters, _ = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    return clusters
