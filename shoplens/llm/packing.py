@@ -25,8 +25,10 @@ from shoplens.llm.storage import saved
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
-BATCH_DOCS = 10_000
-KNOWN_WORDS = 1_000_000
+BATCH_DOCS = 2500
+KNOWN_WORDS = 800_000
+KNOWN_CHARACTERS = 20_000_000
+WORDS_AT_ONCE = 50_000
 # a letter or digit, the marks after it, and the end of the word
 BEFORE_MARKS = r"([\pL\pN])([!-/:-@\[-`{-~]+)(?:[ \n]|$)|\n"
 RANK_BITS = 44
@@ -51,6 +53,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.characters = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
         """All texts' ids as little-endian 32-bit numbers, ``end_id`` after each text, and where each text ends."""
@@ -74,15 +77,18 @@ class WordEncoder:
 
     def _codes_of(self, words: list[str]) -> list[bytes]:
         new = list(set(words) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        text = " ".join(new)
-        if len(text.split()) != len(new):  # empty words or other white space among them
-            for word in [w for w in new if len(w.split()) != 1]:
-                self.known[word] = _codes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-            new = [w for w in new if len(w.split()) == 1]
-            text = " ".join(new)
-        self._learn(new, text)
+        if len(self.known) + len(new) > KNOWN_WORDS or self.characters > KNOWN_CHARACTERS:
+            self.known, self.characters, new = {}, 0, words
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at : at + WORDS_AT_ONCE]
+            text = " ".join(part)
+            self.characters += len(text)
+            if len(text.split()) != len(part):  # empty words or other white space among them
+                for word in [w for w in part if len(w.split()) != 1]:
+                    self.known[word] = _codes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+                part = [w for w in part if len(w.split()) == 1]
+                text = " ".join(part)
+            self._learn(part, text)
         return list(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[str], text: str) -> None:
