@@ -582,18 +582,14 @@ def prejoin_orders(spark: SparkSession, source_dir: str, target: str | None = No
 
 def precompute_benchmark_aggregates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stores the five benchmark results and reports their rows."""
-    inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
-    target = target or _out(spark, source_dir, "benchmarks")
-    return layout.precompute_benchmarks(_src(spark, source_dir), target, inputs)
+    return layout.precompute_benchmarks(_src(spark, source_dir), target or _out(spark, source_dir, "benchmarks"))
 
 
 def read_benchmark_result(
     spark: SparkSession, source_dir: str, result_name: str = "revenue_by_customer", target: str | None = None
 ) -> DataFrame:
-    """A stored benchmark result; all five are stored anew first if a source has changed."""
-    inputs = [source_path(source_dir, n) for n in (S.ORDERS, S.CUSTOMERS, S.PRODUCTS)]
-    target = target or _out(spark, source_dir, "benchmarks")
-    return layout.read_benchmark(_src(spark, source_dir), target, result_name, inputs)
+    """A stored benchmark result, stored anew first if a source it reads has changed."""
+    return layout.read_benchmark(_src(spark, source_dir), target or _out(spark, source_dir, "benchmarks"), result_name)
 
 
 # -------------------------------------------------------------- streaming ---

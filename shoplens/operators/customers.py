@@ -69,7 +69,7 @@ def customer_profile_merge(customers: DataFrame) -> DataFrame:
     rank = F.struct(
         filled.alias("filled"),
         F.coalesce(F.col("signup_date"), F.lit("0001-01-01").cast("date")).alias("signup"),
-        *[(-F.hash(F.col(c))).alias(f"h_{c}") for c in fields],
+        *[(-F.hash(F.col(c)).cast("long")).alias(f"h_{c}") for c in fields],
     )
     best = cleaned.groupBy("customer_id").agg(
         F.max_by(F.struct(*fields), rank).alias("best"),

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# days; a stock that lasts longer has no date on which it runs out
+LONGEST_COVER = 1_000_000
+
+
 def stock_alerts(stock: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose latest known stock level is at or below their reorder
     point, with the level of alert.
@@ -82,7 +86,7 @@ def stock_cover(stock: DataFrame, orders: DataFrame, as_of: str = "2025-12-31",
         latest.join(sold, "product_id", "left")
         .select("product_id", "stock", F.coalesce("units", F.lit(0).cast("long")).alias("units_sold"))
         .withColumn("days_of_cover", cover)
-        .withColumn("runs_out_on", F.date_add(day, F.floor("days_of_cover").cast("int")))
+        .withColumn("runs_out_on", F.date_add(day, F.when(F.col("days_of_cover") < LONGEST_COVER, F.floor("days_of_cover")).cast("int")))
     )
 
 

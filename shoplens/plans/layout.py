@@ -5,15 +5,14 @@
 * a copy bucketed and sorted by customer or product id, so joins and
   groupings on that key run without a shuffle;
 * orders pre-joined to segment and to category;
-* the five benchmark results stored once, with a fingerprint of their inputs
-  so that a changed source forces a rebuild before use.
+* the five benchmark results stored once, each with a fingerprint of the sources
+  it reads, so that a changed source forces a rebuild of that result before use.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,8 @@ from shoplens.operators import aggregates as A
 from shoplens.operators.series import rolling_revenue
 from shoplens.plans.star import FACT_MONTH
 from shoplens.plans.views import row_count_sql
-from shoplens.sources.files import fingerprint, is_missing_path, read_parquet_if_exists
+from shoplens.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from shoplens.sources.files import fingerprint, read_note, read_parquet_if_exists, write_note
 
 
 def cluster_by_date(orders: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def cluster_by_date(orders: DataFrame, target: str, partitions: int | None = Non
     (
         orders.withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
         .repartitionByRange(n, F.col("order_date").asc_nulls_first())
-        .sortWithinPartitions(F.col("order_date").asc_nulls_first())
+        .sortWithinPartitions(FACT_MONTH, "order_date")  # the writer keeps an order that begins with its folders
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(FACT_MONTH)
@@ -99,13 +99,14 @@ SELECT o.order_id, o.customer_id, o.order_date, o.revenue, c.segment
 FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
 """
 
-BENCHMARK_RESULTS = (
-    "revenue_by_customer",
-    "revenue_by_month",
-    "revenue_by_segment",
-    "revenue_by_category",
-    "rolling_revenue_30d",
-)
+# the benchmark results and the sources that each reads
+BENCHMARK_RESULTS = {
+    "revenue_by_customer": (ORDERS,),
+    "revenue_by_month": (ORDERS,),
+    "revenue_by_segment": (ORDERS, CUSTOMERS),
+    "revenue_by_category": (ORDERS, PRODUCTS),
+    "rolling_revenue_30d": (ORDERS,),
+}
 
 
 def benchmark_results(sources) -> dict[str, DataFrame]:
@@ -120,21 +121,30 @@ def benchmark_results(sources) -> dict[str, DataFrame]:
     }
 
 
-def _input_fingerprint(sources, input_paths: list[str]) -> str:
-    return fingerprint(sources.spark, *input_paths)
+def _stamp(sources, name: str) -> str:
+    """A digest of the files that result ``name`` is computed from."""
+    return fingerprint(sources.spark, *(sources.path(s) for s in BENCHMARK_RESULTS[name]))
+
 
+def _store_benchmark(sources, target: str, name: str) -> None:
+    """Compute and store one result, then the fingerprint of its sources.
+
+    The fingerprint is taken first, so that a source that changes meanwhile counts as changed,
+    and the old one is voided before the rows change, so that a stop never leaves a half-written
+    result that looks current.
+    """
+    stamp, note = _stamp(sources, name), f"{target}/_fingerprints/{name}"
+    write_note(sources.spark, note, "")
+    benchmark_results(sources)[name].write.mode("overwrite").parquet(f"{target}/{name}")
+    write_note(sources.spark, note, stamp)
 
-def precompute_benchmarks(sources, target: str, input_paths: list[str]) -> DataFrame:
-    """Compute and store the five benchmark results under ``target`` with a
-    fingerprint of ``input_paths``; returns (result_name, row_count)."""
-    spark = sources.spark
-    # taken first: a source that changes meanwhile then counts as changed
-    stamp = spark.createDataFrame([(_input_fingerprint(sources, input_paths),)], "fingerprint string")
-    for name, df in benchmark_results(sources).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-    stamp.coalesce(1).write.mode("overwrite").json(f"{target}/_fingerprint")
+
+def precompute_benchmarks(sources, target: str) -> DataFrame:
+    """Compute and store the five benchmark results under ``target``; returns (result_name, row_count)."""
+    for name in BENCHMARK_RESULTS:
+        _store_benchmark(sources, target, name)
     rows = [
-        spark.read.parquet(f"{target}/{name}")
+        sources.spark.read.parquet(f"{target}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("result_name"), "row_count")
         for name in BENCHMARK_RESULTS
@@ -142,24 +152,15 @@ def precompute_benchmarks(sources, target: str, input_paths: list[str]) -> DataF
     return reduce(DataFrame.unionByName, rows)
 
 
-def read_benchmark(sources, target: str, name: str, input_paths: list[str]) -> DataFrame:
-    """A stored benchmark result, rebuilt first when its inputs have changed."""
+def read_benchmark(sources, target: str, name: str) -> DataFrame:
+    """A stored benchmark result, rebuilt first when a source it reads has changed."""
     if name not in BENCHMARK_RESULTS:
         raise ValueError(f"no benchmark result {name!r}; there are {', '.join(BENCHMARK_RESULTS)}")
-    spark = sources.spark
-    stamp = read_parquet_if_exists(spark, f"{target}/{name}")
-    try:
-        saved = spark.read.json(f"{target}/_fingerprint").collect()
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        saved = None
-    current = _input_fingerprint(sources, input_paths)
-    if stamp is None or not saved or saved[0]["fingerprint"] != current:
-        precompute_benchmarks(sources, target, input_paths)
-    return spark.read.parquet(f"{target}/{name}")
-
-
+    schema = benchmark_results(sources)[name].schema
+    stored = read_parquet_if_exists(sources.spark, f"{target}/{name}", schema)
+    if stored is None or read_note(sources.spark, f"{target}/_fingerprints/{name}") != _stamp(sources, name):
+        _store_benchmark(sources, target, name)
+    return sources.spark.read.schema(schema).parquet(f"{target}/{name}")
 
 
 PRECOMPUTE_BENCHMARK_AGGREGATES_SQL = row_count_sql(

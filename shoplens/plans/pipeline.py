@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from shoplens.operators.timepoint import parse_as_of
 from shoplens.plans import measures as M
 from shoplens.plans.star import STAR_ROW_COUNT_SQL, STAR_TABLES, star_schema
 from shoplens.plans.views import VIEW_NAMES, row_count_sql
-from shoplens.sources.files import fingerprint, is_missing_path
+from shoplens.sources.files import fingerprint, read_note, write_note
 from shoplens.sources.ingest import ingest_sources, raw_paths_of
 from shoplens.sources.tables import Sources, typed
 from shoplens.sources.warehouse import PUBLISH_WAREHOUSE_SQL, build_star_schema, publish_warehouse
@@ -78,19 +77,11 @@ def _marker_path(target: str, step: str) -> str:
 
 
 def _done(spark: SparkSession, target: str, step: str, stamp: str) -> bool:
-    try:
-        rows = spark.read.json(_marker_path(target, step)).collect()
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return False
-        raise
-    return bool(rows) and rows[0]["stamp"] == stamp
+    return read_note(spark, _marker_path(target, step)) == stamp
 
 
 def _mark(spark: SparkSession, target: str, step: str, stamp: str) -> None:
-    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").json(
-        _marker_path(target, step)
-    )
+    write_note(spark, _marker_path(target, step), stamp)
 
 
 STEPS = ("ingest", "star", "measures", "publish")
@@ -139,9 +130,6 @@ def full_refresh(
         publish_warehouse(sources, warehouse, as_of, measures=measures, star_dir=warehouse, grains=grains)
         _mark(spark, target, "publish", stamp)
 
-
-
-
     names = list(STAR_TABLES) + ["metrics"] + list(VIEW_NAMES)
     rows = [
         spark.read.parquet(f"{warehouse}/{n}")

@@ -127,7 +127,7 @@ def write_star(star: dict[str, DataFrame], target: str, database: str | None = N
             df = (
                 df.withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
                 .repartitionByRange("order_date", "order_id")
-                .sortWithinPartitions("order_date", "order_id")
+                .sortWithinPartitions(FACT_MONTH, "order_date", "order_id")
             )
             partition_by = FACT_MONTH
         write_table(df, target, name, database, partition_by)

@@ -47,6 +47,22 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType |
         raise
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text ``write_note`` left at ``path``; None if there is none or its writing was stopped."""
+    try:
+        rows = spark.read.schema("note string").json(path).collect()
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
+    return rows[0]["note"] if rows else None
+
+
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    """Keep a short text at ``path``, replacing the one before."""
+    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").json(path)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of the names, sizes and modification times of the files
     under ``paths``.

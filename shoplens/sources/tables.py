@@ -57,6 +57,10 @@ class Sources:
         self.source_dir = source_dir
         self.fmt = fmt
 
+    def path(self, name: str) -> str:
+        """Where source ``name`` is stored."""
+        return source_path(self.source_dir, name, self.fmt)
+
     @cached_property
     def orders(self) -> DataFrame:
         return read_source(self.spark, self.source_dir, S.ORDERS, self.fmt)

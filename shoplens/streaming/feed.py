@@ -12,14 +12,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.schemas import ORDERS_SCHEMA
 from shoplens.session import checkpoint_root
-from shoplens.sources.files import is_missing_path, read_parquet_if_exists
+from shoplens.sources.files import read_note, read_parquet_if_exists, write_note
 
 
 def _stream_path(path: str) -> str:
@@ -71,17 +70,10 @@ def checkpoint_for(spark: SparkSession, sink: str) -> str:
     named by ``spark.checkpoint.dir``.
     """
     marker = f"{sink}/_checkpoint_id"
-    try:
-        rows = spark.read.json(marker).collect()
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        rows = []
-    if rows:
-        checkpoint_id = rows[0]["id"]
-    else:
+    checkpoint_id = read_note(spark, marker)
+    if not checkpoint_id:
         checkpoint_id = uuid.uuid4().hex
-        spark.createDataFrame([(checkpoint_id,)], "id string").coalesce(1).write.mode("overwrite").json(marker)
+        write_note(spark, marker, checkpoint_id)
     return f"{checkpoint_root(spark).rstrip('/')}/shoplens/streams/{checkpoint_id}"
 
 

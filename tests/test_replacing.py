@@ -1,19 +1,21 @@
 """Jobs that replace what an earlier run wrote, and rows written for single rules."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.functions.calendar import shift_time
-from shoplens.operators.inventory import stock_alerts
+from shoplens.operators.inventory import stock_alerts, stock_cover
 from shoplens.operators.returns import returns_by_reason_normalized
 from shoplens.plans.layout import bucket_by_key, cluster_by_date
 from shoplens.plans import pipeline
 from shoplens.plans.reports import revenue_by_day_type
 from shoplens.plans.star import fact_orders, write_star
 from shoplens.sources.tables import load_sources
+from shoplens.streaming.feed import checkpoint_for
 
 from .conftest import assert_same_rows, data_dir
 
@@ -76,6 +78,18 @@ def test_a_stop_before_a_mark_leaves_no_mixed_tables(spark, scratch_dir, monkeyp
     assert metrics() == want
 
 
+def test_a_stop_while_a_marker_is_written_blocks_no_later_run(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    for half_written in ("refresh/_steps/ingest", "refresh/_steps/publish", "bench/_fingerprints/revenue_by_customer",
+                         "bench/revenue_by_customer", "stream/_checkpoint_id"):
+        os.makedirs(f"{scratch_dir}/{half_written}/_temporary/0")
+    assert pipeline.full_refresh_from_folder(spark, folder, f"{scratch_dir}/refresh").count() == 10
+    got = jobs.read_benchmark_result(spark, folder, target=f"{scratch_dir}/bench")
+    assert_same_rows(got.collect(), jobs.revenue_by_customer(spark, folder).collect())
+    checkpoint = checkpoint_for(spark, f"{scratch_dir}/stream")
+    assert checkpoint == checkpoint_for(spark, f"{scratch_dir}/stream")
+
+
 def test_shifted_times(spark):
     row = spark.range(1).select(
         shift_time(F.lit("2025-12-05 15:00:00").cast("timestamp_ntz"), 30).alias("t"),
@@ -102,3 +116,11 @@ def test_the_lower_of_two_snapshots_of_a_day_counts(spark):
                                   "product_id long, snapshot_date date, stock_level long, reorder_point long, safety_stock long")
     products = spark.createDataFrame([(7, "p", "c")], "product_id long, product_name string, category string")
     assert [(r.stock_level, r.alert) for r in stock_alerts(stock, products).collect()] == [(10, "below_safety")]
+
+
+def test_a_huge_stock_has_no_last_day(spark):
+    stock = spark.createDataFrame([(7, dt.date(2025, 12, 1), 200_000_000), (8, dt.date(2025, 12, 1), 30)],
+                                  "product_id long, snapshot_date date, stock_level long")
+    orders = spark.createDataFrame([(n, dt.date(2025, 12, 20), n, 1) for n in (7, 8)],
+                                   "order_id long, order_date date, product_id long, quantity long")
+    assert {r.product_id: r.runs_out_on for r in stock_cover(stock, orders).collect()} == {7: None, 8: dt.date(2028, 6, 18)}

@@ -1,13 +1,16 @@
 """Writes, exports, fallbacks, ingestion with quarantine and the full refresh."""
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
+from shoplens.plans.star import fact_orders, write_star
 from shoplens.plans.layout import bucket_by_key, cluster_by_date, precompute_benchmarks, read_benchmark
 from shoplens.plans.pipeline import full_refresh
 from shoplens.sources.ingest import ingest_sources, raw_paths_of
@@ -85,6 +88,11 @@ def test_layouts_keep_rows_and_order(spark, scratch_dir):
     )
     for a, b in zip(ranges, ranges[1:]):
         assert a.hi < b.lo
+    write_star({"fact_orders": fact_orders(orders)}, scratch_dir)
+    for table in ("by_date", "fact_orders"):
+        for file in glob.glob(f"{scratch_dir}/{table}/*/*.parquet"):
+            days = pq.read_table(file, columns=["order_date"], partitioning=None)["order_date"].to_pylist()
+            assert days == sorted(days)
     bucketed = bucket_by_key(orders, "customer_id", "orders_test_bucketed", f"{scratch_dir}/bucketed", 4)
     assert_same_rows(bucketed.collect(), orders.collect())
 
@@ -94,20 +102,27 @@ def test_precomputed_results_rebuild_when_a_source_changes(spark, scratch_dir):
     for name in ("shop_orders", "shop_customers", "shop_products"):
         spark.read.parquet(source_path(data_dir("sf0.001"), name)).write.parquet(f"{src}/{name}.parquet")
     s = load_sources(spark, src)
-    inputs = [f"{src}/{n}.parquet" for n in ("shop_orders", "shop_customers", "shop_products")]
-    report = precompute_benchmarks(s, f"{scratch_dir}/bench", inputs)
+    report = precompute_benchmarks(s, f"{scratch_dir}/bench")
     assert report.count() == 5
-    before = read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_month", inputs).collect()
+    before = read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_month").collect()
     orders = spark.read.parquet(f"{src}/shop_orders.parquet")
     extra = orders.limit(1).withColumn("revenue", F.lit(Decimal("1000.00")).cast("decimal(18,2)"))
     extra.write.mode("append").parquet(f"{src}/shop_orders.parquet")
-    after = read_benchmark(load_sources(spark, src), f"{scratch_dir}/bench", "revenue_by_month", inputs).collect()
+    after = read_benchmark(load_sources(spark, src), f"{scratch_dir}/bench", "revenue_by_month").collect()
     assert sum(r.revenue for r in after) == sum(r.revenue for r in before) + Decimal("1000.00")
     stored = sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_month"))
-    read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_month", inputs).collect()
+    read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_month").collect()
     assert sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_month")) == stored  # read, not written again
+    by_customer = sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_customer"))
+    read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_customer")
+    by_customer_now = sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_customer"))
+    assert by_customer_now != by_customer
+    products = spark.read.parquet(f"{src}/shop_products.parquet")
+    products.limit(1).write.mode("append").parquet(f"{src}/shop_products.parquet")
+    read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_customer")
+    assert sorted(os.listdir(f"{scratch_dir}/bench/revenue_by_customer")) == by_customer_now  # it reads no products
     with pytest.raises(ValueError, match="no benchmark result"):
-        read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_year", inputs)
+        read_benchmark(s, f"{scratch_dir}/bench", "revenue_by_year")
 
 
 def test_full_refresh_restarts_to_the_same_tables(spark, scratch_dir):
