@@ -26,16 +26,17 @@ from shoplens.operators import (
     ranking,
     returns,
     series,
+    settlement,
 )
 from shoplens.operators import filters as P
-from shoplens.plans import layout, pipeline, star, views
+from shoplens.plans import clean, layout, pipeline, star, views
 from shoplens.plans import measures as M
 from shoplens.plans import reports as R
 from shoplens.session import output_root, source_tag
 from shoplens.sources import ingest, warehouse
 from shoplens.sources.tables import load_sources, source_path
 from shoplens.streaming import daily_kpis as daily_stream
-from shoplens.streaming import fact_merge, feed, hourly
+from shoplens.streaming import fact_merge, feed, hourly, net_sales
 
 
 def _src(spark: SparkSession, source_dir: str):
@@ -655,3 +656,40 @@ def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def returns_by_reason_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns per reason with case and spelling variants folded together."""
     return returns.returns_by_reason_normalized(_src(spark, source_dir).returns)
+
+
+# ------------------------------------------------ clean sales and returns ---
+
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(source_path(source_dir, name))
+
+
+def build_clean_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Publishes the cleaned star schema as one unit and returns its fact table."""
+    s = _src(spark, source_dir)
+    updates = _table(spark, source_dir, "profile_updates")
+    return clean.build_clean_warehouse(s.orders, updates, s.products, s.returns, target or _out(spark, source_dir, "clean"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales for every combination of month, segment, region and category, subtotals included."""
+    s = _src(spark, source_dir)
+    return clean.sales_cube(s.orders, _table(spark, source_dir, "profile_updates"), s.products)
+
+
+def settle_return_requests(
+    spark: SparkSession, source_dir: str, end_date: str = "2025-12-31", target: str | None = None
+) -> DataFrame:
+    """Settles the open return requests and publishes accepted and refused ones apart."""
+    s = _src(spark, source_dir)
+    requests = _table(spark, source_dir, "return_requests")
+    return settlement.publish_settlement(requests, s.orders, s.returns, target or _out(spark, source_dir, "settlement"), end_date)
+
+
+def maintain_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applies new orders, returns and profile updates to the net sales view and returns it."""
+    out = _out(spark, source_dir, "stream/net_sales")
+    feeds = (source_path(source_dir, n) for n in (S.ORDERS, S.RETURNS, "profile_updates"))
+    changes = net_sales.change_stream(spark, *feeds)
+    feed.run_to_completion(net_sales.start_net_sales(changes, out, _state(spark, source_dir, "stream/net_sales")))
+    return net_sales.net_sales_table(spark, out)

@@ -14,6 +14,22 @@ def tidy_label(label: str) -> Column:
     return F.nullif(F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2)))), F.lit(""))
 
 
+def current_profiles(updates: DataFrame) -> DataFrame:
+    """One row per customer: the profile of the latest update, as sent but for a tidy segment.
+
+    Of several updates at one moment the greatest update_id counts, so re-sent and late rows
+    change nothing.
+    """
+    fields = ["customer_name", tidy_label("segment").alias("segment"), "region", "signup_date", "email"]
+    latest = F.max_by(F.struct(*fields), F.struct("updated_at", "update_id")).alias("profile")
+    return updates.groupBy("customer_id").agg(latest).select("customer_id", "profile.*")
+
+
+def known_label(label: str) -> Column:
+    """A tidy label, ``Unknown`` where there is none."""
+    return F.coalesce(tidy_label(label), F.lit("Unknown")).alias(label)
+
+
 def customer_history(updates: DataFrame) -> DataFrame:
     """One row per period in which a customer's segment and region stayed the same.
 

@@ -9,7 +9,6 @@ version of every key.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +20,19 @@ from shoplens.session import checkpoint_root
 from shoplens.sources.files import read_note, read_parquet_if_exists, write_note
 
 
-def _stream_path(path: str) -> str:
-    """A single file is streamed through a one-element glob, since a stream
-    source must be a folder or a pattern."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, "{" + name + "}")
-    return path
+def table_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of a folder, a pattern or a single file as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # a stream source must be a folder or a pattern, so the last name becomes a pattern for itself
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.parquet(path if set("*?[{") & set(name) else f"{folder}/{{{name}}}")
 
 
 def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders as a stream, typed by the declared schema."""
-    reader = spark.readStream.schema(ORDERS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return table_stream(spark, path, ORDERS_SCHEMA, max_files_per_trigger)
 
 
 def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> None:

@@ -40,7 +40,7 @@ def scratch_dir():
 
 def duck(folder: str):
     con = duckdb.connect()
-    for name in [*SOURCE_NAMES, "profile_updates", "spend_statements"]:
+    for name in [*SOURCE_NAMES, "profile_updates", "spend_statements", "return_requests", "events"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
