@@ -27,6 +27,7 @@ from shoplens.operators import (
     returns,
     series,
     settlement,
+    timeline,
 )
 from shoplens.operators import filters as P
 from shoplens.plans import clean, layout, pipeline, star, views
@@ -36,7 +37,7 @@ from shoplens.session import output_root, source_tag
 from shoplens.sources import ingest, warehouse
 from shoplens.sources.tables import load_sources, source_path
 from shoplens.streaming import daily_kpis as daily_stream
-from shoplens.streaming import fact_merge, feed, hourly, net_sales
+from shoplens.streaming import fact_merge, feed, hourly, net_sales, return_matches, visits
 
 
 def _src(spark: SparkSession, source_dir: str):
@@ -693,3 +694,31 @@ def maintain_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = net_sales.change_stream(spark, *feeds)
     feed.run_to_completion(net_sales.start_net_sales(changes, out, _state(spark, source_dir, "stream/net_sales")))
     return net_sales.net_sales_table(spark, out)
+
+
+def match_returns_stream(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Matches the streams of returns and orders and returns every return with its status."""
+    out = _out(spark, source_dir, "stream/return_matches")
+    sent_back = feed.table_stream(spark, source_path(source_dir, S.RETURNS), return_matches.RETURNS)
+    ordered = feed.order_stream(spark, source_path(source_dir, S.ORDERS))
+    state = _state(spark, source_dir, "stream/return_matches")
+    feed.run_to_completion(return_matches.start_return_matches(sent_back, ordered, out, state))
+    return return_matches.return_matches_table(spark, out, days)
+
+
+def shop_visits(spark: SparkSession, source_dir: str, gap: int = 30) -> DataFrame:
+    """Groups the stream of web events into visits, a new one after ``gap`` quiet minutes."""
+    out = _out(spark, source_dir, f"stream/visits_{gap}")
+    events = feed.table_stream(spark, source_path(source_dir, "events"), visits.EVENTS)
+    feed.run_to_completion(visits.start_visits(events, out, _state(spark, source_dir, f"stream/visits_{gap}"), gap))
+    return visits.visits_table(spark, out)
+
+
+def next_purchases(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """Which product buyers order next after each product."""
+    return timeline.next_purchases(_src(spark, source_dir).orders, days)
+
+
+def reconcile_customer_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Differences between the customer export and the current profiles."""
+    return customers.reconcile_export(_src(spark, source_dir).customers, _table(spark, source_dir, "profile_updates"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import customer_activity
+from shoplens.operators.history import current_profiles, tidy_label
 from shoplens.operators.timepoint import cutoff_date
 
 
@@ -81,3 +82,52 @@ def customer_profile_merge(customers: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(f"best.{c}"), F.col(f"any_{c}")).alias(c) for c in fields],
         "source_rows",
     )
+
+
+COMPARED = ["customer_name", "segment", "region", "signup_date", "email"]
+
+
+def reconcile_export(export: DataFrame, updates: DataFrame) -> DataFrame:
+    """Where the exported customers differ from the current profiles: one row per customer and finding.
+
+    ``finding`` is ``missing_in_export``, ``missing_in_profiles`` or the name of a column in which
+    at least one exported row of the customer differs; ``current_value`` is the profile's value.
+    Segments are tidied on both sides, other text must match exactly, and null equals null.
+    """
+    sent = export.select("customer_id", F.struct(*[tidy_label(c).alias(c) if c == "segment" else c for c in COMPARED]).alias("sent")).distinct()
+    now = current_profiles(updates).select("customer_id", F.struct(*COMPARED).alias("now"))
+    both = sent.join(now, "customer_id", "full")
+
+    def finding(name: str, found, value=None):
+        value = F.lit(None) if value is None else value
+        return F.when(found, F.struct(F.lit(name).alias("finding"), value.cast("string").alias("current_value")))
+
+    known = F.col("sent").isNotNull() & F.col("now").isNotNull()
+    findings = [
+        finding("missing_in_export", F.col("sent").isNull()),
+        finding("missing_in_profiles", F.col("now").isNull()),
+        *[finding(c, known & ~F.col(f"sent.{c}").eqNullSafe(F.col(f"now.{c}")), F.col(f"now.{c}")) for c in COMPARED],
+    ]
+    return both.select("customer_id", F.explode(F.array_compact(F.array(*findings))).alias("f")).select("customer_id", "f.*").distinct()
+
+
+RECONCILE_EXPORT_SQL = r"""
+WITH u AS (SELECT * FROM profile_updates
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, update_id DESC) = 1),
+a AS (SELECT customer_id, customer_name, regexp_replace(segment, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s, region, signup_date, email,
+        TRUE AS here FROM shop_customers),
+b AS (SELECT customer_id, customer_name, regexp_replace(segment, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s, region, signup_date, email,
+        TRUE AS here FROM u),
+j AS (SELECT COALESCE(a.customer_id, b.customer_id) AS customer_id, a.here AS sent, b.here AS known,
+        a.customer_name AS n1, b.customer_name AS n2, NULLIF(upper(a.s[1]) || lower(a.s[2:]), '') AS s1,
+        NULLIF(upper(b.s[1]) || lower(b.s[2:]), '') AS s2, a.region AS r1, b.region AS r2,
+        a.signup_date AS d1, b.signup_date AS d2, a.email AS e1, b.email AS e2
+      FROM a FULL JOIN b ON a.customer_id = b.customer_id)
+SELECT customer_id, 'missing_in_export' AS finding, NULL AS current_value FROM j WHERE sent IS NULL
+UNION SELECT customer_id, 'missing_in_profiles', NULL FROM j WHERE known IS NULL
+UNION SELECT customer_id, 'customer_name', n2 FROM j WHERE sent AND known AND n1 IS DISTINCT FROM n2
+UNION SELECT customer_id, 'segment', s2 FROM j WHERE sent AND known AND s1 IS DISTINCT FROM s2
+UNION SELECT customer_id, 'region', r2 FROM j WHERE sent AND known AND r1 IS DISTINCT FROM r2
+UNION SELECT customer_id, 'signup_date', CAST(d2 AS VARCHAR) FROM j WHERE sent AND known AND d1 IS DISTINCT FROM d2
+UNION SELECT customer_id, 'email', e2 FROM j WHERE sent AND known AND e1 IS DISTINCT FROM e2
+"""
