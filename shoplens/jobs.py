@@ -30,7 +30,7 @@ from shoplens.operators import (
     timeline,
 )
 from shoplens.operators import filters as P
-from shoplens.plans import clean, layout, pipeline, star, views
+from shoplens.plans import clean, layout, pipeline, star, summaries, views
 from shoplens.plans import measures as M
 from shoplens.plans import reports as R
 from shoplens.session import output_root, source_tag
@@ -722,3 +722,20 @@ def next_purchases(spark: SparkSession, source_dir: str, days: int = 14) -> Data
 def reconcile_customer_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Differences between the customer export and the current profiles."""
     return customers.reconcile_export(_src(spark, source_dir).customers, _table(spark, source_dir, "profile_updates"))
+
+
+def active_buyers_trend(spark: SparkSession, source_dir: str, days: int = 30, target: str | None = None) -> DataFrame:
+    """Brings the stored daily summaries up to date and returns the trend they give."""
+    stored = summaries.update_summaries(_src(spark, source_dir).orders, target or _out(spark, source_dir, "daily_summaries"))
+    return summaries.active_buyers_trend(stored, days)
+
+
+def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each signup cohort takes to earn back the marketing of its signup month."""
+    s = _src(spark, source_dir)
+    return cohorts.cohort_payback(s.customers, s.orders, _table(spark, source_dir, "spend_statements"))
+
+
+def score_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Recency, frequency and revenue scores of every buyer."""
+    return customers.score_customers(_src(spark, source_dir).orders, as_of)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import money_sum
 from shoplens.operators.aggregates import customer_activity
+from shoplens.operators.dedupe import dedupe_orders
 from shoplens.operators.history import current_profiles, tidy_label
-from shoplens.operators.timepoint import cutoff_date
+from shoplens.operators.ranking import count_below, rank_with_running_total
+from shoplens.operators.timepoint import cutoff_date, parse_as_of
 
 
 def recent_customer_status(orders: DataFrame, as_of=None, days: int = 30) -> DataFrame:
@@ -131,3 +134,43 @@ UNION SELECT customer_id, 'region', r2 FROM j WHERE sent AND known AND r1 IS DIS
 UNION SELECT customer_id, 'signup_date', CAST(d2 AS VARCHAR) FROM j WHERE sent AND known AND d1 IS DISTINCT FROM d2
 UNION SELECT customer_id, 'email', e2 FROM j WHERE sent AND known AND e1 IS DISTINCT FROM e2
 """
+
+
+SCORES = 5
+
+
+def _score(buyers: DataFrame, value: str) -> Column:
+    """1 to 5 by the share of ``buyers`` with a smaller ``value``.
+
+    A score is 1 plus the number of limits below the value, and the limits are the values at four
+    places of the order, so only four ranked rows are needed and equal values score alike.
+    """
+    number = F.unix_date(value) if value == "last_order" else F.col(value)
+    numbers = buyers.select("customer_id", number.alias(value))
+    ranked = rank_with_running_total(numbers, "customer_id", value, running_col=None, count_col="buyers")
+    # among few buyers one row can be the limit of several scores
+    times = sum((F.col("rank") == F.col("buyers") + 1 - F.ceil(F.col("buyers") * k / SCORES)).cast("int") for k in range(1, SCORES))
+    limits = ranked.withColumn("times", times).where("times > 0").agg(F.flatten(F.collect_list(F.array_repeat(value, F.col("times"))))).scalar()
+    return (count_below(limits, number) + 1).cast("int")
+
+
+def score_customers(orders: DataFrame, as_of=None) -> DataFrame:
+    """Every buyer up to ``as_of`` with scores from 1 to 5 for how recently, how often and for how much they bought."""
+    past = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= F.lit(parse_as_of(as_of).date())))
+    buyers = dedupe_orders(past.select("order_id", "order_date", "customer_id", "revenue")).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("order_count"), money_sum("revenue").alias("revenue"))
+    scores = {"recency_score": "last_order", "frequency_score": "order_count", "monetary_score": "revenue"}
+    return buyers.withColumns({name: _score(buyers, value) for name, value in scores.items()})
+
+
+SCORE_CUSTOMERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, customer_id, revenue FROM shop_orders
+           WHERE customer_id IS NOT NULL AND order_date <= DATE '2025-12-31'),
+b AS (SELECT customer_id, MAX(order_date) AS last_order, COUNT(*) AS order_count,
+        CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) AS revenue, COUNT(*) OVER () AS n FROM o GROUP BY 1)
+SELECT customer_id, last_order, order_count, revenue,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY last_order) - 1) // n AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY order_count) - 1) // n AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY revenue) - 1) // n AS INTEGER) AS monetary_score
+FROM b
+"""

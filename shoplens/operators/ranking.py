@@ -24,7 +24,7 @@ def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _below(bounds: Column, v: Column) -> Column:
+def count_below(bounds: Column, v: Column) -> Column:
     """How many of ``bounds`` lie below ``v``."""
     return F.array_position(F.sort_array(F.concat(bounds, F.array(v))), v) - 1
 
@@ -50,10 +50,10 @@ def _with_bucket(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame
     ).scalar()
     kind = df.schema[value].dataType
     exact = F.abs(v) < float(2**53) / 10 ** (kind.scale if isinstance(kind, T.DecimalType) else 0)
-    below = _below(bounds["values"], v)
-    above = _below(bounds["negated"], -v)
+    below = count_below(bounds["values"], v)
+    above = count_below(bounds["negated"], -v)
     placed = df.withColumn("_below", below).withColumn("_equal", F.lit(buckets - 1) - below - above)
-    part = F.floor(_below(bounds["keys"], k) * F.col("_equal") / buckets)
+    part = F.floor(count_below(bounds["keys"], k) * F.col("_equal") / buckets)
     part = F.when((F.col("_equal") > 1) & exact, F.coalesce(part, F.lit(0))).otherwise(buckets)
     code = (F.lit(buckets) - F.col("_below")) * (buckets + 1) + part
     return placed.withColumn("_bucket", code.cast("bigint")).drop("_below", "_equal")
