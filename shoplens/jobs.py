@@ -34,7 +34,7 @@ from shoplens.plans import clean, layout, pipeline, star, summaries, views
 from shoplens.plans import measures as M
 from shoplens.plans import reports as R
 from shoplens.session import output_root, source_tag
-from shoplens.sources import ingest, warehouse
+from shoplens.sources import ingest, properties, warehouse
 from shoplens.sources.tables import load_sources, source_path
 from shoplens.streaming import daily_kpis as daily_stream
 from shoplens.streaming import fact_merge, feed, hourly, net_sales, return_matches, visits
@@ -739,3 +739,9 @@ def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Recency, frequency and revenue scores of every buyer."""
     return customers.score_customers(_src(spark, source_dir).orders, as_of)
+
+
+def event_properties(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Web events with their JSON properties as typed columns; unreadable ones are published apart."""
+    events = _table(spark, source_dir, "events")
+    return properties.publish_properties(events, "props", target or _out(spark, source_dir, "event_properties"), "prop_")
