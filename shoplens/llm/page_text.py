@@ -24,9 +24,9 @@ from shoplens.llm.url_rules import host_and_path
 
 TOKENS = re.compile(
     r"""(?isx) <!--.*?(?:-->|\Z)
-    | <(script|style|noscript|template|svg|title|textarea|select|button)\b (?:"[^"]*"|'[^']*'|[^'">])* > .*? (?:</\1\s*>|\Z)
-    | <(/?)([a-z][a-z0-9-]*) ((?:"[^"]*"|'[^']*'|[^'">])*) >
-    | <[!?][^>]*>
+    | <(script|style|noscript|template|svg|title|textarea|select|button)\b (?:"[^"]*"|'[^']*'|[^'"<>])* > .*? (?:</\1\s*>|\Z)
+    | <(/?)([a-z][a-z0-9-]*) ((?:"[^"]*"|'[^']*'|[^'"<>])*) >
+    | <[!?][^<>]*>
     | ([^<]+|<)"""
 )
 INLINE = set(
@@ -45,6 +45,8 @@ NAMES = re.compile(r"""(?is)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+
 ARTICLE = ("article", "main")
 BY_TAG, BY_NAME = 2, 1  # what makes an element furniture
 LONGEST_GROUP = 6
+LONGEST_NAME = 40
+DEEPEST = 500  # as in browsers, elements nested deeper lie side by side
 CONSTANT_PAGES = 3
 COPIED_SHARE = 0.8
 
@@ -53,6 +55,11 @@ COPIED_SHARE = 0.8
 Item = list
 
 
+def short_name(names: str) -> str:
+    """``names``, or their beginning and a digest where they are long."""
+    return names if len(names) <= LONGEST_NAME else f"{names[: LONGEST_NAME - 8]}{xxhash.xxh32_hexdigest(names)}"
+
+
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """Blocks of a page as (name, text); the name starts with ``-`` in page furniture.
 
@@ -101,7 +108,8 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             furniture = BY_TAG if tag in FURNITURE and not (tag == "header" and inside) else 0
             if not furniture and tag not in ARTICLE and FURNITURE_NAMES.search(names):
                 furniture = BY_NAME
-            open_tags.append((tag, tag + "." * bool(names) + names[:40], furniture))
+            del open_tags[DEEPEST:]
+            open_tags.append((tag, tag + "." * bool(names) + short_name(names), furniture))
         elif tag == "body":
             open_tags = [t for t in open_tags if t[0] != "head"]
     flush()

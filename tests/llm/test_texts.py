@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from shoplens.llm import pieces, quality
 from shoplens.llm.licences import scan_licences
 from shoplens.llm.mixing import mix_sources
-from shoplens.llm.page_text import extract_text
+from shoplens.llm.page_text import LONGEST_NAME, extract_text, short_name
 from shoplens.llm.url_rules import PAGE_RULES, RULES_SCHEMA, judge_urls
 
 from .conftest import made_up_text
@@ -205,3 +206,18 @@ def test_class_names_do_not_hide_articles(spark):
 
 def test_model_path_comes_from_the_environment():
     assert pieces.read_model() == pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+
+
+def test_unclosed_tags_are_read_in_linear_time(spark):
+    """Broken markup made up for the test: a megabyte each of tags, quotes and elements that never close."""
+    broken = ["<a " * 350_000 + "'>", "<a '\"" * 200_000, "<!" * 500_000, "<script " * 120_000, "<p>Text stays.</p>" + "<div \"" * 150_000, "<div>deep " * 100_000]
+    pages = spark.createDataFrame([(n, "http://a.example/", html) for n, html in enumerate(broken)], "page_id long, url string, html string")
+    begun = time.monotonic()
+    texts = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert time.monotonic() - begun < 120
+    assert len(texts) == len(broken) and texts[4].startswith("Text stays.")
+
+
+def test_long_names_stay_apart():
+    first, second = (short_name("column wide " * 5 + end) for end in ("left", "right"))
+    assert first != second and len(first) == len(second) == LONGEST_NAME and short_name("menu") == "menu"
