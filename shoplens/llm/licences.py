@@ -29,13 +29,13 @@ PHRASES = [
 # label and words of notices, and the words in a row that tell them from similar ones
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0", "apache"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("cc-by", "licensed under a creative commons attribution license", "attribution"),
     ("cc-by-nc", "licensed under cc by nc", "nc"),
     ("gpl", "this work is licensed under the gnu general public license", "gnu general"),
     ("lgpl", "gnu lesser general public license", "lesser"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
-    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge"),
+    ("mit", "released under the mit license", "the mit license"),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla"),
 ]
 CONTAINMENT = 0.8

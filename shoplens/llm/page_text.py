@@ -46,7 +46,7 @@ ARTICLE = ("article", "main")
 BY_TAG, BY_NAME = 2, 1  # what makes an element furniture
 LONGEST_GROUP = 6
 LONGEST_NAME = 40
-DEEPEST = 500  # as in browsers, elements nested deeper lie side by side
+DEEPEST = 100  # elements nested deeper lie side by side
 CONSTANT_PAGES = 3
 COPIED_SHARE = 0.8
 

@@ -112,6 +112,16 @@ def test_notices_need_their_distinguishing_word_and_may_be_wrapped(spark):
     assert [r.labels for r in scan_licences(docs).sort("doc_id").collect()] == list(texts.values())
 
 
+def test_plain_sentences_get_no_licence(spark):
+    texts = [
+        "The report was released under embargo by MIT.",
+        "Permission is granted to any person obtaining a copy of this film, and hereby to film free of noise and charge.",
+        "Use in source and in binary, with or without modification and redistribution, of these forms are permitted.",
+    ]
+    rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in rows] == [""] * 3
+
+
 def test_longest_url_rule_wins(spark):
     rng = random.Random(2)
     hosts = ["com", "example.com", "www.example.com", "Sub.WWW.example.com", "badexample.com", "a.net", "x.org", ""]
