@@ -50,13 +50,15 @@ def _with_bucket(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame
     ).scalar()
     kind = df.schema[value].dataType
     exact = F.abs(v) < float(2**53) / 10 ** (kind.scale if isinstance(kind, T.DecimalType) else 0)
-    below = count_below(bounds["values"], v)
-    above = count_below(bounds["negated"], -v)
-    placed = df.withColumn("_below", below).withColumn("_equal", F.lit(buckets - 1) - below - above)
-    part = F.floor(count_below(bounds["keys"], k) * F.col("_equal") / buckets)
+    # one column for the subquery, so that it is planned once and not for every use
+    below = count_below(F.col("_bounds.values"), v)
+    above = count_below(F.col("_bounds.negated"), -v)
+    placed = df.withColumn("_bounds", bounds).withColumns({"_below": below, "_above": above})
+    placed = placed.withColumn("_equal", F.lit(buckets - 1) - F.col("_below") - F.col("_above"))
+    part = F.floor(count_below(F.col("_bounds.keys"), k) * F.col("_equal") / buckets)
     part = F.when((F.col("_equal") > 1) & exact, F.coalesce(part, F.lit(0))).otherwise(buckets)
     code = (F.lit(buckets) - F.col("_below")) * (buckets + 1) + part
-    return placed.withColumn("_bucket", code.cast("bigint")).drop("_below", "_equal")
+    return placed.withColumn("_bucket", code.cast("bigint")).drop("_bounds", "_below", "_above", "_equal")
 
 
 def rank_with_running_total(

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoplens.operators.customers import score_customers
+from shoplens.operators.differences import delivery_difference
 from shoplens.operators.timeline import next_purchases, visits
 from shoplens.plans.summaries import active_buyers_trend, daily_summaries, update_summaries
 from shoplens.sources.properties import publish_properties
@@ -142,3 +143,15 @@ def test_properties_get_the_types_their_values_need(spark, scratch_dir):
         (0, 1.0, "x", None), (1, 2.5, None, [1, 2]), (2, None, None, None), (4, None, None, None), (5, None, None, None)]
     assert [r.id for r in read_published(spark, scratch_dir, "unreadable").collect()] == [3]
     assert publish_properties(rows.where(F.lit(False)), "props", scratch_dir).columns == ["id"]
+
+
+def test_differences_of_two_deliveries(spark):
+    before = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "n"), (5, "e")]
+    after = [(1, "a"), (2, "B"), (3, "c"), (4, None), (None, "m"), (6, "f"), (6, "f")]
+    frames = [spark.createDataFrame(rows, "id long, text string").repartition(3) for rows in (before, after)]
+    assert sorted(map(tuple, delivery_difference(*frames, "id").collect()), key=str) == sorted([
+        ("removed", 1, 1, "a"), ("changed_from", 1, 2, "b"), ("changed_to", 1, 2, "B"), ("removed", 1, 5, "e"),
+        ("added", 2, 6, "f"), ("changed_from", 1, None, "n"), ("changed_to", 1, None, "m")], key=str)
+    assert delivery_difference(frames[0], frames[0], "id").count() == 0
+    moved = [spark.createDataFrame([row], "id long, a string, b string") for row in [(1, "x", None), (1, None, "x")]]
+    assert delivery_difference(*moved, "id").count() == 2
