@@ -103,8 +103,8 @@ def cluster_vectors(
     usable = usable_vectors(vectors, dimensions)
     points = first_centroids(usable, clusters, dimensions, scale, seed)
     if not len(points):
-        empty = "distance long, cluster_inertia long, inertia long, centroid_sha256 string"
-        return usable.sparkSession.createDataFrame([], f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, cluster int, {empty}"), points
+        numbers = [F.lit(0).cast("long").alias(c) for c in ("distance", "cluster_inertia", "inertia")]
+        return usable.select("vec_id", F.lit(0).alias("cluster"), *numbers, F.lit("").alias("centroid_sha256")).where(F.lit(False)), points
     for _ in range(rounds):
         points = _moved(usable, points, dimensions, scale)
 

@@ -99,7 +99,8 @@ def _signatures(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", "role", _digest().alias("digest"), initial.alias("initial"),
         F.when(text == "", "blank").when(~F.lit(SENTENCE_ENDS).contains(end), "truncated").alias("fault"),
     )
-    facts = facts.withColumn("fault", F.when((F.col("fault") == "blank").eqNullSafe(True) | ~earlier, F.col("fault")).otherwise("duplicate"))
+    first_fault = F.when((F.col("fault") == "blank").eqNullSafe(True) | ~earlier, F.col("fault")).otherwise("duplicate")
+    facts = facts.withColumn("fault", first_fault)
     ordered = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "digest")
     known = F.when(F.col("initial").isin("s", "u", "a"), F.col("initial")).otherwise("x")
     letter = F.when(F.col("fault").isin("blank", "duplicate"), GONE).when(F.col("fault") == "truncated", F.upper(known)).otherwise(known)
@@ -150,8 +151,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
         automaton = RepairAutomaton()
         for batch in batches:
             solved = [automaton.solve(s) for s in batch.column(0).to_pylist()]
-            cost, audit = ([s[n] for s in solved] for n in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cost, pa.int64()), pa.array(audit, pa.string())], ["signature", "cost", "audit"])
+            cost, audit = pa.array([s[0] for s in solved], pa.int64()), pa.array([s[1] for s in solved], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), cost, audit], ["signature", "cost", "audit"])
 
     return found.join(endings.mapInArrow(solve, "signature string, cost long, audit string"), "signature").drop("signature")
 
