@@ -1,10 +1,11 @@
 """Exact duplicate removal through an extendible-hash index on shared files.
 
 Every text gets a 64-bit key.  A directory of key prefixes is doubled until no
-bucket holds more than ``capacity`` distinct texts; a bucket keeps the shortest
-prefix at which it fits.  The index is written sorted by key range, so each task
-owns whole ranges, and texts that share a key are chained and told apart by
-their length and SHA-256 bytes.  Only DataFrame functions are used.
+bucket holds more than ``capacity`` keys; a bucket keeps the shortest prefix at which
+it fits.  The index is written in key order, so each task owns a range of keys.  A key
+that the index holds once belongs to a text without copies.  Texts that meet under one
+key are chained in its bucket and compared byte by byte.  Only DataFrame functions are
+used.
 """
 
 from __future__ import annotations
@@ -26,17 +27,17 @@ def normalized_text(text: Column) -> Column:
 def directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
     """Directory (entry, bucket_prefix, local_depth) over ``keys`` and its global depth.
 
-    ``keys`` has one row per distinct text with its 64-bit ``key``.  The
-    directory doubles while a bucket with several different keys is overfull;
-    entries whose common parent fits share that parent as their bucket.
+    ``keys`` has one row per 64-bit ``key``.  The directory doubles while a
+    bucket is overfull; entries whose common parent fits share that parent as
+    their bucket.
     """
     depth = 0
     while depth < 48:
         entry = _prefix(F.col("key"), depth)
         overfull = (
             keys.groupBy(entry.alias("entry"))
-            .agg(F.count("*").alias("n"), F.min("key").alias("lo"), F.max("key").alias("hi"))
-            .where((F.col("n") > capacity) & (F.col("lo") != F.col("hi")))
+            .agg(F.count("*").alias("n"))
+            .where(F.col("n") > capacity)
             .agg(F.max("n"))
             .first()[0]
         )
@@ -57,6 +58,20 @@ def _prefix(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
+def key_index(rows: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+    """Index of ``rows`` (doc_id, key, text_sha256): one entry per key, with its bucket and number of rows."""
+    keys = saved(
+        rows.groupBy("key").agg(
+            F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"), F.min("text_sha256").alias("text_sha256")
+        ),
+        "entries",
+    )
+    table, depth = directory(keys, capacity)
+    bucket = F.concat_ws("/", "local_depth", "bucket_prefix").alias("bucket")
+    placed = keys.withColumn("entry", _prefix(F.col("key"), depth)).join(table, "entry").select(*keys.columns, bucket)
+    return saved(placed.repartitionByRange("key").sortWithinPartitions("key"), "index")
+
+
 def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -71,46 +86,44 @@ def exact_duplicates(
     text is reported again with the same answer.  Other input columns are
     ignored.  ``key_bits`` shortens the keys, which forces collisions.
     """
-    text = normalized_text(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("t")).select(
-        "doc_id",
-        F.shiftleft(F.xxhash64("t"), 64 - key_bits).alias("key"),
-        F.octet_length("t").alias("n_bytes"),
-        F.sha2(F.col("t"), 256).alias("text_sha256"),
-    )
-    rows = saved(rows, "keys")
-    chain = ["key", "n_bytes", "text_sha256"]
-    entries = saved(
-        rows.groupBy(*chain).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
-        "entries",
+    texts = docs.select(F.col(id_col).alias("doc_id"), normalized_text(F.col(text_col)).alias("t"))
+    key, digest = F.shiftleft(F.xxhash64("t"), 64 - key_bits), F.sha2(F.col("t"), 256).alias("text_sha256")
+    rows = saved(texts.select("doc_id", key.alias("key"), digest), "keys")
+    index = key_index(rows, capacity)
+    single = index.where("n_rows = 1").select(
+        "bucket", "key", "text_sha256", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size")
     )
-    table, depth = directory(entries, capacity)
-    index = saved(
-        entries.withColumn("entry", _prefix(F.col("key"), depth))
-        .join(table, "entry")
-        .drop("entry")
-        .repartitionByRange("key")
-        .sortWithinPartitions("key", "keep_id"),
-        "index",
+    # only texts that share a key are read again; grouping by the text itself lets
+    # every task reduce its copies before they meet in the bucket
+    shared = index.where("n_rows > 1").select("bucket", F.col("key").alias("shared_key"))
+    chained = (
+        texts.join(shared, key == F.col("shared_key"))
+        .groupBy("bucket", "t")
+        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .select("bucket", key.alias("key"), digest, "keep_id", "group_size")
     )
-    return rows.join(index, chain).select(
+    return rows.join(single.union(chained), ["key", "text_sha256"]).select(
         "doc_id",
         "keep_id",
         "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
         "text_sha256",
-        F.concat_ws("/", "local_depth", "bucket_prefix").alias("bucket"),
+        "bucket",
     )
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text repeats that of a smaller ``doc_id``.
 
-    Exact repeats of the kept row itself (same id and text) are left out too.
+    Of rows that repeat both id and text one stays.  The surplus is found from ids
+    and digests alone; only texts kept more than once are shuffled.
     """
-    def row_key(digest: Column) -> Column:
-        return F.concat_ws("/", F.col("doc_id").cast("string"), digest)
-
-    found = exact_duplicates(docs).where("kept").select(row_key(F.col("text_sha256")).alias("_row"))
-    rows = docs.withColumn("_row", row_key(F.sha2(normalized_text(F.col("text")), 256)))
-    return rows.join(found, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    found = exact_duplicates(docs).groupBy("doc_id", "text_sha256")
+    found = found.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
+    surplus = saved(found, "surplus").alias("surplus")
+    docs = docs.alias("docs")
+    digest = F.sha2(normalized_text(F.col("docs.text")), 256)
+    same = F.col("docs.doc_id").eqNullSafe(F.col("surplus.doc_id")) & (digest == F.col("surplus.text_sha256"))
+    repeated = docs.join(surplus.where("kept"), same, "left_semi")
+    repeated = repeated.select(F.struct("docs.doc_id", digest).alias("copy"), F.struct("docs.*").alias("doc"))
+    return docs.join(surplus, same, "left_anti").union(repeated.dropDuplicates(["copy"]).select("doc.*"))

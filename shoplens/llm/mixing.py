@@ -21,10 +21,11 @@ MAX_REPEATS = 2.0
 BLOCK_BITS = 10
 HALVINGS_PER_PASS = 5
 PASSES = 6
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def count_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD + "+")), F.lit(0)).cast("long")
 
 
 def _measures(sources: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:
@@ -96,14 +97,15 @@ def mix_sources(
 
     ``budget`` is in words; by default it is the smallest at which every source
     is used whole, so no document is lost.  ``pass_order`` sorts a pass into its
-    block permutation.  A null source is a source of its own.  Documents without
-    words weigh nothing and come once in every whole pass.  The last block of a
-    partial pass is filled document by document and stops before the quota is
-    passed.  Input columns named like the two new ones are replaced.
+    block permutation, and the documents of a block by their hash.  A null source
+    is a source of its own.  Documents without words weigh nothing and come once in
+    every whole pass.  The last block of a partial pass is filled document by
+    document and stops before the quota is passed.  Input columns named like the
+    two new ones are replaced.
     """
-    docs = docs.drop("pass_no", "pass_order")
-    order = F.xxhash64("doc_id", "text", F.lit(seed))
-    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
+    docs = docs.drop("pass_no", "pass_order").alias("docs")
+    order = F.xxhash64("docs.doc_id", "docs.text", F.lit(seed))
+    source = F.coalesce(F.concat(F.lit("="), "docs.source"), F.lit("null"))
     rows = saved(docs.select(source.alias("source"), count_words(F.col("text")).alias("n"), order.alias("u")), "sizes")
     plan = saved(source_plan(rows.groupBy("source").agg(F.sum("n").alias("tokens")), target_entropy, max_repeats, budget), "plan")
     # the cut of the partial pass in hash order: first by block, then by smaller
@@ -128,11 +130,16 @@ def mix_sources(
     plan = saved(plan.join(last, "source", "left"), "passes")
     # hash order is unsigned: flip the sign bit to compare
     flip = lambda c: c.bitwiseXOR(F.lit(-(2**63)))
-    mixed = docs.withColumn("_s", source).withColumn("_u", order).join(
-        plan.select(F.col("source").alias("_s"), F.col("passes").alias("_p"), F.col("stop").alias("_stop")), "_s", "left"
-    )
-    part = F.when(F.col("_stop").isNotNull() & (flip(F.col("_u")) < flip(F.col("_stop"))), 1).otherwise(0)
-    copies = F.coalesce(F.col("_p") + part, F.lit(1))
-    mixed = mixed.where(copies > 0).withColumn("pass_no", F.explode(F.sequence(F.lit(1), copies)))
-    mixed = mixed.withColumn("pass_order", F.xxhash64(F.shiftrightunsigned("_u", 64 - BLOCK_BITS), "pass_no"))
-    return mixed.select(*docs.columns, "pass_no", "pass_order")
+    plan = plan.select(F.col("source").alias("name"), "passes", "stop").alias("plan")
+    mixed = docs.join(plan, source == F.col("plan.name"), "left")
+    has_words = F.coalesce(F.col("docs.text").rlike(WORD), F.lit(False))
+    part = F.when(has_words & F.col("plan.stop").isNotNull() & (flip(order) < flip(F.col("plan.stop"))), 1).otherwise(0)
+    copies = F.coalesce(F.col("plan.passes") + part, F.lit(1))
+
+    def placed(pass_no: Column) -> Column:
+        block = F.xxhash64(F.shiftrightunsigned(order, 64 - BLOCK_BITS), pass_no)
+        inside = F.shiftleft(F.shiftright(block, 32), 32).bitwiseOR(order.bitwiseAND(F.lit(2**32 - 1)))
+        return F.struct(pass_no.alias("pass_no"), inside.alias("pass_order"))
+
+    passes = F.when(copies > 0, F.sequence(F.lit(1), copies))
+    return mixed.select("docs.*", F.inline(F.transform(passes, placed)))

@@ -191,7 +191,10 @@ def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int
     Rows without an id stay.  Rows that share an id but not the text are judged
     one by one.
     """
-    rows = saved(with_fingerprints(docs, size, "_fp"), "fingerprints")
-    found = _grouped(rows.select(F.col("doc_id").cast("long"), F.col("_fp").alias("fp")), max_bits)
-    gone = found.where("doc_id <> component_id").select("doc_id", F.col("fp").alias("_fp")).distinct()
-    return rows.join(gone, ["doc_id", "_fp"], "left_anti").select(*docs.columns)
+    fp = "_fp"
+    while fp in map(str.lower, docs.columns):
+        fp += "_"
+    rows = saved(with_fingerprints(docs, size, fp), "fingerprints")
+    found = _grouped(rows.select(F.col("doc_id").cast("long"), F.col(fp).alias("fp")), max_bits)
+    gone = found.where("doc_id <> component_id").select("doc_id", F.col("fp").alias(fp)).distinct()
+    return rows.join(gone, ["doc_id", fp], "left_anti").select(*docs.columns)

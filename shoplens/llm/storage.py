@@ -11,8 +11,8 @@ from shoplens.session import checkpoint_root
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a temporary one only where none is named."""
-    root = checkpoint_root(spark, required=False)
+    """The checkpoint folder all executors share; a temporary one only in a local session that names none."""
+    root = checkpoint_root(spark, required=not spark.sparkContext.master.startswith("local"))
     if not root:
         root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)

@@ -42,6 +42,13 @@ def test_one_row_of_each_text_stays_with_its_columns(odd_docs, odd_rows):
     assert Counter(same(r.text) for r in kept.collect()) == Counter({same(t) for _, t, _ in odd_rows})
 
 
+def test_copies_are_found_in_buckets_that_were_split(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "concat('text ', id % 200) as text")
+    rows = exact_duplicates(docs, capacity=20).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in rows} == {(i, i % 200, 3) for i in range(600)}
+    assert len({r.bucket for r in rows}) >= 10
+
+
 def test_directory_splits_until_buckets_fit(spark):
     keys = spark.range(2000).selectExpr("xxhash64(id) as key")
     table, depth = directory(keys, 100)
@@ -75,6 +82,12 @@ def test_near_duplicate_groups_match_comparing_all_pairs(odd_docs, odd_rows):
     assert kept == Counter((i, text) for g, (i, text, _) in zip(group, odd_rows) if i is None or first[g] == i)
 
 
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6), (1, "a b", 5, 6), (2, "a b", 7, 8)], "doc_id long, text string, _fp int, copy int")
+    assert [tuple(r) for r in keep_first_copies(docs).collect()] == [(1, "a b", 5, 6)]
+    assert {tuple(r) for r in keep_one_per_group(docs).collect()} == {(1, "a b", 5, 6)}
+
+
 def test_another_text_under_the_id_of_a_near_copy_stays(spark):
     rows = [(1, "one two three"), (2, "one two three"), (2, "quite another text"), (3, "quite another text")]
     kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -162,6 +162,14 @@ def test_mixture_meets_quota_limit_and_entropy(spark):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_documents_without_words_join_whole_passes_only(spark):
+    rows = [(n, "two words" if n % 2 else None, "web", n, n) for n in range(400)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, name int, _u int"), budget=500).collect()
+    assert sorted(r.doc_id for r in mixed if r.pass_no == 1) == list(range(400))
+    assert len(mixed) == 450 and all(r.text for r in mixed if r.pass_no == 2)
+    assert len({(r.pass_no, r.pass_order) for r in mixed}) == 450 and all(r.name == r["_u"] == r.doc_id for r in mixed)
+
+
 def test_article_text_without_furniture(spark):
     def page(n, body):
         return (
