@@ -93,9 +93,10 @@ def exact_duplicates(
     single = index.where("n_rows = 1").select(
         "bucket", "key", "text_sha256", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size")
     )
-    # only texts that share a key are read again; grouping by the text itself lets
-    # every task reduce its copies before they meet in the bucket
-    shared = index.where("n_rows > 1").select("bucket", F.col("key").alias("shared_key"))
+    # only texts that share a key are compared; their keys are written first, since Spark
+    # then knows their size and need not shuffle all texts to find them where they are few;
+    # grouping by the text lets every task reduce its copies before they meet in the bucket
+    shared = saved(index.where("n_rows > 1").select("bucket", F.col("key").alias("shared_key")), "shared")
     chained = (
         texts.join(shared, key == F.col("shared_key"))
         .groupBy("bucket", "t")
