@@ -36,14 +36,18 @@ def row_checks(table: str, df: DataFrame, key: str | None) -> DataFrame:
     distinct rows) and, for keyed sources, ``repeated_keys`` (rows whose key
     occurs on two or more distinct rows).
 
-    All of them come from one aggregate over whole rows: each distinct row
-    with its number of copies.  Null counts sum the copies of the distinct
-    rows where a column is null, so the source is read and shuffled once.
+    All of them come from one aggregate over the distinct rows with their number
+    of copies.  Only the key, a 128-bit digest of the row and its null flags are
+    shuffled, never the row itself.
     """
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # hashes skip nulls, so a row is told apart by its null flags too
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    digest = [F.xxhash64(*df.columns).alias("_h1"), F.xxhash64(F.lit("row"), *df.columns).alias("_h2")]
+    rows = df.select(*([key] if key else []), *digest, nulls.alias("_nulls"))
+    variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
     stats = variants.agg(
-        *[F.sum(F.when(F.col(c).isNull(), copies)).alias(f"null_{c}") for c in df.columns],
+        *[F.sum(F.when(F.substring("_nulls", n, 1) == "1", copies)).alias(f"null_{c}") for n, c in enumerate(df.columns, 1)],
         (F.sum(copies) - F.count(F.lit(1))).alias("repeated_rows"),
     )
     names = [f"null_{c}" for c in df.columns] + ["repeated_rows"]

@@ -1,6 +1,6 @@
 """The quality report against counts computed directly with DuckDB."""
 
-from shoplens.operators.quality import source_quality_report
+from shoplens.operators.quality import row_checks, source_quality_report
 from shoplens.sources.tables import load_sources
 from tests.conftest import data_dir, duck
 
@@ -29,3 +29,11 @@ def test_quality_report_counts(spark):
         "SELECT COUNT(*) FROM order_returns r WHERE EXISTS (SELECT 1 FROM shop_orders o "
         "WHERE o.order_id = r.order_id AND r.return_date < o.order_date)")
     assert len([k for k in got if k[1].startswith("null_")]) == 10 + 6 + 7 + 6 + 5 + 6
+
+
+def test_rows_that_differ_only_by_the_place_of_a_null_are_distinct(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, None, "a"), (2, "ab", "c"), (3, "a", "bc"), (None, None, None)]
+    found = row_checks("t", spark.createDataFrame(rows, "id int, x string, y string"), "id").collect()
+    assert {r.check_name: r.failing_rows for r in found} == {
+        "null_id": 1, "null_x": 3, "null_y": 2, "repeated_rows": 1, "repeated_keys": 3,
+    }
