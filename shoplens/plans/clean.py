@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money, money_sum
@@ -11,6 +11,9 @@ from shoplens.operators.history import current_profiles, known_label
 from shoplens.operators.quality import orphan_orders
 from shoplens.sources.versions import Publication, read_published
 
+# Groups that the sales cube deals its orders into; many more than tasks, so that tasks get equal shares.
+ORDER_GROUPS = 4096
+
 
 def with_labels(rows: DataFrame, key: str, labelled: DataFrame) -> DataFrame:
     """``rows`` with the labels of their ``key``; Unknown where the key is null or not in ``labelled``.
@@ -90,25 +93,43 @@ def sales_cube(orders: DataFrame, updates: DataFrame, products: DataFrame) -> Da
     """Totals for all 16 ways to keep or pool month, segment, region and category; a pooled one is null.
 
     Buyers are counted exactly without a distinct count per combination.  Orders are summed per
-    customer, month and category once, and only those sums are pooled over months and categories.
-    A row per customer then stands for one buyer, and since a customer has one segment and one
+    customer, month and category once.  One of a customer's rows is marked as the first of its
+    month, one as the first of its category and one as the first of all, so the marks add up to
+    buyers where categories, months or both are pooled.  Since a customer has one segment and one
     region, buyers simply add up over these.
+
+    Orders move twice: to meet their copies, and to meet their customer.  In between every group of
+    orders is summed where it lies, so a customer with very many orders does not crowd one task.
     """
-    once = dedupe_orders(orders.select("order_id", "order_date", "customer_id", "product_id", "revenue", "cost"))
+    group = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("order_group")
+    once = dedupe_orders(
+        orders.select(group, "order_id", "order_date", "customer_id", "product_id", "revenue", "cost"), "order_group")
     month = F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("Unknown")).alias("year_month")
     lines = with_labels(once, "product_id", product_labels(products)).select(
-        "customer_id", month, "category", "revenue", (F.col("revenue") - F.col("cost")).alias("gross_profit"), F.lit(1).alias("order_count"))
+        "order_group", "customer_id", month, "category",
+        "revenue", (F.col("revenue") - F.col("cost")).alias("gross_profit"), F.lit(1).alias("order_count"))
     figures = ["revenue", "gross_profit", "order_count"]
     sums = [F.sum(c).alias(c) for c in figures]
     buyer = ["customer_id", "year_month", "category"]
-    per_buyer = lines.groupBy(*buyer).agg(*sums)
-    per_buyer = per_buyer.groupingSets([buyer, buyer[:2], buyer[::2], buyer[:1]], *buyer).agg(*sums)
-    cells = with_labels(per_buyer, "customer_id", customer_labels(updates)).groupBy("year_month", "category", "segment", "region").agg(
-        *sums, F.count("customer_id").alias("customer_count"))
-    kept, pools = ["year_month", "category"], ["segment", "region"]
-    # pooled months and categories are null already and stay groups of their own
-    cube = cells.groupingSets([kept + pools, [*kept, "segment"], [*kept, "region"], kept], *kept, *pools)
-    return cube.agg(*(F.sum(c).alias(c) for c in [*figures, "customer_count"])).select(
+    per_group = lines.groupBy("order_group", *buyer).agg(*sums).drop("order_group")
+    per_buyer = per_group.repartition("customer_id").groupBy(*buyer).agg(*sums)
+
+    def first(kept: list[str], pooled: list[str]) -> Column:
+        place = F.row_number().over(Window.partitionBy("customer_id", *kept).orderBy(*pooled))
+        return (F.col("customer_id").isNotNull() & (place == 1)).cast("long")
+
+    marks = {
+        "buyers": F.col("customer_id").isNotNull().cast("long"),
+        "month_buyers": first(["year_month"], ["category"]),
+        "category_buyers": first(["category"], ["year_month"]),
+        "all_buyers": first([], ["year_month", "category"]),
+    }
+    cells = with_labels(per_buyer.withColumns(marks), "customer_id", customer_labels(updates)).groupBy(
+        "year_month", "segment", "region", "category").agg(*sums, *(F.sum(c).alias(c) for c in marks))
+    months, categories = F.grouping("year_month") == 0, F.grouping("category") == 0
+    buyers = F.when(months & categories, F.sum("buyers")).when(months, F.sum("month_buyers")).when(
+        categories, F.sum("category_buyers")).otherwise(F.sum("all_buyers"))
+    return cells.cube("year_month", "segment", "region", "category").agg(*sums, buyers.alias("customer_count")).select(
         "year_month", "segment", "region", "category",
         *(money(F.coalesce(c, F.lit(0))).alias(c) for c in figures[:2]), "order_count", "customer_count",
     )
