@@ -1,8 +1,9 @@
 """Returns matched to their orders while both arrive as streams.
 
-An order and its return may come in either order and any time apart, so the stream-stream join
-keeps both sides in its state without a time limit.  Returns are stored as they come, so those
-whose order has not arrived show up too.
+An order and its return may come in either order and any time apart, so both are kept without a
+time limit: stored as they come, in a folder per batch, not in the memory of the running stream.
+Every batch stores the pairs that its own returns and orders complete.  Returns whose order has not
+arrived show up too.
 """
 
 from __future__ import annotations
@@ -20,19 +21,32 @@ def _schema(**fields: T.DataType) -> T.StructType:
 
 
 RETURNS = _schema(return_id=T.LongType(), order_id=T.LongType(), return_date=T.DateType(), refund_amount=MONEY)
+ORDERS = _schema(order_id=T.LongType(), order_date=T.DateType(), revenue=MONEY)
 MATCHES = _schema(return_id=T.LongType(), order_date=T.DateType(), revenue=MONEY)
 
 
+def add_changes(changes: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the returns and orders of one batch and the matches they make; running a batch again changes nothing."""
+
+    def stored(name: str, schema: T.StructType) -> DataFrame:
+        write_batch_version(changes.where(F.col("kind") == name).select(*schema.names), batch_id, f"{out_dir}/{name}")
+        versions = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = changes.sparkSession.read.schema(versions).parquet(f"{out_dir}/{name}").where(F.col("batch_id") <= batch_id)
+        return rows.withColumnRenamed("batch_id", f"{name}_batch")
+
+    pairs = stored("returns", RETURNS).join(stored("orders", ORDERS), "order_id")
+    new = pairs.where(F.greatest("returns_batch", "orders_batch") == batch_id)
+    write_batch_version(new.select(*MATCHES.names), batch_id, f"{out_dir}/matches")
+
+
 def start_return_matches(returns: DataFrame, orders: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start storing the stream of ``returns`` and its matches with the stream of ``orders``; returns both queries."""
-    matches = returns.select("return_id", "order_id").join(orders.select("order_id", "order_date", "revenue"), "order_id").drop("order_id")
-    started = []
-    for name, rows in (("returns", returns.select(*RETURNS.names)), ("matches", matches)):
-        writer = rows.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(
-            lambda batch, batch_id, sink=f"{out_dir}/{name}": write_batch_version(batch, batch_id, sink))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        started.append(writer.start())
-    return started
+    """Start storing the streams of ``returns`` and ``orders`` and their matches; returns the started queries."""
+    changes = returns.select(F.lit("returns").alias("kind"), *RETURNS.names).unionByName(
+        orders.select(F.lit("orders").alias("kind"), *ORDERS.names), allowMissingColumns=True)
+    writer = changes.writeStream.option("checkpointLocation", f"{checkpoint_dir}/changes").foreachBatch(
+        lambda batch, batch_id: add_changes(batch, batch_id, out_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return [writer.start()]
 
 
 def return_matches_table(spark: SparkSession, out_dir: str, days: int = 30) -> DataFrame:

@@ -80,6 +80,17 @@ def test_returns_wait_for_their_orders(spark, scratch_dir):
     assert run() == {10: ("matched", 1), 11: ("too_early", 1), 12: ("too_late", 4), 13: ("matched", 5), 14: ("no_order", None)}
 
 
+def test_waiting_orders_are_stored_and_not_held_in_memory(spark, scratch_dir):
+    day = DAY.date()
+    for table, row, schema in (("returns", (10, 1, day, None), RETURNS), ("orders", (1, day, None, 1, 1, Decimal(1)), ORDERS)):
+        spark.createDataFrame([row], schema).write.parquet(f"{scratch_dir}/{table}")
+    streams = [table_stream(spark, f"{scratch_dir}/{t}", s) for t, s in (("returns", RETURNS), ("orders", ORDERS))]
+    started = start_return_matches(*streams, f"{scratch_dir}/out", f"{scratch_dir}/state")
+    run_to_completion(started)
+    assert not any(query.lastProgress.stateOperators for query in started)
+    assert [r.status for r in return_matches_table(spark, f"{scratch_dir}/out").collect()] == ["matched"]
+
+
 def made_up_orders(count):
     rng = random.Random(6)
     rows = []
