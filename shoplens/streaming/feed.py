@@ -20,19 +20,29 @@ from shoplens.session import checkpoint_root
 from shoplens.sources.files import read_note, read_parquet_if_exists, write_note
 
 
-def table_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of a folder, a pattern or a single file as a stream."""
+def table_stream(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """The Parquet files of a folder, a pattern or a single file as a stream.
+
+    A batch takes all new files, or as many as one of the two limits allows.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # a stream source must be a folder or a pattern, so the last name becomes a pattern for itself
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.parquet(path if set("*?[{") & set(name) else f"{folder}/{{{name}}}")
 
 
-def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def order_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Orders as a stream, typed by the declared schema."""
-    return table_stream(spark, path, ORDERS_SCHEMA, max_files_per_trigger)
+    return table_stream(spark, path, ORDERS_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def write_batch_version(batch: DataFrame, batch_id: int, path: str) -> None:

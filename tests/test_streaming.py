@@ -144,3 +144,14 @@ def test_a_sink_without_batches_reads_as_an_empty_table(spark, scratch_dir):
     out = f"{scratch_dir}/hourly"
     checkpoint_for(spark, out)
     assert hourly_orders_table(spark, out).collect() == []
+
+
+def test_small_files_of_the_feed_share_a_batch(spark, scratch_dir):
+    from shoplens import jobs
+    from shoplens.session import output_root
+
+    orders = load_sources(spark, data_dir("sf0.001")).orders
+    orders.repartition(3).write.parquet(f"{scratch_dir}/shop_orders.parquet")
+    assert_same_rows(jobs.incremental_fact_merge(spark, scratch_dir).drop("net_revenue").collect(), orders.distinct().collect())
+    versions = spark.read.parquet(f"{output_root(spark, scratch_dir)}/stream/fact_versions")
+    assert versions.select("batch_id").distinct().count() == 1
