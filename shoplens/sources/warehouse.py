@@ -46,6 +46,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def _counts(spark: SparkSession, label: str, frames: dict[str, DataFrame]) -> DataFrame:
@@ -57,8 +58,12 @@ def _counts(spark: SparkSession, label: str, frames: dict[str, DataFrame]) -> Da
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV that reads back unchanged: quoted text, empty field for null."""
-    writer = df.write.mode("overwrite")
+    """Headed CSV that reads back unchanged: quoted text, empty field for null.
+
+    Text may hold line breaks, so a file can only be read whole, by one task; a file therefore
+    gets a limited number of rows.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

@@ -34,6 +34,12 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     assert sorted(read_csv(spark, f"{scratch_dir}/t", df.schema).collect()) == sorted(df.collect())
 
 
+def test_long_csv_tables_are_split_into_files(spark, scratch_dir):
+    write_csv(spark.range(0, 1_000_001, 1, 1), f"{scratch_dir}/t")
+    assert len(glob.glob(f"{scratch_dir}/t/*.csv")) == 2
+    assert read_csv(spark, f"{scratch_dir}/t", "id long").count() == 1_000_001
+
+
 def test_star_fallback_and_saved_views(spark, scratch_dir):
     s = load_sources(spark, data_dir("sf0.001"))
     _, raw = read_star_with_fallback(s, f"{scratch_dir}/none")
