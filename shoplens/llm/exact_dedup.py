@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.key_maps import split_by_hash
 from shoplens.llm.storage import saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -93,12 +94,13 @@ def exact_duplicates(
     single = index.where("n_rows = 1").select(
         "bucket", "key", "text_sha256", F.col("first_id").alias("keep_id"), F.col("n_rows").alias("group_size")
     )
-    # only texts that share a key are compared; their keys are written first, since Spark
-    # then knows their size and need not shuffle all texts to find them where they are few;
-    # grouping by the text lets every task reduce its copies before they meet in the bucket
+    # only texts that share a key are compared; a map of these keys finds them, so that the
+    # other texts are never shuffled; grouping by the text lets every task reduce its copies
+    # before they meet in the bucket
     shared = saved(index.where("n_rows > 1").select("bucket", F.col("key").alias("shared_key")), "shared")
+    compared, _ = split_by_hash(texts, key, shared.select("shared_key"))
     chained = (
-        texts.join(shared, key == F.col("shared_key"))
+        compared.join(shared, key == F.col("shared_key"))
         .groupBy("bucket", "t")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("bucket", key.alias("key"), digest, "keep_id", "group_size")
@@ -117,14 +119,16 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text repeats that of a smaller ``doc_id``.
 
     Of rows that repeat both id and text one stays.  The surplus is found from ids
-    and digests alone; only texts kept more than once are shuffled.
+    and digests alone; only rows whose id may belong to it are written and joined.
     """
     found = exact_duplicates(docs).groupBy("doc_id", "text_sha256")
     found = found.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
     surplus = saved(found, "surplus").alias("surplus")
-    docs = docs.alias("docs")
+    row_id = F.xxhash64("doc_id")
+    doubtful, unique = split_by_hash(docs, row_id, surplus.select(row_id))
+    doubtful = saved(doubtful, "doubtful").alias("docs")
     digest = F.sha2(normalized_text(F.col("docs.text")), 256)
     same = F.col("docs.doc_id").eqNullSafe(F.col("surplus.doc_id")) & (digest == F.col("surplus.text_sha256"))
-    repeated = docs.join(surplus.where("kept"), same, "left_semi")
+    repeated = doubtful.join(surplus.where("kept"), same, "left_semi")
     repeated = repeated.select(F.struct("docs.doc_id", digest).alias("copy"), F.struct("docs.*").alias("doc"))
-    return docs.join(surplus, same, "left_anti").union(repeated.dropDuplicates(["copy"]).select("doc.*"))
+    return unique.union(doubtful.join(surplus, same, "left_anti")).union(repeated.dropDuplicates(["copy"]).select("doc.*"))

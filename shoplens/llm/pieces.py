@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 400_000
-CACHED_CHARACTERS = 20_000_000
 BATCH_DOCS = 1000
 UNKNOWN_PENALTY = 10.0
 MARK = "▁"
@@ -134,18 +132,18 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", verify:
     column = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known, held = PieceTable(model), {}, 0
+        table, known = PieceTable(model), {}
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(at, BATCH_DOCS)
                 texts = [table.words.findall(table.prefix + t) if (t := x.as_py()) else [] for x in part.column(column)]
-                new = sorted(set().union(*texts) - known.keys())
-                held += sum(map(len, new))
-                if len(known) + len(new) > CACHED_WORDS or held > CACHED_CHARACTERS:
-                    known, new = {}, sorted(set().union(*texts))
-                    held = sum(map(len, new))
+                words = set().union(*texts)
+                # most words are rare; those of the last documents are kept, which holds the common ones
+                known = {w: known[w] for w in words & known.keys()}
+                new = sorted(words - known.keys())
                 known.update(zip(new, table.encode_sorted(new)))
-                codes = [b"".join(map(known.__getitem__, words)) for words in texts]
+                codes = [b"".join(map(known.__getitem__, found)) for found in texts]
+                del texts, words, new
                 ends = np.cumsum([0, *(len(c) // 4 for c in codes)])
                 ids = pa.array(np.frombuffer(b"".join(codes), "<i4"))
                 ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.key_maps import split_by_hash
 from shoplens.llm.storage import saved
 
 SHINGLE_WORDS = 4
@@ -189,12 +190,15 @@ def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates.
 
     Rows without an id stay.  Rows that share an id but not the text are judged
-    one by one.
+    one by one.  Only rows whose id may belong to a removed one are joined; they
+    get their fingerprint again, which saves writing every text beside it.
     """
     fp = "_fp"
     while fp in map(str.lower, docs.columns):
         fp += "_"
-    rows = saved(with_fingerprints(docs, size, fp), "fingerprints")
-    found = _grouped(rows.select(F.col("doc_id").cast("long"), F.col(fp).alias("fp")), max_bits)
-    gone = found.where("doc_id <> component_id").select("doc_id", F.col("fp").alias(fp)).distinct()
-    return rows.join(gone, ["doc_id", fp], "left_anti").select(*docs.columns)
+    found = near_duplicates(docs, size, max_bits).where("doc_id <> component_id")
+    gone = saved(found.select("doc_id", F.col("fp").alias(fp)).distinct(), "gone")
+    row_id = F.xxhash64(F.col("doc_id").cast("long"))
+    doubtful, others = split_by_hash(docs, row_id, gone.select(F.xxhash64("doc_id")))
+    stay = with_fingerprints(doubtful, size, fp).join(gone, ["doc_id", fp], "left_anti")
+    return others.union(stay.select(*docs.columns))

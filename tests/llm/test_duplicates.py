@@ -8,6 +8,7 @@ import xxhash
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact_dedup import directory, exact_duplicates, keep_first_copies
+from shoplens.llm.key_maps import split_by_hash
 from shoplens.llm.passages import SuffixAutomaton, _passages, remove_repeated_passages
 from shoplens.llm.simhash import keep_one_per_group, near_duplicates
 
@@ -94,6 +95,29 @@ def test_another_text_under_the_id_of_a_near_copy_stays(spark):
     assert sorted(map(tuple, kept)) == [rows[0], rows[2]]
 
 
+@pytest.mark.parametrize("removal", [keep_first_copies, keep_one_per_group])
+def test_texts_without_copies_are_not_shuffled(spark, removal):
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', sha2(string(id % 1900), 256)) as text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the list of copies were large
+    try:
+        kept = removal(docs)
+        plain = kept._jdf.queryExecution().sparkPlan().children().head().toString()
+        assert "SortMergeJoin" not in plain and "ShuffledHashJoin" not in plain
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(1900))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("listed", [0, 1, 1000])
+def test_rows_split_by_hash(spark, listed):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) as h")
+    marked, others = split_by_hash(rows, rows.h, rows.where(f"id < {listed}").select("h"))
+    ids = [r.id for r in marked.collect()]
+    assert set(ids) >= set(range(listed)) and len(ids) <= listed + 600
+    assert sorted(ids + [r.id for r in others.collect()]) == list(range(20_000))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]
