@@ -15,11 +15,11 @@ shared *grains* of the order table instead of one scan per measure:
                     year-to-date figures come from this calendar-bounded grain).
 
 Every grain is a map-side-combined aggregate, so a hot key is reduced before
-the shuffle.  With ``shared_scan`` the four order grains come from one
-``GROUPING SETS`` pass, so the order table is read once.  Each group reads a
-few one-row *parts* (aggregates over the grains and the other sources); the
-parts are combined with scalar subqueries (each row packed into a struct),
-never with joins, so no step pairs rows of two large inputs.
+the shuffle.  With ``shared_scan`` the grains are computed once, written and
+read by every measure.  Each group reads a few one-row *parts* (aggregates
+over the grains and the other sources); the parts are combined with scalar
+subqueries (each row packed into a struct), never with joins, so no step
+pairs rows of two large inputs.
 
 Conventions: sums skip nulls and are 0 when empty; ratios are 0 unless the
 divisor is positive; names default to ``Unknown``; seasonality defaults to 1.
@@ -106,61 +106,55 @@ def combine(*parts: DataFrame) -> DataFrame:
 class OrderGrains:
     """Shared aggregates of one order table, built lazily and reused by every group.
 
-    With ``shared_scan`` the customer, product, day and hour grains come from
-    one ``GROUPING SETS`` aggregate, so the order table is read once for all
-    of them: each row is expanded to its four grains inside the scan's
-    code-generated stage and reduced by the map-side partial aggregate
-    before the single shuffle.  The grains are written once as a table in
-    the shared checkpoint folder (``spark.checkpoint.dir``), which cuts their
-    lineage and lets every measure read the small grain table instead of
-    the orders; a lost executor re-reads that table, not the orders.  This
-    pays off on large order tables (about 40% fewer column reads and one
-    shuffle instead of four); on small ones the write costs more than it
-    saves.  Without ``shared_scan`` each grain is its own lazy aggregate.
+    With ``shared_scan`` the customer grain, the product grain and a grain of
+    days and hours are each computed once and written as a table in the shared
+    checkpoint folder (``spark.checkpoint.dir``), which cuts their lineage and
+    lets every measure and view read a small table instead of the orders; a
+    lost executor re-reads that table, not the orders.  Each grain reads only
+    the order columns it needs and keeps only the sums that are asked of it:
+    exact money sums cost far more than another read of a few columns.  This
+    pays off on large order tables; on small ones the writes cost more than
+    they save.  Without ``shared_scan`` each grain is its own lazy aggregate.
     """
 
-    GRAIN_KEYS = ("customer_id", "product_id", "order_date", "hour")
-    # grouping_id() of each grouping set: a set bit marks a key not grouped.
-    GRAIN_ID = {"customer_id": 0b0111, "product_id": 0b1011, "order_date": 0b1101, "hour": 0b1110}
-
     def __init__(self, orders: DataFrame, shared_scan: bool = False):
         self.orders = orders
         self.shared_scan = shared_scan
 
-    @cached_property
-    def _grains(self) -> DataFrame:
-        keyed = self.orders.select(
-            "customer_id", "product_id", "order_date", hour_of_day("order_timestamp").alias("hour"),
-            "revenue", "cost", "discount", "profit", "quantity",
-        )
-        grains = keyed.groupingSets([[k] for k in self.GRAIN_KEYS], *self.GRAIN_KEYS).agg(
-            F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("revenue").alias("revenue"),
-            F.count("revenue").alias("revenue_n"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.sum("cost").alias("cost"),
-            F.sum("discount").alias("discount"),
-            F.sum("profit").alias("profit"),
-            F.sum("quantity").alias("units"),
-        )
+    def _kept(self, grain: DataFrame) -> DataFrame:
+        """``grain`` written to the shared checkpoint folder and read back."""
         spark = self.orders.sparkSession
         path = f"{checkpoint_root(spark).rstrip('/')}/shoplens/grains/{uuid.uuid4().hex}"
-        grains.write.parquet(path)
+        grain.write.parquet(path)
         return spark.read.parquet(path)
 
-    def _grain(self, key: str, keep_null_key: bool = False) -> DataFrame:
-        rows = self._grains.where(F.col("gid") == self.GRAIN_ID[key])
-        return rows if keep_null_key else rows.where(F.col(key).isNotNull())
+    @cached_property
+    def _day_hours(self) -> DataFrame:
+        """Per order day and hour of day, nulls included: rows and the additive
+        sums.  Bounded by the calendar."""
+        return self._kept(
+            self.orders.groupBy("order_date", hour_of_day("order_timestamp").alias("hour")).agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum("revenue").alias("revenue"),
+                F.count("revenue").alias("revenue_n"),
+                F.sum("cost").alias("cost"),
+                F.sum("discount").alias("discount"),
+                F.sum("profit").alias("profit"),
+                F.sum("quantity").alias("units"),
+            )
+        )
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return self._kept(product_revenue(self.orders).select("product_id", "revenue", "quantity", "n"))
 
     @cached_property
     def by_hour_all(self) -> DataFrame:
         """Per hour of day, with one extra group for a null timestamp: rows and
         the additive sums.  Twenty-five groups at most."""
-        cols = ["hour", "rows", "revenue", "cost", "discount", "profit", "units"]
         if self.shared_scan:
-            return self._grain("hour", keep_null_key=True).select(*cols)
+            sums = ["rows", "revenue", "revenue_n", "cost", "discount", "profit", "units"]
+            return self._day_hours.groupBy("hour").agg(*[F.sum(c).alias(c) for c in sums])
         return self.orders.groupBy(hour_of_day("order_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("revenue").alias("revenue"),
@@ -198,11 +192,7 @@ class OrderGrains:
     def by_customer(self) -> DataFrame:
         """Per buyer: rows, first and last order date, revenue (null if all
         null) and its count of non-null values."""
-        if self.shared_scan:
-            return self._grain("customer_id").select(
-                "customer_id", F.col("rows").alias("n"), "first_order", "last_order", "revenue", "revenue_n"
-            )
-        return (
+        grain = (
             self.orders.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(
@@ -213,12 +203,13 @@ class OrderGrains:
                 F.count("revenue").alias("revenue_n"),
             )
         )
+        return self._kept(grain) if self.shared_scan else grain
 
     @cached_property
     def by_product(self) -> DataFrame:
         """Per ordered product: revenue as money, 0 if all null."""
         if self.shared_scan:
-            return self._grain("product_id").select("product_id", money(sum0_of("revenue")).alias("revenue"))
+            return self._products.select("product_id", money(sum0_of("revenue")).alias("revenue"))
         return (
             self.orders.where(F.col("product_id").isNotNull())
             .groupBy("product_id")
@@ -229,13 +220,20 @@ class OrderGrains:
     def by_day(self) -> DataFrame:
         """Per order day: revenue (0 if all null) and rows."""
         if self.shared_scan:
-            return self._grain("order_date").select("order_date", sum0_of("revenue").alias("revenue"), "rows")
+            return self.day_grain().select("order_date", sum0_of("revenue").alias("revenue"), "rows")
         return (
             self.orders.where(F.col("order_date").isNotNull())
             .groupBy("order_date")
             .agg(sum0("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
         )
 
+    def day_grain(self) -> DataFrame | None:
+        """``order_date, rows, revenue, profit, units`` for the daily view; None
+        unless the grains are kept, as the view then reads the orders once itself."""
+        if not self.shared_scan:
+            return None
+        days = self._day_hours.where(F.col("order_date").isNotNull())
+        return days.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("rows", "revenue", "profit", "units")])
 
     def customer_grain(self) -> DataFrame:
         """``customer_id, revenue, n`` for the segment view."""
@@ -244,15 +242,13 @@ class OrderGrains:
     def product_grain(self) -> DataFrame:
         """``product_id, revenue, quantity, n`` for the category view."""
         if self.shared_scan:
-            return self._grain("product_id").select(
-                "product_id", "revenue", F.col("units").alias("quantity"), F.col("rows").alias("n")
-            )
+            return self._products
         return product_revenue(self.orders).select("product_id", "revenue", "quantity", "n")
 
     def hour_grain(self) -> DataFrame:
         """``hour, revenue, revenue_n, rows`` for the hourly view."""
         if self.shared_scan:
-            return self._grain("hour").select("hour", "revenue", "revenue_n", "rows")
+            return self.by_hour_all.select("hour", "revenue", "revenue_n", "rows")
         return (
             self.orders.where(F.col("order_timestamp").isNotNull())
             .groupBy(hour_of_day("order_timestamp").alias("hour"))
@@ -664,8 +660,7 @@ def cohort_measures(customers: DataFrame) -> DataFrame:
 def all_measures(sources, as_of=None, shared_scan: bool = False, grains: OrderGrains | None = None) -> DataFrame:
     """All 62 measures in one row from ten one-row parts.
 
-    ``shared_scan`` reads the orders once for all four order grains and
-    materializes them (see ``OrderGrains``); use it for large order tables.
+    ``shared_scan`` computes each order grain once and materializes it (see ``OrderGrains``); use it for large order tables.
     ``grains`` reuses an ``OrderGrains`` built by the caller (for example to
     feed the summary views from the same grains).
     """

@@ -117,7 +117,7 @@ def full_refresh(
         build_star_schema(sources, warehouse)
         _mark(spark, target, "star", inputs)
 
-    # One scan of the orders feeds the measures and three of the views.
+    # The grains are computed once, for the measures and the views.
     grains = M.OrderGrains(sources.orders, shared_scan=True)
     if not _done(spark, target, "measures", stamp):
         _begin(spark, target, "measures")

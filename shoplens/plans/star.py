@@ -119,14 +119,16 @@ def write_star(star: dict[str, DataFrame], target: str, database: str | None = N
     month it is range-partitioned and sorted by order date, so row groups are
     skipped by their statistics.  The order id is a second range key, so a
     date holding a large share of all rows is split over several tasks and
-    files instead of one.
+    files instead of one.  The fact's derived columns are computed after that
+    shuffle: ranges are found by a first pass over the same rows, which would
+    compute them too.
     """
     for name, df in star.items():
         partition_by = None
         if name == "fact_orders":
             df = (
-                df.withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
-                .repartitionByRange("order_date", "order_id")
+                fact_orders(df.drop("date_key", "net_revenue").repartitionByRange("order_date", "order_id"))
+                .withColumn(FACT_MONTH, F.date_format("order_date", "yyyy-MM"))
                 .sortWithinPartitions(FACT_MONTH, "order_date", "order_id")
             )
             partition_by = FACT_MONTH

@@ -9,19 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import hour_of_day, mean, money_sum, month_start, sum0, year_month
+from shoplens.functions import hour_of_day, mean, money, money_sum, month_start, sum0, year_month
 from shoplens.operators.aggregates import customer_revenue, product_revenue
 
 VIEW_NAMES = ("daily_kpis", "monthly_kpis", "segment_performance", "category_performance", "hourly_trends")
 
 
-def daily_kpis(orders: DataFrame) -> DataFrame:
+def daily_kpis(orders: DataFrame, per_day: DataFrame | None = None) -> DataFrame:
     """Per order day: revenue, order rows, distinct buyers, profit and units.
 
     The single distinct count plans as a two-level aggregate on
     (order_date, customer_id): map-side partial aggregation collapses the
     rows of a hot buyer before the shuffle.
+
+    With ``per_day`` (``order_date``, ``rows`` and the sums ``revenue``,
+    ``profit`` and ``units``) only the distinct buyers are read from the
+    orders, so no sums are carried along with every buyer of a day.
     """
+    if per_day is not None:
+        known = F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
+        buyers = orders.where(known).select("order_date", "customer_id").distinct()
+        counts = buyers.groupBy("order_date").agg(F.count(F.lit(1)).alias("customer_count"))
+        zero = F.lit(0)
+        return per_day.join(counts, "order_date", "left").select(
+            "order_date",
+            money(F.coalesce("revenue", zero)).alias("revenue"),
+            F.col("rows").alias("order_count"),
+            F.coalesce("customer_count", zero).cast("bigint").alias("customer_count"),
+            money(F.coalesce("profit", zero)).alias("profit"),
+            F.coalesce("units", zero).cast("bigint").alias("quantity"),
+        )
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
@@ -172,13 +189,13 @@ FROM shop_orders WHERE order_timestamp IS NOT NULL GROUP BY 1
 def summary_views(orders: DataFrame, customers: DataFrame, products: DataFrame, grains=None) -> dict[str, DataFrame]:
     """The five views as lazy frames, keyed by view name.
 
-    ``grains`` (an order-grain provider with ``customer_grain``,
-    ``product_grain`` and ``hour_grain``) lets the segment, category and
+    ``grains`` (an order-grain provider with ``day_grain``, ``customer_grain``,
+    ``product_grain`` and ``hour_grain``) lets the daily, segment, category and
     hourly views reuse grains computed once for the measures instead of
     reading the orders again.
     """
     return {
-        "daily_kpis": daily_kpis(orders),
+        "daily_kpis": daily_kpis(orders, grains.day_grain() if grains is not None else None),
         "monthly_kpis": monthly_kpis(orders),
         "segment_performance": segment_performance(
             orders, customers, grains.customer_grain() if grains is not None else None

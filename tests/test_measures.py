@@ -221,7 +221,31 @@ def test_views_from_shared_grains_equal_direct_views(spark):
     direct = summary_views(s.orders, s.customers, s.products)
     shared = summary_views(s.orders, s.customers, s.products, M.OrderGrains(s.orders, shared_scan=True))
     lazy = summary_views(s.orders, s.customers, s.products, M.OrderGrains(s.orders))
-    for name in ("segment_performance", "category_performance", "hourly_trends"):
+    for name in ("daily_kpis", "segment_performance", "category_performance", "hourly_trends"):
         expected = sorted(direct[name].collect())
         assert sorted(shared[name].collect()) == expected
         assert sorted(lazy[name].collect()) == expected
+
+
+def test_daily_view_from_shared_grains_keeps_days_without_buyers_or_money(spark):
+    from shoplens.plans.views import daily_kpis
+    from shoplens.schemas import ORDERS_SCHEMA
+
+    day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    noon, ten = dt.datetime(2024, 1, 1, 12), Decimal("10.00")
+    orders = spark.createDataFrame(
+        [
+            (1, day, noon, 7, 1, 1, ten, ten, ten, ten),
+            (2, day, None, 7, 1, 2, ten, ten, ten, ten),
+            (3, day, noon, None, 1, None, None, ten, ten, ten),
+            (4, next_day, noon, None, 1, None, None, ten, None, None),
+            (5, None, noon, 8, 1, 1, ten, ten, ten, ten),
+        ],
+        ORDERS_SCHEMA,
+    )
+    shared = daily_kpis(orders, M.OrderGrains(orders, shared_scan=True).day_grain())
+    assert shared.dtypes == daily_kpis(orders).dtypes
+    assert sorted(shared.collect()) == sorted(daily_kpis(orders).collect()) == [
+        (day, Decimal("20.00"), 3, 1, Decimal("30.00"), 3),
+        (next_day, Decimal("0.00"), 1, 0, Decimal("0.00"), 0),
+    ]
