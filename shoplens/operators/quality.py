@@ -106,8 +106,9 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     """Order rows whose non-null customer or product id is missing from its dimension.
 
     The missing ids are found on key-sized data first; the order rows then
-    meet only that set of ids (broadcast by the adaptive planner when its
-    measured size is small, a skew-split sort-merge join otherwise).
+    meet only that set of ids.  A task holds its share of the missing ids and
+    streams the orders past them, so its memory does not grow with the orders
+    of a hot customer or product, as it would if they were sorted for a merge.
     """
     missing_c = (
         orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
@@ -121,8 +122,8 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
     return (
         orders.select("order_id", "customer_id", "product_id")
-        .join(missing_c, "customer_id", "left")
-        .join(missing_p, "product_id", "left")
+        .join(missing_c.hint("shuffle_hash"), "customer_id", "left")
+        .join(missing_p.hint("shuffle_hash"), "product_id", "left")
         .select(
             "order_id",
             "customer_id",
